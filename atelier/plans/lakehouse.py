@@ -238,8 +238,8 @@ _PROFILE_TIES = ", ".join(
     f"{c} DESC NULLS LAST" for c in ["display_name", "age", "age_group", "region", "mentor_type", "registered_at"]
 )
 
-SILVER_SUBMISSIONS_CTE = f"""
-WITH ranked_submissions AS (
+SILVER_SUBMISSIONS_DEFS = f"""
+ranked_submissions AS (
   SELECT *, row_number() OVER (
       PARTITION BY submission_id ORDER BY ingestion_date DESC, {_SUBMISSION_TIES}) AS rn
   FROM artwork_submissions
@@ -253,7 +253,7 @@ WITH ranked_submissions AS (
     AND moderation_score BETWEEN 0 AND 100 AND NOT isnan(moderation_score)
 )"""
 
-SILVER_PROFILES_CTE = f"""
+SILVER_PROFILES_DEFS = f"""
 ranked_profiles AS (
   SELECT *, row_number() OVER (
       PARTITION BY artist_id ORDER BY ingestion_date DESC, {_PROFILE_TIES}) AS rn
@@ -262,9 +262,11 @@ ranked_profiles AS (
   SELECT * EXCLUDE (rn) FROM ranked_profiles WHERE rn = 1 AND age BETWEEN 6 AND 17
 )"""
 
+SILVER_SUBMISSIONS_CTE = "WITH " + SILVER_SUBMISSIONS_DEFS
+
 SILVER_SUBMISSIONS_SQL = SILVER_SUBMISSIONS_CTE + "\nSELECT * FROM silver_submissions"
 
-SILVER_PROFILES_SQL = "WITH " + SILVER_PROFILES_CTE + "\nSELECT * FROM silver_profiles"
+SILVER_PROFILES_SQL = "WITH " + SILVER_PROFILES_DEFS + "\nSELECT * FROM silver_profiles"
 
 DAILY_SUBMISSIONS_SQL = (
     SILVER_SUBMISSIONS_CTE
@@ -280,7 +282,7 @@ FROM silver_submissions GROUP BY ALL"""
 ARTIST_FEATURES_CTE = (
     SILVER_SUBMISSIONS_CTE
     + ", "
-    + SILVER_PROFILES_CTE
+    + SILVER_PROFILES_DEFS
     + """, artist_aggregates AS (
   SELECT artist_id, max(submitted_at_ts) AS event_timestamp,
          CAST(count(submission_id) AS BIGINT) AS total_submissions,

@@ -181,8 +181,8 @@ def window_key_check_job(spark: SparkSession, root: str) -> DataFrame:
 
 # --- reference SQL (DuckDB dialect) over event_messages ---------------------------------------
 
-DECODED_EVENTS_CTE = """
-WITH parsed AS (
+DECODED_EVENTS_DEFS = """
+parsed AS (
   SELECT topic_partition, message_offset, broker_time, payload::JSON AS j
   FROM event_messages
   WHERE payload IS NOT NULL AND json_valid(payload)
@@ -200,6 +200,8 @@ WITH parsed AS (
   WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.event_ts') IN ('BIGINT', 'UBIGINT')
 )"""
 
+DECODED_EVENTS_CTE = "WITH " + DECODED_EVENTS_DEFS
+
 EVENT_DECODE_SQL = DECODED_EVENTS_CTE + "\nSELECT * EXCLUDE (broker_time) FROM decoded"
 
 OCCUPANCY_CTE = (
