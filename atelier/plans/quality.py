@@ -235,7 +235,7 @@ def _label(rule: Rule) -> str:
     return rule.label.replace("'", "''")
 
 
-def _suite_sql(table: str, suite: list[Rule], float_columns: tuple = ()) -> list[str]:
+def rule_checks_sql(table: str, suite: list[Rule], float_columns: tuple = ()) -> list[str]:
     """SQL boolean per rule, over ``table``."""
     out = []
     for rule in suite:
@@ -259,7 +259,7 @@ def _suite_sql(table: str, suite: list[Rule], float_columns: tuple = ()) -> list
 
 
 def _rules_sql(table: str, suite: list[Rule], float_columns: tuple = ()) -> str:
-    checks = _suite_sql(table, suite, float_columns)
+    checks = rule_checks_sql(table, suite, float_columns)
     selects = [
         f"SELECT {i + 1} AS rule_index, '{_label(rule)}' AS label, {chk} AS success FROM {table}"
         for i, (rule, chk) in enumerate(zip(suite, checks))
@@ -272,25 +272,25 @@ QUALITY_SUBMISSIONS_SQL = _rules_sql("artwork_submissions", submission_suite(),
 QUALITY_PROFILES_SQL = _rules_sql("artist_profiles", profile_suite())
 
 
-def _failed_sql(suite: list[Rule], checks: list[str]) -> str:
+def failed_labels_sql(suite: list[Rule], checks: list[str]) -> str:
     items = ", ".join(f"CASE WHEN NOT {chk} THEN '{_label(rule)}' END" for rule, chk in zip(suite, checks))
     return f"list_filter([{items}], lambda x: x IS NOT NULL)"
 
 
-_SUB_CHECKS = _suite_sql("artwork_submissions", submission_suite(), ("moderation_score",))
-_PROF_CHECKS = _suite_sql("artist_profiles", profile_suite())
+SUBMISSION_CHECKS = rule_checks_sql("artwork_submissions", submission_suite(), ("moderation_score",))
+PROFILE_CHECKS = rule_checks_sql("artist_profiles", profile_suite())
 
 QUALITY_FAIL_FAST_SQL = f"""
 SELECT ingestion_date, len(f) = 0 AS success, f[1:1] AS failed_expectations FROM (
-  SELECT ingestion_date, {_failed_sql(submission_suite(), _SUB_CHECKS)} AS f
+  SELECT ingestion_date, {failed_labels_sql(submission_suite(), SUBMISSION_CHECKS)} AS f
   FROM artwork_submissions GROUP BY ingestion_date)"""
 
 QUALITY_REPORT_SQL = f"""
 WITH r AS (
-  SELECT '{SUBMISSIONS_DATASET}' AS dataset, {_failed_sql(submission_suite(), _SUB_CHECKS)} AS f
+  SELECT '{SUBMISSIONS_DATASET}' AS dataset, {failed_labels_sql(submission_suite(), SUBMISSION_CHECKS)} AS f
   FROM artwork_submissions
   UNION ALL
-  SELECT '{PROFILES_DATASET}', {_failed_sql(profile_suite(), _PROF_CHECKS)} FROM artist_profiles)
+  SELECT '{PROFILES_DATASET}', {failed_labels_sql(profile_suite(), PROFILE_CHECKS)} FROM artist_profiles)
 SELECT dataset, len(f) = 0 AS success, f AS failed_expectations,
        (SELECT bool_and(len(f) = 0) FROM r) AS all_success
 FROM r"""
