@@ -41,6 +41,11 @@ def newest_landing(raw: DataFrame, key: str) -> DataFrame:
     return latest_per_key(raw, [key], order)
 
 
+def newest_landing_per_date(raw: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` and landing date, ties broken as in :func:`newest_landing`."""
+    return latest_per_key(raw, [key, DATE_COLUMN], tie_break(raw, exclude=[key, DATE_COLUMN]))
+
+
 def silver_submissions(raw: DataFrame) -> DataFrame:
     """Deduplicate first, then keep valid ages and scores, then parse the submission time.
 
@@ -219,7 +224,7 @@ def lakehouse_build_for_date_job(spark: SparkSession, root: str, run_date: str =
 # --- reference SQL (DuckDB dialect) over the Raw tables, used by the tests ---------------
 # Views: artwork_submissions, artist_profiles. Session time zone UTC.
 
-_SUBMISSION_TIES = ", ".join(
+SUBMISSION_TIE_ORDER_SQL = ", ".join(
     f"{c} DESC NULLS LAST"
     for c in [
         "artist_id",
@@ -234,14 +239,14 @@ _SUBMISSION_TIES = ", ".join(
         "source_system",
     ]
 )
-_PROFILE_TIES = ", ".join(
+PROFILE_TIE_ORDER_SQL = ", ".join(
     f"{c} DESC NULLS LAST" for c in ["display_name", "age", "age_group", "region", "mentor_type", "registered_at"]
 )
 
 SILVER_SUBMISSIONS_DEFS = f"""
 ranked_submissions AS (
   SELECT *, row_number() OVER (
-      PARTITION BY submission_id ORDER BY ingestion_date DESC, {_SUBMISSION_TIES}) AS rn
+      PARTITION BY submission_id ORDER BY ingestion_date DESC, {SUBMISSION_TIE_ORDER_SQL}) AS rn
   FROM artwork_submissions
 ), silver_submissions AS (
   SELECT * EXCLUDE (rn),
@@ -256,7 +261,7 @@ ranked_submissions AS (
 SILVER_PROFILES_DEFS = f"""
 ranked_profiles AS (
   SELECT *, row_number() OVER (
-      PARTITION BY artist_id ORDER BY ingestion_date DESC, {_PROFILE_TIES}) AS rn
+      PARTITION BY artist_id ORDER BY ingestion_date DESC, {PROFILE_TIE_ORDER_SQL}) AS rn
   FROM artist_profiles
 ), silver_profiles AS (
   SELECT * EXCLUDE (rn) FROM ranked_profiles WHERE rn = 1 AND age BETWEEN 6 AND 17

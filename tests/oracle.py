@@ -24,6 +24,19 @@ def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
+class Approx(float):
+    """A float that equals another within a relative 1e-9; sorts by its value rounded to 4 places."""
+
+    def __eq__(self, other):
+        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-9)
+
+    def __hash__(self):
+        return hash(round(self, 4))
+
+    def __str__(self):
+        return f"{self:.4f}"
+
+
 def _norm(v):
     if v is None:
         return None
@@ -32,7 +45,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return Approx(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
