@@ -8,7 +8,7 @@ totals come from the engagement mart.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from atelier.functions.timefmt import parse_window_text, utc_literal
@@ -156,6 +156,63 @@ def window_key_check(occ: DataFrame) -> DataFrame:
     return null_counts(occ, WINDOW_KEY_COLUMNS)
 
 
+# --- serving latency ------------------------------------------------------------------------------
+
+LATENCY_LIMIT_SECONDS = 120
+WATERMARK_SECONDS = 10
+
+
+def watermark_emissions(events: DataFrame, watermark_seconds: int = WATERMARK_SECONDS) -> DataFrame:
+    """For each whole minute ``window_end``, the broker time at which the watermark first passes it.
+
+    The watermark is the largest event time received so far minus the allowed
+    disorder. It is tracked per broker second: a running maximum over at most
+    one row per second of the recorded span, which the calendar bounds however
+    many messages arrive in each second.
+    """
+    per_second = events.where(F.col("event_time").isNotNull()).groupBy(
+        F.date_trunc("second", "broker_time").alias("t")
+    ).agg(F.max("event_time").alias("m"))
+    so_far = Window.orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marks = per_second.select(
+        "t", (F.max("m").over(so_far) - F.make_dt_interval(secs=F.lit(watermark_seconds))).alias("wm")
+    )
+    reached = marks.groupBy(F.date_trunc("minute", "wm").alias("e")).agg(F.min("t").alias("t"))
+    span = reached.agg(F.min("e").alias("lo"), F.max("e").alias("hi"))
+    minutes = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias("window_end"))
+    dense = minutes.join(reached, minutes["window_end"] == reached["e"], "left")
+    later = Window.orderBy(F.desc("window_end")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The end of the broker second in which the watermark passed the window end.
+    return dense.select(
+        "window_end", (F.min("t").over(later) + F.make_dt_interval(secs=F.lit(1))).alias("emitted_at")
+    )
+
+
+def latency_check(
+    occ: DataFrame,
+    emissions: DataFrame,
+    slide_seconds: int = 60,
+    limit_seconds: int = LATENCY_LIMIT_SECONDS,
+) -> DataFrame:
+    """How long the first events shown in each window waited, and whether every wait is within the limit.
+
+    A window is emitted once the watermark passes its end; the events it shows
+    first are those of its last slide, so the longest wait is from
+    ``window_end - slide`` to the emission. Windows the watermark never passed
+    in the recorded data are counted as pending.
+    """
+    timed = occ.join(emissions, "window_end", "left")
+    wait = (F.unix_micros("emitted_at") - F.unix_micros("window_end")) / F.lit(1e6) + F.lit(float(slide_seconds))
+    summary = timed.agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.count("emitted_at").alias("emitted"),
+        F.count_if(wait > limit_seconds).alias("late_windows"),
+        F.max(wait).alias("max_wait_seconds"),
+        F.percentile_approx(wait, 0.95).alias("p95_wait_seconds"),
+    )
+    return summary.withColumn("success", F.col("late_windows") == 0)
+
+
 # --- jobs over a folder of tables ----------------------------------------------------------
 
 
@@ -179,6 +236,13 @@ def window_key_check_job(spark: SparkSession, root: str) -> DataFrame:
     return window_key_check(occupancy(events_from(spark, root)))
 
 
+def latency_check_job(spark: SparkSession, root: str) -> DataFrame:
+    """Serving latency of the occupancy stream, estimated on the broker's own arrival times."""
+    use_utc(spark)
+    events = decode_events(tables.read_table(spark, root, tables.MESSAGES), keep=["broker_time"])
+    return latency_check(occupancy(events), watermark_emissions(events))
+
+
 # --- reference SQL (DuckDB dialect) over event_messages ---------------------------------------
 
 DECODED_EVENTS_DEFS = """

@@ -143,3 +143,17 @@ def test_window_messages_round_trip(spark, sf):
     got = O.occupancy_messages_job(spark, sf)
     assert got.count() == O.occupancy_batch_job(spark, sf).count()
     assert decode_windows(spark.createDataFrame([("{bad",)], "value string")).count() == 0
+
+
+def test_latency_waits_follow_watermark(spark):
+    base = dt.datetime(2026, 5, 20, 10, 0, 0)
+    rows = []
+    for i, (ev, br) in enumerate([(0, 1), (30, 31), (75, 76), (400, 401)]):
+        rows.append((0, i, base + dt.timedelta(seconds=br), _event(base + dt.timedelta(seconds=ev), visitor=f"v{i}")))
+    events = decode_events(spark.createDataFrame(rows, MESSAGES), keep=["broker_time"])
+    emissions = {r.window_end: r.emitted_at for r in O.watermark_emissions(events).collect()}
+    # The watermark passes 10:01 when the event of 10:01:15 arrives at 10:01:16, so within that second.
+    assert emissions[dt.datetime(2026, 5, 20, 10, 1)] == dt.datetime(2026, 5, 20, 10, 1, 17)
+    (summary,) = O.latency_check(occupancy(events), O.watermark_emissions(events)).collect()
+    assert summary.windows == occupancy(events).count()
+    assert summary.max_wait_seconds >= 60 and summary.success is False
