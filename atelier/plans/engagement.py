@@ -159,11 +159,13 @@ def engagement_totals(mart: DataFrame) -> DataFrame:
 
 def view_share(overview: DataFrame) -> DataFrame:
     """Each exhibition's views as a percentage of the best one's (at least 1, so no division by zero)."""
-    best = overview.agg(F.max("views").alias("m")).scalar()
-    return overview.select(
+    best = F.broadcast(overview.agg(F.max("views").alias("_best")))
+    return overview.crossJoin(best).select(
         "exhibition_id",
         "views",
-        (F.col("views").cast("double") / F.greatest(best, F.lit(1)).cast("double") * F.lit(100.0)).alias("view_share"),
+        (F.col("views").cast("double") / F.greatest("_best", F.lit(1)).cast("double") * F.lit(100.0)).alias(
+            "view_share"
+        ),
     )
 
 

@@ -33,7 +33,7 @@ REPLAY_NOW = "2026-06-01T00:00:00Z"
 
 def events_from(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return decode_events(tables.read_table(spark, root, tables.MESSAGES))
+    return decode_events(tables.spread(tables.read_table(spark, root, tables.MESSAGES)))
 
 
 def event_decode_job(spark: SparkSession, root: str) -> DataFrame:
@@ -79,15 +79,30 @@ def serving_rows(window_messages: DataFrame, inserted_at: Column | None = None)
 # --- dashboards --------------------------------------------------------------------------
 
 
-def trailing_cutoff(occ: DataFrame, starts: int = TRAILING_STARTS) -> Column:
-    """``max(window_start) - (starts - 1) minutes`` as an uncorrelated scalar subquery."""
-    newest = occ.agg(F.max("window_start").alias("m")).scalar()
-    return newest - F.make_dt_interval(mins=F.lit(starts - 1))
+def _cutoff(newest: DataFrame, starts: int) -> DataFrame:
+    """One row: the oldest window start kept, ``newest - (starts - 1) minutes``."""
+    return F.broadcast(newest.select((F.col("_newest") - F.make_dt_interval(mins=F.lit(starts - 1))).alias("_cutoff")))
+
+
+def newest_start(occ: DataFrame) -> DataFrame:
+    """One row ``_newest``: the largest window start of an occupancy table."""
+    return occ.agg(F.max("window_start").alias("_newest"))
 
 
 def trailing_windows(occ: DataFrame, starts: int = TRAILING_STARTS) -> DataFrame:
-    """Windows among the newest ``starts`` whole-minute starts, anchored on the data."""
-    return occ.where(F.col("window_start") >= trailing_cutoff(occ, starts))
+    """Windows among the newest ``starts`` whole-minute starts, anchored on the data, not the clock.
+
+    The newest start is a one-row aggregate joined to every row (a broadcast of
+    one row), so it is computed once however often it is used.
+    """
+    return occ.crossJoin(_cutoff(newest_start(occ), starts)).where(F.col("window_start") >= F.col("_cutoff")).drop(
+        "_cutoff"
+    )
+
+
+def newest_event_minute(events: DataFrame) -> DataFrame:
+    """One row ``_newest``: the minute of the newest event, which is the newest window start."""
+    return events.where(F.col("event_time").isNotNull()).agg(F.date_trunc("minute", F.max("event_time")).alias("_newest"))
 
 
 def recent_occupancy(events: DataFrame, starts: int = TRAILING_STARTS) -> DataFrame:
@@ -97,22 +112,29 @@ def recent_occupancy(events: DataFrame, starts: int = TRAILING_STARTS) -> DataFr
     starting at or after the cutoff holds only events at or after it, so older
     events are dropped before the windows are expanded and aggregated.
     """
-    timed = events.where(F.col("event_time").isNotNull())
-    newest = timed.agg(F.date_trunc("minute", F.max("event_time")).alias("m")).scalar()
-    cutoff = newest - F.make_dt_interval(mins=F.lit(starts - 1))
-    occ = occupancy(timed.where(F.col("event_time") >= cutoff))
-    return occ.where(F.col("window_start") >= cutoff)
+    cutoff = _cutoff(newest_event_minute(events), starts)
+    recent = events.crossJoin(cutoff).where(F.col("event_time") >= F.col("_cutoff")).drop("_cutoff")
+    occ = occupancy(recent)
+    return occ.crossJoin(cutoff).where(F.col("window_start") >= F.col("_cutoff")).drop("_cutoff")
+
 
+def visitor_series(trailing: DataFrame, as_of: Column | None = None, newest: DataFrame | None = None) -> DataFrame:
+    """Series of active visitors per exhibition and room, shifted so the newest start lands on ``as_of``.
 
-def visitor_series(trailing: DataFrame, as_of: Column | None = None) -> DataFrame:
-    """Series of active visitors per exhibition and room, shifted so the newest start lands on ``as_of``."""
+    ``newest`` is the one-row ``_newest`` start when it is already known; by
+    default it is taken from ``trailing`` itself.
+    """
     now = as_of if as_of is not None else F.current_timestamp()
-    newest = trailing.agg(F.max("window_start").alias("m")).scalar()
-    return trailing.select(
-        (now - (newest - F.col("window_start"))).alias("time"),
-        F.concat(F.col("exhibition_id"), F.lit(" / "), F.col("room_id")).alias("metric"),
-        "active_visitors",
-    ).orderBy("time")
+    top = F.broadcast(newest if newest is not None else newest_start(trailing))
+    return (
+        trailing.crossJoin(top)
+        .select(
+            (now - (F.col("_newest") - F.col("window_start"))).alias("time"),
+            F.concat(F.col("exhibition_id"), F.lit(" / "), F.col("room_id")).alias("metric"),
+            "active_visitors",
+        )
+        .orderBy("time")
+    )
 
 
 def recent_engagement(trailing: DataFrame) -> DataFrame:
@@ -217,7 +239,8 @@ def latency_check(
 
 
 def visitor_series_job(spark: SparkSession, root: str, as_of: str = REPLAY_NOW) -> DataFrame:
-    return visitor_series(recent_occupancy(events_from(spark, root)), utc_literal(as_of))
+    events = events_from(spark, root)
+    return visitor_series(recent_occupancy(events), utc_literal(as_of), newest_event_minute(events))
 
 
 def recent_engagement_job(spark: SparkSession, root: str) -> DataFrame:
@@ -239,7 +262,7 @@ def window_key_check_job(spark: SparkSession, root: str) -> DataFrame:
 def latency_check_job(spark: SparkSession, root: str) -> DataFrame:
     """Serving latency of the occupancy stream, estimated on the broker's own arrival times."""
     use_utc(spark)
-    events = decode_events(tables.read_table(spark, root, tables.MESSAGES), keep=["broker_time"])
+    events = decode_events(tables.spread(tables.read_table(spark, root, tables.MESSAGES)), keep=["broker_time"])
     return latency_check(occupancy(events), watermark_emissions(events))
 
 

@@ -38,10 +38,13 @@ def decode_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     sent and unknown fields are ignored. ``keep`` names message columns (such as
     ``broker_time``) to carry along.
     """
+    # The payload is parsed inside a one-row explode: filters on the parsed fields
+    # then stay above the parse instead of being pushed below it with a copy of the
+    # parser each, so every payload is parsed exactly once.
     parsed = messages.select(
         *MESSAGE_KEY_COLUMNS,
         *keep,
-        F.from_json("payload", EVENT_PAYLOAD).alias("e"),
+        F.explode(F.array(F.from_json("payload", EVENT_PAYLOAD))).alias("e"),
     )
     return parsed.where(F.col("e.event_ts").isNotNull()).select(
         *MESSAGE_KEY_COLUMNS,
