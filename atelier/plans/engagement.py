@@ -176,8 +176,11 @@ def insert_if_empty(rows: DataFrame, target: DataFrame, target_path: str) -> Non
     """Append ``rows`` to the table at ``target_path`` only if ``target`` holds no row.
 
     The emptiness test is an uncorrelated NOT EXISTS evaluated inside the same
-    write job, so the insertion adds all rows or none.
+    write job, so the insertion adds all rows or none. A target already holding
+    rows is seen by a one-row probe first, so the rows are not computed for nothing.
     """
+    if not target.isEmpty():
+        return
     present = target.limit(1).select(F.lit(1).alias("_present"))
     rows.join(F.broadcast(present), how="left_anti").write.mode("append").parquet(target_path)
 
@@ -192,16 +195,26 @@ def mart_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return events_from(spark, root), artwork_attributes(subs, profs)
 
 
-def engagement_mart_job(spark: SparkSession, root: str) -> DataFrame:
+def build_mart(spark: SparkSession, root: str) -> DataFrame:
     return engagement_mart(*mart_inputs(spark, root))
 
 
 def serve_mart(mart: DataFrame, path: str) -> DataFrame:
-    """Write the mart as a serving table sorted by its key, for data skipping on reads."""
-    mart.repartitionByRange("event_date").sortWithinPartitions(*MART_KEYS).write.parquet(path)
+    """Write the mart as a serving table sorted by its key, for data skipping on reads.
+
+    The sort range-partitions on all four keys, so a busy day is split over
+    several files instead of landing in one task.
+    """
+    mart.orderBy(*MART_KEYS).write.parquet(path)
     return mart.sparkSession.read.schema(ENGAGEMENT_MART).parquet(path)
 
 
+def engagement_mart_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build the mart, write it as the sorted serving table and read it back."""
+    path = os.path.join(fresh_dir(spark, "serving-mart"), "engagement_mart")
+    return serve_mart(build_mart(spark, root), path)
+
+
 def event_attribution_job(spark: SparkSession, root: str) -> DataFrame:
     events, attrs = mart_inputs(spark, root)
     return attribute_events(events, attrs).select(
@@ -220,7 +233,7 @@ def event_attribution_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exhibition_overview_job(spark: SparkSession, root: str) -> DataFrame:
-    return exhibition_overview(engagement_mart_job(spark, root))
+    return exhibition_overview(build_mart(spark, root))
 
 
 # The exhibition the drill-down screen opens by default.
@@ -228,15 +241,15 @@ DEFAULT_EXHIBITION = "morning_light"
 
 
 def exhibition_drilldown_job(spark: SparkSession, root: str, exhibition: str = DEFAULT_EXHIBITION) -> DataFrame:
-    return exhibition_drilldown(engagement_mart_job(spark, root), exhibition)
+    return exhibition_drilldown(build_mart(spark, root), exhibition)
 
 
 def engagement_by_day_job(spark: SparkSession, root: str) -> DataFrame:
-    return engagement_by_day(engagement_mart_job(spark, root))
+    return engagement_by_day(build_mart(spark, root))
 
 
 def engagement_totals_job(spark: SparkSession, root: str) -> DataFrame:
-    return engagement_totals(engagement_mart_job(spark, root))
+    return engagement_totals(build_mart(spark, root))
 
 
 def view_share_job(spark: SparkSession, root: str) -> DataFrame:
@@ -259,7 +272,7 @@ def mart_insert_if_empty_job(spark: SparkSession, root: str) -> DataFrame:
     """Seed a new, empty serving mart twice; the second insertion adds nothing."""
     path = os.path.join(fresh_dir(spark, "serving-mart"), "engagement_mart")
     spark.createDataFrame([], ENGAGEMENT_MART).write.parquet(path)
-    mart = engagement_mart_job(spark, root)
+    mart = build_mart(spark, root)
     for _ in range(2):
         insert_if_empty(mart, spark.read.schema(ENGAGEMENT_MART).parquet(path), path)
     return spark.read.schema(ENGAGEMENT_MART).parquet(path)

@@ -16,6 +16,7 @@ from atelier.operators.windows import APPROXIMATE, ROOM_KEYS, occupancy
 from atelier.session import fresh_dir, use_utc
 from atelier.sources import tables
 from atelier.sources.messages import (
+    MESSAGE_KEY_COLUMNS,
     decode_events,
     decode_windows,
     encode_events,
@@ -33,7 +34,7 @@ REPLAY_NOW = "2026-06-01T00:00:00Z"
 
 def events_from(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return decode_events(tables.spread(tables.read_table(spark, root, tables.MESSAGES)))
+    return decode_events(tables.spread(tables.read_table(spark, root, tables.MESSAGES), MESSAGE_KEY_COLUMNS))
 
 
 def event_decode_job(spark: SparkSession, root: str) -> DataFrame:
@@ -262,7 +263,7 @@ def window_key_check_job(spark: SparkSession, root: str) -> DataFrame:
 def latency_check_job(spark: SparkSession, root: str) -> DataFrame:
     """Serving latency of the occupancy stream, estimated on the broker's own arrival times."""
     use_utc(spark)
-    events = decode_events(tables.spread(tables.read_table(spark, root, tables.MESSAGES)), keep=["broker_time"])
+    events = decode_events(tables.spread(tables.read_table(spark, root, tables.MESSAGES), MESSAGE_KEY_COLUMNS), keep=["broker_time"])
     return latency_check(occupancy(events), watermark_emissions(events))
 
 

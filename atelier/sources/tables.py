@@ -27,15 +27,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     """Spread a narrow scan over every core before CPU-heavy work such as JSON parsing.
 
     A dataset stored as one large row group is read by a single task; when the
-    scan yields fewer partitions than the cluster has cores, the rows are dealt
-    out evenly first. A large input already split into many partitions is left
-    as it is, so no extra shuffle is added at scale.
+    scan yields fewer partitions than the cluster has cores, the rows are hashed
+    on ``keys`` (a unique key, so the split is even and repeatable on retry). A
+    large input already split into many partitions is left as it is, so no
+    extra shuffle is added at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *keys)
     return df
