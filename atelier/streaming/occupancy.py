@@ -6,9 +6,9 @@ mode emits each window once, after the watermark passes its end; events later
 than that count only in windows still open. Each micro-batch of closed windows
 is written as aggregate JSON messages and appended to the serving table.
 
-Writes are idempotent per micro-batch: both outputs are partitioned by batch
-id and written with dynamic partition overwrite, so a batch that is executed
-again after a failure replaces its own earlier attempt instead of adding to it.
+Writes are idempotent per micro-batch: each batch writes its own
+``batch_id=<n>`` folder whole, so a batch executed again after a failure
+replaces its own earlier attempt instead of adding to it.
 """
 
 from __future__ import annotations
@@ -42,27 +42,28 @@ def windowed_occupancy(messages: DataFrame, watermark: str = WATERMARK) -> DataF
     return occupancy(events.withWatermark("event_time", watermark), streaming=True)
 
 
-def _overwrite_batch(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .format(fmt)
-        .save(path)
-    )
+def _batch_folder(path: str, batch_id: int) -> str:
+    return os.path.join(path, f"{BATCH_COLUMN}={batch_id}")
 
 
 def write_serving(rows: DataFrame, batch_id: int, serving_path: str) -> None:
-    """Append serving rows of one micro-batch, sorted by window and room for data skipping."""
-    out = rows.withColumns({DAY_COLUMN: F.to_date("window_start"), BATCH_COLUMN: F.lit(batch_id).cast("long")})
-    ordered = out.sortWithinPartitions(DAY_COLUMN, BATCH_COLUMN, *SERVING_KEYS)
-    _overwrite_batch(ordered, serving_path, [DAY_COLUMN, BATCH_COLUMN])
+    """Store serving rows of one micro-batch in that batch's own folder, sorted by window and room.
+
+    Writing the batch folder whole makes the write idempotent: a batch executed
+    again after a failure replaces its own earlier attempt instead of adding to it.
+    """
+    out = rows.withColumn(DAY_COLUMN, F.to_date("window_start"))
+    (
+        out.sortWithinPartitions(DAY_COLUMN, *SERVING_KEYS)
+        .write.mode("overwrite")
+        .partitionBy(DAY_COLUMN)
+        .parquet(_batch_folder(serving_path, batch_id))
+    )
 
 
 def write_window_messages(windows: DataFrame, batch_id: int, topic_path: str) -> None:
-    """Publish one micro-batch of closed windows as aggregate JSON messages."""
-    msgs = encode_windows(windows).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-    _overwrite_batch(msgs, topic_path, [BATCH_COLUMN], fmt="json")
+    """Publish one micro-batch of closed windows as aggregate JSON messages, idempotently per batch."""
+    encode_windows(windows).write.mode("overwrite").json(_batch_folder(topic_path, batch_id))
 
 
 def read_serving(spark: SparkSession, serving_path: str) -> DataFrame:
@@ -72,7 +73,7 @@ def read_serving(spark: SparkSession, serving_path: str) -> DataFrame:
 
 def ensure_serving(spark: SparkSession, serving_path: str) -> None:
     """Create the serving folder with its schema so it can be read before the first window lands."""
-    spark.createDataFrame([], SERVING_STORED).write.mode("append").partitionBy(DAY_COLUMN, BATCH_COLUMN).parquet(
+    spark.createDataFrame([], SERVING_STORED).write.mode("append").partitionBy(BATCH_COLUMN, DAY_COLUMN).parquet(
         serving_path
     )
 
