@@ -37,6 +37,56 @@ def distinct_visitors(mode: str, streaming: bool, rsd: float) -> Column:
     return F.count_distinct("visitor_id")
 
 
+def sliding_buckets(
+    events: DataFrame,
+    size_minutes: int = 5,
+    slide_minutes: int = 1,
+    lg_k: int = 14,
+) -> DataFrame:
+    """Occupancy with approximate visitors, built from one sketch per slide-long bucket.
+
+    Each event is read once into its bucket (a whole slide of time) per room:
+    counts are summed and visitors go into a DataSketches HLL sketch, which is
+    exact while small and about 0.8% relative error at ``lg_k=14`` when large.
+    A window is then the union of its ``size / slide`` buckets, so the
+    expansion multiplies buckets rather than events, and the state per group is
+    a compact sketch instead of a dense register array or a set of visitors.
+    """
+    if size_minutes % slide_minutes:
+        raise ValueError("the window size must be a whole number of slides")
+    slide_us = slide_minutes * 60_000_000
+    per_window = size_minutes // slide_minutes
+    bucket = F.timestamp_micros(F.floor(F.unix_micros("event_time") / F.lit(slide_us)).cast("long") * F.lit(slide_us))
+    buckets = (
+        events.where(F.col("event_time").isNotNull())
+        .groupBy(bucket.alias("_bucket"), *ROOM_KEYS)
+        .agg(
+            F.hll_sketch_agg("visitor_id", lg_k).alias("_visitors"),
+            count_type(VIEW).alias("views"),
+            count_type(LIKE).alias("likes"),
+            count_type(SUBMISSION_STARTED).alias("submissions_started"),
+        )
+    )
+    spread = buckets.select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(per_window - 1))).alias("_k")
+    ).withColumn("window_start", F.col("_bucket") - F.make_dt_interval(mins=F.col("_k") * F.lit(slide_minutes)))
+    agg = spread.groupBy("window_start", *ROOM_KEYS).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("_visitors")).alias("active_visitors"),
+        F.sum("views").alias("views"),
+        F.sum("likes").alias("likes"),
+        F.sum("submissions_started").alias("submissions_started"),
+    )
+    return agg.select(
+        "window_start",
+        (F.col("window_start") + F.make_dt_interval(mins=F.lit(size_minutes))).alias("window_end"),
+        *ROOM_KEYS,
+        F.col("active_visitors").cast("long").alias("active_visitors"),
+        "views",
+        "likes",
+        "submissions_started",
+    )
+
+
 def occupancy(
     events: DataFrame,
     size: str = WINDOW_SIZE,

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from atelier.functions.timefmt import parse_window_text, utc_literal
-from atelier.operators.windows import APPROXIMATE, ROOM_KEYS, occupancy
+from atelier.operators.windows import ROOM_KEYS, occupancy, sliding_buckets
 from atelier.session import fresh_dir, use_utc
 from atelier.sources import tables
 from atelier.sources.messages import (
@@ -46,8 +46,8 @@ def occupancy_batch_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def occupancy_visitors_approx_job(spark: SparkSession, root: str) -> DataFrame:
-    """Occupancy with HyperLogLog++ visitor counts (1% relative standard deviation)."""
-    return occupancy(events_from(spark, root), visitors=APPROXIMATE, rsd=0.01)
+    """Occupancy with sketched visitor counts, for rooms too busy to count exactly."""
+    return sliding_buckets(events_from(spark, root))
 
 
 # --- message round trips ---------------------------------------------------------------

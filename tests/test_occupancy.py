@@ -115,8 +115,12 @@ def test_approx_visitors_within_bounds(spark, sf):
     bad = joined.where(
         F.col("exact").isNull() | F.col("active_visitors").isNull()
         | (F.abs(F.col("active_visitors") - F.col("exact")) > F.col("exact") * 0.05 + 1)
+        | (F.col("active_visitors") < 0)
     ).count()
     assert bad == 0
+    # Everything but the visitor count is exact.
+    assert exact.drop("exact").exceptAll(approx.drop("active_visitors")).count() == 0
+    assert approx.drop("active_visitors").exceptAll(exact.drop("exact")).count() == 0
 
 
 def test_publish_round_trip(spark, sf):
