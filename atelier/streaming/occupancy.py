@@ -4,11 +4,13 @@ Messages are decoded leniently, stamped with a ten-second event-time
 watermark and counted in five-minute windows sliding by one minute. Append
 mode emits each window once, after the watermark passes its end; events later
 than that count only in windows still open. Each micro-batch of closed windows
-is written as aggregate JSON messages and appended to the serving table.
+is published as aggregate JSON messages and stored in the serving table.
 
-Writes are idempotent per micro-batch: each batch writes its own
-``batch_id=<n>`` folder whole, so a batch executed again after a failure
-replaces its own earlier attempt instead of adding to it.
+Nothing is ever deleted or overwritten. The topic is at-least-once, like a
+broker: a micro-batch executed again after a failure may publish its windows
+twice. The serving table is idempotent: a batch stores only rows whose window
+key is not stored yet, so replays, re-executed batches and duplicate messages
+add nothing.
 """
 
 from __future__ import annotations
@@ -23,17 +25,13 @@ from pyspark.sql.streaming import StreamingQuery
 from atelier.operators.windows import occupancy
 from atelier.plans.occupancy import serving_rows
 from atelier.schemas import OCCUPANCY, SERVING_OCCUPANCY
-from atelier.sources.messages import decode_events, decode_windows, encode_windows
+from atelier.sources.messages import decode_events, decode_windows, encode_windows, write_messages
 
 WATERMARK = "10 seconds"
-BATCH_COLUMN = "batch_id"
 DAY_COLUMN = "window_date"
 SERVING_KEYS = ["window_start", "exhibition_id", "room_id"]
 
-SERVING_STORED = T.StructType(
-    SERVING_OCCUPANCY.fields
-    + [T.StructField(DAY_COLUMN, T.DateType()), T.StructField(BATCH_COLUMN, T.LongType())]
-)
+SERVING_STORED = T.StructType(SERVING_OCCUPANCY.fields + [T.StructField(DAY_COLUMN, T.DateType())])
 
 
 def windowed_occupancy(messages: DataFrame, watermark: str = WATERMARK) -> DataFrame:
@@ -42,40 +40,44 @@ def windowed_occupancy(messages: DataFrame, watermark: str = WATERMARK) -> DataF
     return occupancy(events.withWatermark("event_time", watermark), streaming=True)
 
 
-def _batch_folder(path: str, batch_id: int) -> str:
-    return os.path.join(path, f"{BATCH_COLUMN}={batch_id}")
+def store_new_rows(rows: DataFrame, serving_path: str) -> None:
+    """Append serving rows whose window key the table does not hold yet.
 
-
-def write_serving(rows: DataFrame, batch_id: int, serving_path: str) -> None:
-    """Store serving rows of one micro-batch in that batch's own folder, sorted by window and room.
-
-    Writing the batch folder whole makes the write idempotent: a batch executed
-    again after a failure replaces its own earlier attempt instead of adding to it.
+    Only the storage days the rows touch are read for the check. Rows repeated
+    within ``rows`` keep one copy. The table is partitioned by window date and
+    sorted by window and room within each file, for data skipping on reads.
     """
-    out = rows.withColumn(DAY_COLUMN, F.to_date("window_start"))
-    (
-        out.sortWithinPartitions(DAY_COLUMN, *SERVING_KEYS)
-        .write.mode("overwrite")
-        .partitionBy(DAY_COLUMN)
-        .parquet(_batch_folder(serving_path, batch_id))
-    )
-
-
-def write_window_messages(windows: DataFrame, batch_id: int, topic_path: str) -> None:
-    """Publish one micro-batch of closed windows as aggregate JSON messages, idempotently per batch."""
-    encode_windows(windows).write.mode("overwrite").json(_batch_folder(topic_path, batch_id))
+    spark = rows.sparkSession
+    fresh = rows.dropDuplicates(SERVING_KEYS).withColumn(DAY_COLUMN, F.to_date("window_start")).persist()
+    try:
+        days = [r[0] for r in fresh.select(DAY_COLUMN).distinct().collect()]
+        if not days:
+            return
+        stored = (
+            spark.read.schema(SERVING_STORED)
+            .parquet(serving_path)
+            .where(F.col(DAY_COLUMN).isin(days))
+            .select(*SERVING_KEYS)
+        )
+        new = fresh.join(stored, [fresh[k].eqNullSafe(stored[k]) for k in SERVING_KEYS], "left_anti")
+        (
+            new.sortWithinPartitions(DAY_COLUMN, *SERVING_KEYS)
+            .write.mode("append")
+            .partitionBy(DAY_COLUMN)
+            .parquet(serving_path)
+        )
+    finally:
+        fresh.unpersist()
 
 
 def read_serving(spark: SparkSession, serving_path: str) -> DataFrame:
-    """The serving table as stored, without its storage partition columns."""
+    """The serving table as stored, without its storage partition column."""
     return spark.read.schema(SERVING_STORED).parquet(serving_path).select(*SERVING_OCCUPANCY.fieldNames())
 
 
 def ensure_serving(spark: SparkSession, serving_path: str) -> None:
     """Create the serving folder with its schema so it can be read before the first window lands."""
-    spark.createDataFrame([], SERVING_STORED).write.mode("append").partitionBy(BATCH_COLUMN, DAY_COLUMN).parquet(
-        serving_path
-    )
+    spark.createDataFrame([], SERVING_STORED).write.mode("append").partitionBy(DAY_COLUMN).parquet(serving_path)
 
 
 def start_occupancy_stream(
@@ -94,8 +96,8 @@ def start_occupancy_stream(
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            write_window_messages(batch, batch_id, topic_path)
-            write_serving(batch.withColumn("inserted_at", F.current_timestamp()), batch_id, serving_path)
+            write_messages(encode_windows(batch), topic_path)
+            store_new_rows(batch.withColumn("inserted_at", F.current_timestamp()), serving_path)
         finally:
             batch.unpersist()
 
@@ -118,29 +120,12 @@ def start_serving_loader(
     serving_path: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Load aggregate messages into the serving table; messages already stored add nothing.
-
-    Each micro-batch is reduced to one row per window key, then rows whose key
-    an earlier batch already stored are dropped. Only the storage days that the
-    batch touches are read for that check.
-    """
+    """Load aggregate messages into the serving table; messages already stored add nothing."""
     spark = window_messages.sparkSession
     ensure_serving(spark, serving_path)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        rows = serving_rows(decode_windows(batch)).dropDuplicates(SERVING_KEYS).persist()
-        try:
-            days = [r[0] for r in rows.select(F.to_date("window_start")).distinct().collect()]
-            stored = (
-                spark.read.schema(SERVING_STORED)
-                .parquet(serving_path)
-                .where(F.col(DAY_COLUMN).isin(days) & (F.col(BATCH_COLUMN) < batch_id))
-                .select(*SERVING_KEYS)
-            )
-            cond = [rows[k].eqNullSafe(stored[k]) for k in SERVING_KEYS]
-            write_serving(rows.join(stored, cond, "left_anti"), batch_id, serving_path)
-        finally:
-            rows.unpersist()
+        store_new_rows(serving_rows(decode_windows(batch)), serving_path)
 
     writer = window_messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     if trigger:
@@ -151,7 +136,7 @@ def start_serving_loader(
 def read_window_message_stream(spark: SparkSession, topic_path: str, files_per_batch: int = 1) -> DataFrame:
     """Aggregate messages from a topic folder as a stream of ``value`` text."""
     return (
-        spark.readStream.schema("key string, value string, batch_id long")
+        spark.readStream.schema("key string, value string")
         .option("maxFilesPerTrigger", files_per_batch)
         .json(topic_path)
         .select("value")
@@ -159,7 +144,7 @@ def read_window_message_stream(spark: SparkSession, topic_path: str, files_per_b
 
 
 def read_window_messages(spark: SparkSession, topic_path: str) -> DataFrame:
-    return spark.read.schema("key string, value string, batch_id long").json(topic_path).select("value")
+    return spark.read.schema("key string, value string").json(topic_path).select("value")
 
 
 def occupancy_columns(df: DataFrame) -> DataFrame:
