@@ -36,7 +36,10 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     large input already split into many partitions is left as it is, so no
     extra shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave splitting to the server.
+        return df
+    return df.repartition(cores, *keys) if splits < cores else df

@@ -81,6 +81,7 @@ def test_json_records_round_trip(spark, sf, tmp_path):
 
 def test_json_type_mismatch_reads_null(spark, tmp_path):
     path = tmp_path / "bad.jsonl"
+    # A made-up record whose age is text, which the schema cannot read as a number.
     path.write_text('{"submission_id": "s", "artist_age": "old", "moderation_score": 70.5}\n')
     (row,) = scan_records(spark, str(path), SUBMISSIONS).collect()
     assert row.artist_age is None and row.moderation_score == 70.5 and row.submission_id == "s"

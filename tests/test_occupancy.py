@@ -44,6 +44,7 @@ def _event(ts: dt.datetime, visitor="v1", etype="artwork_viewed", room="r1", **e
 
 
 def test_decode_drops_bad_messages(spark):
+    # Made-up messages: truncated, empty, non-object and incomplete payloads are deliberate.
     good = _event(dt.datetime(2026, 5, 20, 10, 0))
     rows = [
         _msg(0, good), _msg(1, good[:40]), _msg(2, ""), _msg(3, None), _msg(4, "[1, 2]"),
