@@ -24,9 +24,17 @@ def latest_per_key(
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def tie_break(df: DataFrame, exclude: Sequence[str]) -> list[Column]:
-    """A total order over the remaining columns, so that ties resolve the same way every run."""
-    return [F.col(c).desc_nulls_last() for c in df.columns if c not in exclude]
+def tie_break(df: DataFrame, exclude: Sequence[str], digest: Sequence[str] = ()) -> list[Column]:
+    """A total order over the remaining columns, so that ties resolve the same way every run.
+
+    Columns named in ``digest`` (long free text) are compared by their MD5 digest,
+    so a job that does not output them shuffles 32 characters instead of the text.
+    """
+    return [
+        (F.md5(F.col(c)) if c in digest else F.col(c)).desc_nulls_last()
+        for c in df.columns
+        if c not in exclude
+    ]
 
 
 def in_range(col: Column, lo, hi) -> Column:

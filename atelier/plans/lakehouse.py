@@ -18,6 +18,8 @@ from atelier.sources.lakehouse_tables import replace_table, table_rows
 from atelier.sources.raw import DATE_COLUMN, scan_raw
 
 AGE_RANGE = (6, 17)
+# Free text that may run to thousands of characters; ties compare its digest.
+LONG_TEXT = ("title",)
 SCORE_RANGE = (0, 100)
 
 FEATURE_COLUMNS = [
@@ -37,13 +39,13 @@ FEATURE_COLUMNS = [
 
 def newest_landing(raw: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` from its newest ``ingestion_date``; other columns break ties."""
-    order = [F.col(DATE_COLUMN).desc_nulls_last()] + tie_break(raw, exclude=[key, DATE_COLUMN])
+    order = [F.col(DATE_COLUMN).desc_nulls_last()] + tie_break(raw, exclude=[key, DATE_COLUMN], digest=LONG_TEXT)
     return latest_per_key(raw, [key], order)
 
 
 def newest_landing_per_date(raw: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` and landing date, ties broken as in :func:`newest_landing`."""
-    return latest_per_key(raw, [key, DATE_COLUMN], tie_break(raw, exclude=[key, DATE_COLUMN]))
+    return latest_per_key(raw, [key, DATE_COLUMN], tie_break(raw, exclude=[key, DATE_COLUMN], digest=LONG_TEXT))
 
 
 def silver_submissions(raw: DataFrame) -> DataFrame:
@@ -230,7 +232,7 @@ SUBMISSION_TIE_ORDER_SQL = ", ".join(
         "artist_id",
         "artwork_id",
         "submitted_at",
-        "title",
+        "md5(title)",
         "technique",
         "category",
         "artist_age",
