@@ -1,13 +1,15 @@
 """Point-in-time (as-of) join without a pairwise blow-up.
 
 For each entity row, pick the newest history row of the same key whose time is
-not after the entity's time and at most ``ttl`` older. Both sides are unioned,
-sorted once per key and the newest history row is carried forward; no
-entity-history pairs are ever formed.
+not after the entity's time and at most ``ttl`` older.
 
-A key that holds a large share of the entity rows would put all of them in one
-sorted partition, so entity rows are spread over ``fanout`` salted partitions
-per key and the history rows, a few per key, are copied to each of them.
+History is first reduced to one row per key and time, and each row is given
+the interval until the key's next history time, so the intervals of a key do
+not overlap. The join is then an equi-join on the key with an interval
+condition: every entity row matches at most one history row, so the output
+never exceeds the input. A key that holds a large share of the entity rows is
+handled by adaptive execution, which splits that side of a skewed join while
+the few history rows of the key are copied to each split.
 """
 
 from __future__ import annotations
@@ -17,6 +19,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from atelier.operators.dedup import latest_per_key
+
+
+def history_intervals(
+    history: DataFrame,
+    key: str,
+    time: str,
+    values: Sequence[str],
+    history_order: Sequence[str] = (),
+) -> DataFrame:
+    """One row per key and time (the last under ``history_order`` wins), valid until the key's next time."""
+    rows = history.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(
+        key, time, *history_order, *values
+    )
+    newest = latest_per_key(
+        rows,
+        [key, time],
+        [F.col(c).desc_nulls_last() for c in history_order] + [F.col(c).desc_nulls_last() for c in values],
+    )
+    per_key = Window.partitionBy(key).orderBy(time)
+    return newest.withColumn("_until", F.lead(time).over(per_key)).drop(*history_order)
+
 
 def asof_join(
     entities: DataFrame,
@@ -27,57 +51,30 @@ def asof_join(
     values: Sequence[str],
     ttl: Column | None = None,
     history_order: Sequence[str] = (),
-    entity_id: Sequence[str] = (),
-    fanout: int = 8,
 ) -> DataFrame:
     """Entities with the chosen history row's ``history_time`` and ``values`` (NULL without a match).
 
     Among history rows with equal time, the last under ``history_order`` wins.
-    A history row exactly ``ttl`` older than the entity time matches. ``entity_id``
-    columns (unique per entity row) pick the salt, so reruns salt the same way.
+    A history row exactly ``ttl`` older than the entity time matches.
     """
-    payload = [history_time, *values]
-    hist = (
-        history.where(F.col(key).isNotNull() & F.col(history_time).isNotNull())
-        .select(
-            F.col(key).alias("_k"),
-            F.col(history_time).alias("_t"),
-            F.lit(0).alias("_kind"),
-            *[F.col(c).alias(f"_h{i}") for i, c in enumerate(history_order)],
-            F.struct(*[F.col(c) for c in payload]).alias("_v"),
-        )
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(fanout - 1))))
-    )
-    salt_from = [F.col(c) for c in entity_id] if entity_id else [F.col(key), F.col(entity_time)]
-    ents = entities.select(
-        "*",
-        F.col(key).alias("_k"),
-        F.col(entity_time).alias("_t"),
-        F.lit(1).alias("_kind"),
-        *[F.lit(None).cast(history.schema[c].dataType).alias(f"_h{i}") for i, c in enumerate(history_order)],
-        F.lit(None).cast(hist.schema["_v"].dataType).alias("_v"),
-        F.pmod(F.xxhash64(*salt_from), F.lit(fanout)).cast("int").alias("_salt"),
+    hist = history_intervals(history, key, history_time, values, history_order)
+    h = hist.select(
+        F.col(key).alias("_hk"),
+        F.col(history_time).alias("_ht"),
+        "_until",
+        *[F.col(c).alias(f"_v{i}") for i, c in enumerate(values)],
     )
-    hist_full = hist.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in entities.schema.fields],
-        "_k",
-        "_t",
-        "_kind",
-        *[f"_h{i}" for i in range(len(history_order))],
-        "_v",
-        "_salt",
+    t = F.col(entity_time)
+    cond = (
+        (F.col(key) == F.col("_hk"))
+        & (F.col("_ht") <= t)
+        & (F.col("_until").isNull() | (t < F.col("_until")))
     )
-    both = ents.unionByName(hist_full)
-    order = [F.col("_t").asc_nulls_first(), F.col("_kind")] + [
-        F.col(f"_h{i}").asc_nulls_first() for i in range(len(history_order))
-    ]
-    w = Window.partitionBy("_k", "_salt").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = both.withColumn("_m", F.last("_v", ignorenulls=True).over(w)).where(F.col("_kind") == 1)
-    in_ttl = F.col("_m").isNotNull() & F.col(entity_time).isNotNull()
     if ttl is not None:
-        in_ttl = in_ttl & (F.col(f"_m.{history_time}") >= F.col(entity_time) - ttl)
-    chosen = F.when(in_ttl, F.col("_m"))
-    return carried.select(
-        *[F.col(c) for c in entities.columns],
-        *[chosen.getField(c).alias(c) for c in payload],
+        cond = cond & (F.col("_ht") >= t - ttl)
+    joined = entities.join(h, cond, "left")
+    return joined.select(
+        *[entities[c] for c in entities.columns],
+        F.col("_ht").alias(history_time),
+        *[F.col(f"_v{i}").alias(c) for i, c in enumerate(values)],
     )

@@ -74,7 +74,7 @@ def lookup_features(requests: DataFrame, snapshot: DataFrame) -> DataFrame:
     ).select("request_id", "artist_id", *FEATURES)
 
 
-def features_as_of(requests: DataFrame, history: DataFrame, fanout: int = 8) -> DataFrame:
+def features_as_of(requests: DataFrame, history: DataFrame) -> DataFrame:
     """For each request, the newest history row not after ``requested_at`` and at most 365 days older.
 
     Ties on the feature time go to the latest snapshot date.
@@ -88,8 +88,6 @@ def features_as_of(requests: DataFrame, history: DataFrame, fanout: int = 8) ->
         values=FEATURES,
         ttl=ttl(),
         history_order=["snapshot_date"],
-        entity_id=["request_id"],
-        fanout=fanout,
     )
 
 

@@ -46,5 +46,5 @@ def test_ttl_edges(spark):
     requests = spark.createDataFrame([(1, "a", t), (2, "b", t), (3, "c", t), (4, "d", t), (5, "d", None)],
                                      "id int, k string, at timestamp")
     got = {r.id: r.v for r in asof_join(requests, history, "k", "at", "ts", ["v"], F.make_dt_interval(days=F.lit(365)),
-                                        history_order=["snap"], entity_id=["id"], fanout=3).collect()}
+                                        history_order=["snap"]).collect()}
     assert got == {1: 1, 2: None, 3: None, 4: 5, 5: None}
