@@ -15,8 +15,6 @@ add nothing.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from atelier.operators.windows import occupancy
 from atelier.plans.occupancy import serving_rows
-from atelier.schemas import OCCUPANCY, SERVING_OCCUPANCY
+from atelier.schemas import SERVING_OCCUPANCY
 from atelier.sources.messages import decode_events, decode_windows, encode_windows, write_messages
 
 WATERMARK = "10 seconds"
@@ -145,11 +143,3 @@ def read_window_message_stream(spark: SparkSession, topic_path: str, files_per_b
 
 def read_window_messages(spark: SparkSession, topic_path: str) -> DataFrame:
     return spark.read.schema("key string, value string").json(topic_path).select("value")
-
-
-def occupancy_columns(df: DataFrame) -> DataFrame:
-    return df.select(*OCCUPANCY.fieldNames())
-
-
-def checkpoint_dir(root: str, name: str) -> str:
-    return os.path.join(root, "checkpoints", name)

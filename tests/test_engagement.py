@@ -81,3 +81,11 @@ def test_insert_if_empty_twice(spark, tmp_path):
     E.insert_if_empty(rows, spark.read.schema(ENGAGEMENT_MART).parquet(path), path)
     E.insert_if_empty(rows, spark.read.schema(ENGAGEMENT_MART).parquet(path), path)
     assert spark.read.schema(ENGAGEMENT_MART).parquet(path).count() == 3
+
+
+def test_display_values(spark):
+    from atelier.operators.metrics import for_display
+
+    df = spark.createDataFrame([(None, 83.456)], "views bigint, avg_grade double")
+    (row,) = for_display(df, ["views", "avg_grade"], one_decimal=["avg_grade"]).collect()
+    assert (row.views, row.avg_grade) == (0, 83.5)

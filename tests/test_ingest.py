@@ -2,9 +2,7 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
-from atelier.operators.quality import Rule
 from atelier.plans import ingest as I
 from atelier.plans import lineage as LN
 from atelier.schemas import PROFILES, SUBMISSIONS

@@ -81,3 +81,14 @@ def test_lakehouse_build_for_date(spark, sf):
     got = {r.table_name: r.row_count for r in L.lakehouse_build_for_date_job(spark, sf, "2026-05-19").collect()}
     raw = spark.read.parquet(f"{sf}/artwork_submissions.parquet")
     assert got["bronze_artwork_submissions"] == raw.where("ingestion_date = DATE'2026-05-19'").count()
+
+
+def test_ensure_table_creates_once(spark, tmp_path):
+    from atelier.schemas import ENGAGEMENT_MART
+    from atelier.sources.lakehouse_tables import ensure_table
+
+    first = ensure_table(spark, "ensure_probe", ENGAGEMENT_MART, str(tmp_path / "a"))
+    assert first.count() == 0 and first.schema.fieldNames() == ENGAGEMENT_MART.fieldNames()
+    second = ensure_table(spark, "ensure_probe", ENGAGEMENT_MART, str(tmp_path / "b"))
+    assert second.inputFiles() == first.inputFiles()
+    assert not (tmp_path / "b").exists()

@@ -162,3 +162,10 @@ def test_latency_waits_follow_watermark(spark):
     (summary,) = O.latency_check(occupancy(events), O.watermark_emissions(events)).collect()
     assert summary.windows == occupancy(events).count()
     assert summary.max_wait_seconds >= 60 and summary.success is False
+
+
+def test_decoded_schema_is_fixed(spark, sf):
+    from atelier.schemas import DECODED_EVENTS
+
+    got = O.event_decode_job(spark, sf).schema
+    assert [(f.name, f.dataType) for f in got.fields] == [(f.name, f.dataType) for f in DECODED_EVENTS.fields]
