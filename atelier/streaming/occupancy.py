@@ -131,14 +131,16 @@ def start_serving_loader(
     return writer.start()
 
 
-def read_window_message_stream(spark: SparkSession, topic_path: str, files_per_batch: int = 1) -> DataFrame:
-    """Aggregate messages from a topic folder as a stream of ``value`` text."""
-    return (
-        spark.readStream.schema("key string, value string")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .json(topic_path)
-        .select("value")
-    )
+def read_window_message_stream(spark: SparkSession, topic_path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Aggregate messages from a topic folder as a stream of ``value`` text.
+
+    The loader needs no order among messages, so by default each micro-batch
+    takes every file that has arrived.
+    """
+    reader = spark.readStream.schema("key string, value string")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.json(topic_path).select("value")
 
 
 def read_window_messages(spark: SparkSession, topic_path: str) -> DataFrame:
