@@ -28,9 +28,10 @@ def count_type(event_type: str) -> Column:
     return F.count_if(F.col("event_type") == F.lit(event_type))
 
 
-def distinct_visitors(mode: str, streaming: bool, rsd: float) -> Column:
+def distinct_visitors(mode: str, streaming: bool, lg_k: int) -> Column:
     if mode == APPROXIMATE:
-        return F.approx_count_distinct("visitor_id", rsd)
+        # A DataSketches HLL sketch stays small while a window has few visitors.
+        return F.hll_sketch_estimate(F.hll_sketch_agg("visitor_id", lg_k))
     if streaming:
         # Streaming aggregation rejects count(DISTINCT); a set per window state is exact.
         return F.size(F.collect_set("visitor_id")).cast("long")
@@ -93,7 +94,7 @@ def occupancy(
     slide: str = WINDOW_SLIDE,
     visitors: str = EXACT,
     streaming: bool = False,
-    rsd: float = 0.01,
+    lg_k: int = 14,
 ) -> DataFrame:
     """Per window, exhibition and room: distinct visitors and view, like and started-submission counts.
 
@@ -104,7 +105,7 @@ def occupancy(
         "event_time", *ROOM_KEYS, "visitor_id", "event_type"
     )
     agg = narrow.groupBy(F.window("event_time", size, slide).alias("w"), *ROOM_KEYS).agg(
-        distinct_visitors(visitors, streaming, rsd).alias("active_visitors"),
+        distinct_visitors(visitors, streaming, lg_k).alias("active_visitors"),
         count_type(VIEW).alias("views"),
         count_type(LIKE).alias("likes"),
         count_type(SUBMISSION_STARTED).alias("submissions_started"),

@@ -50,3 +50,28 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared root for one run of one job."""
     return os.path.join(shared_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def cluster_settings(shuffle_partitions: int = 2000) -> dict[str, str]:
+    """Session settings the jobs are designed around on a large cluster.
+
+    Adaptive execution coalesces small shuffle partitions, splits skewed join
+    partitions and turns joins into broadcasts only when the measured size is
+    small. The stream keeps its window state in RocksDB, off the JVM heap, with
+    changelog checkpoints. ``shuffle_partitions`` also fixes the number of state
+    partitions of a stream, so choose it before the stream's first checkpoint.
+    """
+    return {
+        "spark.sql.session.timeZone": UTC,
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }

@@ -96,3 +96,29 @@ def test_archive_skips_bad_messages(spark, tmp_path):
     query.stop()
     (row,) = spark.read.parquet(raw).collect()
     assert row.message_offset == 0 and row.ingestion_date == T.date()
+
+
+def test_approximate_stream_with_rocksdb_state(spark, tmp_path):
+    from atelier.operators.windows import APPROXIMATE, occupancy
+    from atelier.session import ROCKSDB_STATE_STORE
+    from atelier.sources.messages import decode_events
+
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+    try:
+        folder = str(tmp_path / "in")
+        spark.createDataFrame([BATCHES[0][0]], MESSAGES).limit(0).write.parquet(folder)
+        events = decode_events(read_message_stream(spark, folder)).withWatermark("event_time", "10 seconds")
+        query = (
+            occupancy(events, visitors=APPROXIMATE, streaming=True)
+            .writeStream.outputMode("append")
+            .format("memory")
+            .queryName("approx_rooms")
+            .option("checkpointLocation", str(tmp_path / "ck"))
+            .start()
+        )
+        _feed(spark, folder, query, BATCHES)
+        query.stop()
+        got = {r.window_start.strftime("%H:%M"): r.active_visitors for r in spark.table("approx_rooms").collect()}
+        assert got["10:00"] == 3 and got["09:56"] == 1
+    finally:
+        spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
