@@ -30,7 +30,7 @@ from atelier.schemas import PROFILES
 from atelier.session import fresh_dir, use_utc
 from atelier.sources import tables
 from atelier.sources.files import export_csv, read_csv
-from atelier.sources.lineage import append_lineage, lineage_records
+from atelier.sources.lineage import append_lineage, ensure_log, lineage_records
 from atelier.sources.raw import DATE_COLUMN, land_raw, normalize_run_date
 
 log = logging.getLogger(__name__)
@@ -77,6 +77,7 @@ def load_batches(source: DataFrame, load: Load, source_uri: str, raw_root: str,
     so that the rows validated are the rows written.
     """
     spark = source.sparkSession
+    ensure_log(spark, lineage_log)
     src = source.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         outcomes = suite_outcomes(src, load.suite, [DATE_COLUMN])
@@ -119,6 +120,7 @@ def load_day(source: DataFrame, load: Load, run_date: str | None, source_uri: st
     Returns ``(batch_rows, success, failed_expectations, landed_rows)``.
     """
     spark = source.sparkSession
+    ensure_log(spark, lineage_log)
     day = spark.range(1).select(normalize_run_date(run_date).alias("d")).first().d
     batch = source.where(F.col(DATE_COLUMN) == F.lit(day)).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -29,6 +29,11 @@ def lineage_records(
     )
 
 
+def ensure_log(spark: SparkSession, log_path: str) -> None:
+    """Create the lineage log with its schema, so it can be read before any run records into it."""
+    spark.createDataFrame([], LINEAGE).write.mode("append").parquet(log_path)
+
+
 def append_lineage(records: DataFrame, log_path: str) -> None:
     records.select(*[F.col(f.name).cast(f.dataType) for f in LINEAGE.fields]).write.mode("append").parquet(log_path)
 

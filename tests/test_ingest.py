@@ -100,3 +100,10 @@ def test_edges_skip_empty_lists(spark):
     from atelier.schemas import LINEAGE
     got = {tuple(r) for r in LN.lineage_edges(spark.createDataFrame(rows, LINEAGE)).collect()}
     assert got == {(None, "k", "a", "c"), ("x", "j", "a", "b")}
+
+
+def test_lineage_log_readable_when_nothing_lands(spark, tmp_path):
+    source = spark.createDataFrame([], SUBMISSIONS)
+    log = str(tmp_path / "log")
+    I.load_day(source, I.submissions_load(), "2026-05-01", "src", str(tmp_path / "raw"), log)
+    assert read_lineage(spark, log).count() == 0
