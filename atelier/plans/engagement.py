@@ -277,7 +277,7 @@ def mart_insert_if_empty_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(ENGAGEMENT_MART).parquet(path)
 
 
-# --- reference SQL (DuckDB dialect) over the Raw tables and event_messages ---------------------
+# --- equivalent SQL (DuckDB dialect) over the Raw tables and event_messages ---------------------
 
 
 ARTWORK_ATTRIBUTES_CTE = (

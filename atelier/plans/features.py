@@ -295,7 +295,7 @@ def features_as_of_job(spark: SparkSession, root: str) -> DataFrame:
     return features_as_of(_raw(spark, root, tables.FEATURE_REQUESTS), history)
 
 
-# --- reference SQL (DuckDB dialect): brute force, one full recomputation per snapshot date ------
+# --- equivalent SQL (DuckDB dialect): brute force, one full recomputation per snapshot date ------
 
 _ISO = "'\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})'"
 

@@ -202,7 +202,7 @@ def raw_ingest_profiles(spark: SparkSession, export_path: str, raw_root: str, li
 
 
 
-# --- reference SQL (DuckDB dialect) -------------------------------------------------------------
+# --- equivalent SQL (DuckDB dialect) -------------------------------------------------------------
 
 RAW_INGEST_SUBMISSIONS_SQL = f"""
 SELECT ingestion_date, batch_rows, len(f) = 0 AS success, f AS failed_expectations,

@@ -223,7 +223,7 @@ def lakehouse_build_for_date_job(spark: SparkSession, root: str, run_date: str =
     return lakehouse_build_job(spark, root, run_date)
 
 
-# --- reference SQL (DuckDB dialect) over the Raw tables, used by the tests ---------------
+# --- equivalent SQL (DuckDB dialect) over the Raw tables, used by the tests ---------------
 # Views: artwork_submissions, artist_profiles. Session time zone UTC.
 
 SUBMISSION_TIE_ORDER_SQL = ", ".join(

@@ -267,7 +267,7 @@ def latency_check_job(spark: SparkSession, root: str) -> DataFrame:
     return latency_check(occupancy(events), watermark_emissions(events))
 
 
-# --- reference SQL (DuckDB dialect) over event_messages ---------------------------------------
+# --- equivalent SQL (DuckDB dialect) over event_messages ---------------------------------------
 
 DECODED_EVENTS_DEFS = """
 parsed AS (

@@ -228,7 +228,7 @@ def freshness_check_job(spark: SparkSession, root: str, as_of: str = REPLAY_DEAD
     return freshness(newest, utc_literal(as_of))
 
 
-# --- reference SQL (DuckDB dialect) ----------------------------------------------------------------
+# --- equivalent SQL (DuckDB dialect) ----------------------------------------------------------------
 
 
 def _label(rule: Rule) -> str:

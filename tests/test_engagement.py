@@ -23,7 +23,7 @@ from tests.oracle import assert_same
         (E.mart_insert_if_empty_job, E.MART_INSERT_IF_EMPTY_SQL),
     ],
 )
-def test_matches_reference_sql(spark, data_root, job, sql):
+def test_matches_equivalent_sql(spark, data_root, job, sql):
     for sf in ["sf0.001", "odd"]:
         root = f"{data_root}/{sf}"
         assert assert_same(job(spark, root), root, sql) > 0
