@@ -52,12 +52,14 @@ def broker_time_slices(messages: DataFrame, slices: int) -> list[tuple]:
     return list(zip(lows, highs))
 
 
-def replay_slices(messages: DataFrame, folder: str, slices: int) -> Iterator[int]:
+def replay_slices(messages: DataFrame, folder: str, slices: int, files_per_slice: int = 1) -> Iterator[int]:
     """Publish a recorded topic into ``folder`` one broker-time slice at a time.
 
-    Each slice is written as one file, sorted by broker time, partition and
-    offset, and the generator yields after each, so the caller can let the
-    consuming stream take it as one micro-batch before the next slice lands.
+    Each slice is written as ``files_per_slice`` files, sorted by broker time,
+    partition and offset, and the generator yields after each, so the caller can
+    let the consuming stream take it as one micro-batch (read with the same
+    number of files per trigger) before the next slice lands. Large backfills
+    raise ``files_per_slice`` so that a slice is written and read by many tasks.
     """
     for i, (lo, hi) in enumerate(broker_time_slices(messages, slices)):
         part = messages
@@ -66,7 +68,7 @@ def replay_slices(messages: DataFrame, folder: str, slices: int) -> Iterator[int
         if hi is not None:
             part = part.where(F.col("broker_time") <= F.lit(hi))
         (
-            part.repartition(1)
+            part.repartitionByRange(files_per_slice, "broker_time", "topic_partition", "message_offset")
             .sortWithinPartitions("broker_time", "topic_partition", "message_offset")
             .write.mode("append")
             .parquet(folder)
