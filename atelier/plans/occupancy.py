@@ -185,29 +185,53 @@ LATENCY_LIMIT_SECONDS = 120
 WATERMARK_SECONDS = 10
 
 
+def running_max(df: DataFrame, time: str, value: str, out: str, inclusive: bool = True, block: str = "hour") -> DataFrame:
+    """Add ``out``: the largest ``value`` at (or, if not ``inclusive``, strictly) before each row's ``time``.
+
+    A prefix maximum over one global order would pass every row through one
+    task, so it is taken in two levels: each ``block`` of time (an hour) gets
+    the maximum of all earlier blocks from a small window over one row per
+    block, and rows are then scanned within their own block only.
+    """
+    blocked = df.withColumn("_block", F.date_trunc(block, time))
+    per_block = blocked.groupBy("_block").agg(F.max(value).alias("_block_max"))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.select("_block", F.max("_block_max").over(earlier).alias("_carry"))
+    end = Window.currentRow if inclusive else -1
+    within = Window.partitionBy("_block").orderBy(time).rowsBetween(Window.unboundedPreceding, end)
+    return (
+        blocked.withColumn("_within", F.max(value).over(within))
+        .join(F.broadcast(carry), "_block")
+        .withColumn(out, F.greatest("_within", "_carry"))
+        .drop("_block", "_within", "_carry")
+    )
+
+
 def watermark_emissions(events: DataFrame, watermark_seconds: int = WATERMARK_SECONDS) -> DataFrame:
     """For each whole minute ``window_end``, the broker time at which the watermark first passes it.
 
     The watermark is the largest event time received so far minus the allowed
-    disorder. It is tracked per broker second: a running maximum over at most
-    one row per second of the recorded span, which the calendar bounds however
-    many messages arrive in each second.
+    disorder, tracked per broker second. It never decreases, so each minute
+    boundary is crossed in exactly one second: the one whose watermark reaches
+    it while the watermark before that second did not. Every step is
+    partitioned; no step passes all seconds through one task.
     """
     per_second = events.where(F.col("event_time").isNotNull()).groupBy(
         F.date_trunc("second", "broker_time").alias("t")
     ).agg(F.max("event_time").alias("m"))
-    so_far = Window.orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marks = per_second.select(
-        "t", (F.max("m").over(so_far) - F.make_dt_interval(secs=F.lit(watermark_seconds))).alias("wm")
+    lag = F.make_dt_interval(secs=F.lit(watermark_seconds))
+    one_minute = F.make_dt_interval(mins=F.lit(1))
+    marks = running_max(running_max(per_second, "t", "m", "_now"), "t", "m", "_before", inclusive=False)
+    first_end = F.broadcast(per_second.agg((F.date_trunc("minute", F.min("m")) + one_minute).alias("_first_end")))
+    crossed = marks.crossJoin(first_end).select(
+        "t",
+        F.coalesce(F.date_trunc("minute", F.col("_before") - lag) + one_minute, F.col("_first_end")).alias("_lo"),
+        F.date_trunc("minute", F.col("_now") - lag).alias("_hi"),
     )
-    reached = marks.groupBy(F.date_trunc("minute", "wm").alias("e")).agg(F.min("t").alias("t"))
-    span = reached.agg(F.min("e").alias("lo"), F.max("e").alias("hi"))
-    minutes = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias("window_end"))
-    dense = minutes.join(reached, minutes["window_end"] == reached["e"], "left")
-    later = Window.orderBy(F.desc("window_end")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # The end of the broker second in which the watermark passed the window end.
-    return dense.select(
-        "window_end", (F.min("t").over(later) + F.make_dt_interval(secs=F.lit(1))).alias("emitted_at")
+    return crossed.where(F.col("_lo") <= F.col("_hi")).select(
+        F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MINUTE"))).alias("window_end"),
+        # The end of the broker second in which the watermark passed the window end.
+        (F.col("t") + F.make_dt_interval(secs=F.lit(1))).alias("emitted_at"),
     )
 
 

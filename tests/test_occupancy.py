@@ -169,3 +169,16 @@ def test_decoded_schema_is_fixed(spark, sf):
 
     got = O.event_decode_job(spark, sf).schema
     assert [(f.name, f.dataType) for f in got.fields] == [(f.name, f.dataType) for f in DECODED_EVENTS.fields]
+
+
+def test_running_max_matches_global_scan(spark):
+    from pyspark.sql import Window
+
+    rows = [(dt.datetime(2026, 5, 20, h, m, s), float((h * 7 + m * 13 + s * 5) % 31))
+            for h in range(3) for m in (0, 17, 59) for s in (0, 30)]
+    df = spark.createDataFrame(rows, "t timestamp, v double")
+    w = Window.orderBy("t")
+    want = df.select("t", F.max("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("a"),
+                     F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("b"))
+    got = O.running_max(O.running_max(df, "t", "v", "a"), "t", "v", "b", inclusive=False).select("t", "a", "b")
+    assert sorted(got.collect()) == sorted(want.collect())
