@@ -107,3 +107,17 @@ def test_lineage_log_readable_when_nothing_lands(spark, tmp_path):
     log = str(tmp_path / "log")
     I.load_day(source, I.submissions_load(), "2026-05-01", "src", str(tmp_path / "raw"), log)
     assert read_lineage(spark, log).count() == 0
+
+
+def test_landing_twice_leaves_silver_unchanged(spark, sf, tmp_path):
+    from atelier.plans import lakehouse as L
+
+    source = spark.read.parquet(f"{sf}/artwork_submissions.parquet")
+    raw, log = str(tmp_path / "raw"), str(tmp_path / "log")
+    I.load_batches(source, I.submissions_load(), "src", raw, log)
+    location = os.path.join(raw, "gallery_engagement", "artwork_submissions")
+    once = L.silver_submissions(scan_raw(spark, location)).collect()
+    I.load_batches(source, I.submissions_load(), "src", raw, log)
+    twice = L.silver_submissions(scan_raw(spark, location)).collect()
+    assert sorted(map(_key, once)) == sorted(map(_key, twice))
+    assert len(once) > 0
