@@ -135,19 +135,24 @@ def feature_snapshots(raw_subs: DataFrame, raw_profs: DataFrame) -> DataFrame:
     )
 
     # Additive measures change by +v on the landing date and -v when replaced.
-    def signed(date_col: str, sign: int) -> DataFrame:
-        rows = valid if sign > 0 else valid.where(F.col("_until").isNotNull())
-        s = F.lit(sign)
+    def signed(date_col: str, added: bool) -> DataFrame:
+        rows = valid if added else valid.where(F.col("_until").isNotNull())
+
+        def sign(c: Column) -> Column:
+            # Negation keeps the decimal type exact; multiplying by -1 would widen and round it.
+            return c if added else -c
+
+        open_ts = F.when(F.col("_until").isNull(), F.col("_ts")) if added else F.lit(None).cast("timestamp")
         return rows.select(
             "artist_id",
             F.col(date_col).alias("_d"),
-            s.cast("long").alias("_rows"),
-            (F.col("_ids") * s).alias("_ids"),
-            (F.coalesce(F.col("_pub"), F.lit(0)) * s).alias("_pub"),
-            (F.col("_pub").isNotNull().cast("long") * s).alias("_pubs"),
-            (F.col("_score") * s).alias("_score"),
+            sign(F.lit(1).cast("long")).alias("_rows"),
+            sign(F.col("_ids")).alias("_ids"),
+            sign(F.coalesce(F.col("_pub"), F.lit(0).cast("long"))).alias("_pub"),
+            sign(F.col("_pub").isNotNull().cast("long")).alias("_pubs"),
+            sign(F.col("_score")).alias("_score"),
             F.lit(0).cast("long").alias("_cats"),
-            F.when(F.col("_until").isNull(), F.col("_ts")).alias("_open_ts") if sign > 0 else F.lit(None).cast("timestamp").alias("_open_ts"),
+            open_ts.alias("_open_ts"),
         )
 
     # Distinct categories: a category counts while at least one valid version carries it.
@@ -179,8 +184,8 @@ def feature_snapshots(raw_subs: DataFrame, raw_profs: DataFrame) -> DataFrame:
     )
 
     changes = (
-        signed("_from", 1)
-        .unionByName(signed("_until", -1))
+        signed("_from", True)
+        .unionByName(signed("_until", False))
         .unionByName(cat_flips)
         .groupBy("artist_id", "_d")
         .agg(

@@ -48,3 +48,19 @@ def test_ttl_edges(spark):
     got = {r.id: r.v for r in asof_join(requests, history, "k", "at", "ts", ["v"], F.make_dt_interval(days=F.lit(365)),
                                         history_order=["snap"]).collect()}
     assert got == {1: 1, 2: None, 3: None, 4: 5, 5: None}
+
+
+def test_history_keeps_fine_scores_exact(spark):
+    from atelier.schemas import PROFILES, SUBMISSIONS
+
+    def sub(sid, day, score):
+        return (sid, "a1", f"w{sid}", "2026-05-01T10:00:00Z", "t", "digital", "city", 10, score, True, "api",
+                dt.date.fromisoformat(day))
+
+    # Scores with many decimals, and one key landing again, so a score is added and later removed.
+    rows = [sub("s1", "2026-05-01", 70.123456789), sub("s2", "2026-05-01", 80.987654321),
+            sub("s1", "2026-05-02", 71.000000001)]
+    history = FT.feature_snapshots(spark.createDataFrame(rows, SUBMISSIONS), spark.createDataFrame([], PROFILES))
+    got = {r.snapshot_date: r.avg_moderation_score for r in history.collect()}
+    assert got[dt.date(2026, 5, 1)] == pytest.approx((70.123456789 + 80.987654321) / 2, abs=1e-12)
+    assert got[dt.date(2026, 5, 2)] == pytest.approx((71.000000001 + 80.987654321) / 2, abs=1e-12)
