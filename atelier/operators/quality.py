@@ -11,6 +11,7 @@ missing values are a repeat while one is not.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -47,6 +48,32 @@ class Rule:
         return f"{self.kind}({self.kwargs!r})"
 
 
+# The arguments each rule type reads, in the order labels list them; others are ignored.
+RULE_ARGUMENTS = {
+    ROW_COUNT: ("min_value", "max_value"),
+    NOT_NULL: ("column",),
+    UNIQUE: ("column",),
+    BETWEEN: ("column", "min_value", "max_value"),
+    IN_SET: ("column", "value_set"),
+}
+
+
+def suite_from_json(document: str) -> list[Rule]:
+    """Rules from a suite document: ``{"expectations": [{"expectation_type": ..., "kwargs": {...}}]}``.
+
+    Order is kept. An unknown rule type raises ``ValueError``; arguments a rule
+    type does not read are ignored.
+    """
+    rules = []
+    for item in json.loads(document).get("expectations", []):
+        kind = item["expectation_type"]
+        if kind not in RULE_ARGUMENTS:
+            raise ValueError(f"unknown rule type {kind!r}")
+        kwargs = item.get("kwargs", {})
+        rules.append(Rule.of(kind, **{k: kwargs[k] for k in kwargs if k in RULE_ARGUMENTS[kind]}))
+    return rules
+
+
 def _is_float(schema: T.StructType, column: str) -> bool:
     return isinstance(schema[column].dataType, (T.FloatType, T.DoubleType))
 

@@ -120,3 +120,19 @@ def test_age_band_edges(spark):
     df = spark.createDataFrame([(4,), (9,), (10,), (13,), (14,), (21,), (None,)], "age bigint")
     got = [r.b for r in df.select(age_band(F.col("age")).alias("b")).collect()]
     assert got == ["6-9", "6-9", "10-13", "10-13", "14-17", "14-17", None]
+
+
+def test_suite_from_json_matches_the_built_in_suite():
+    import json as js
+
+    from atelier.operators.quality import suite_from_json
+
+    document = js.dumps({
+        "expectation_suite_name": "raw_artist_profiles",
+        "expectations": [
+            {"expectation_type": r.kind, "kwargs": {**r.kwargs, "mostly": 1.0}} for r in Q.profile_suite()
+        ],
+    })
+    assert suite_from_json(document) == Q.profile_suite()
+    with pytest.raises(ValueError):
+        suite_from_json(js.dumps({"expectations": [{"expectation_type": "expect_nothing", "kwargs": {}}]}))
