@@ -92,3 +92,16 @@ def test_ensure_table_creates_once(spark, tmp_path):
     second = ensure_table(spark, "ensure_probe", ENGAGEMENT_MART, str(tmp_path / "b"))
     assert second.inputFiles() == first.inputFiles()
     assert not (tmp_path / "b").exists()
+
+
+@pytest.mark.parametrize("selector,where", [
+    ("2026-05-*", "ingestion_date >= DATE'2026-05-01' AND ingestion_date < DATE'2026-06-01'"),
+    ("2026-04-1?", "ingestion_date >= DATE'2026-04-10' AND ingestion_date < DATE'2026-04-20'"),
+    ("*", "true"),
+])
+def test_run_date_selectors(spark, sf, selector, where):
+    from atelier.sources.raw import scan_raw
+
+    path = f"{sf}/artwork_submissions.parquet"
+    got = scan_raw(spark, path, selector).count()
+    assert got == spark.read.parquet(path).where(where).count() > 0
