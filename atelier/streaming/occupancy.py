@@ -38,15 +38,18 @@ def windowed_occupancy(messages: DataFrame, watermark: str = WATERMARK) -> DataF
     return occupancy(events.withWatermark("event_time", watermark), streaming=True)
 
 
-def store_new_rows(rows: DataFrame, serving_path: str) -> None:
+def store_new_rows(rows: DataFrame, serving_path: str, unique: bool = False) -> None:
     """Append serving rows whose window key the table does not hold yet.
 
     Only the storage days the rows touch are read for the check. Rows repeated
-    within ``rows`` keep one copy. The table is partitioned by window date and
-    sorted by window and room within each file, for data skipping on reads.
+    within ``rows`` keep one copy, unless the caller knows the keys are
+    ``unique`` already (closed windows of an append-mode stream are). The table
+    is partitioned by window date and sorted by window and room within each
+    file, for data skipping on reads.
     """
     spark = rows.sparkSession
-    fresh = rows.dropDuplicates(SERVING_KEYS).withColumn(DAY_COLUMN, F.to_date("window_start")).persist()
+    distinct = rows if unique else rows.dropDuplicates(SERVING_KEYS)
+    fresh = distinct.withColumn(DAY_COLUMN, F.to_date("window_start")).persist()
     try:
         days = [r[0] for r in fresh.select(DAY_COLUMN).distinct().collect()]
         if not days:
@@ -95,7 +98,7 @@ def start_occupancy_stream(
         batch.persist()
         try:
             write_messages(encode_windows(batch), topic_path)
-            store_new_rows(batch.withColumn("inserted_at", F.current_timestamp()), serving_path)
+            store_new_rows(batch.withColumn("inserted_at", F.current_timestamp()), serving_path, unique=True)
         finally:
             batch.unpersist()
 
