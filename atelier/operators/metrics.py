@@ -74,6 +74,10 @@ def metric_query(
     else:
         out = df.agg(*aggs)
     if order:
+        named = set(measures) | {name for name, _ in dims}
+        for member, direction in order:
+            if member not in named or direction not in ("asc", "desc"):
+                raise ValueError(f"cannot order by {member!r} {direction!r}: not a requested member")
         out = out.orderBy(*[F.col(m).desc() if d == "desc" else F.col(m).asc() for m, d in order])
     return out
 

@@ -89,3 +89,18 @@ def test_display_values(spark):
     df = spark.createDataFrame([(None, 83.456)], "views bigint, avg_grade double")
     (row,) = for_display(df, ["views", "avg_grade"], one_decimal=["avg_grade"]).collect()
     assert (row.views, row.avg_grade) == (0, 83.5)
+
+
+def test_metric_query_rejects_unknown_order(spark):
+    mart = spark.createDataFrame(SEED, ENGAGEMENT_MART)
+    with pytest.raises(ValueError):
+        metric_query(E.ENGAGEMENT, mart, ["views"], ["exhibition_id"], order=[("likes", "desc")])
+    rows = metric_query(E.ROOMS, spark.createDataFrame(
+        [(dt.datetime(2026, 5, 20, 10, m), dt.datetime(2026, 5, 20, 10, m + 5), "x", "r", 30 + m, 1, 1, 0)
+         for m in range(3)],
+        "window_start timestamp, window_end timestamp, exhibition_id string, room_id string, "
+        "active_visitors bigint, views bigint, likes bigint, submissions_started bigint"),
+        ["active_visitors", "room_utilization", "views"], ["window_start.hour"],
+        order=[("window_start", "asc")]).collect()
+    assert [(r.active_visitors, r.views) for r in rows] == [(32, 3)]
+    assert rows[0].room_utilization == pytest.approx(31 / 150)
