@@ -105,3 +105,20 @@ def test_run_date_selectors(spark, sf, selector, where):
     path = f"{sf}/artwork_submissions.parquet"
     got = scan_raw(spark, path, selector).count()
     assert got == spark.read.parquet(path).where(where).count() > 0
+
+
+def test_lakehouse_tables_hold_the_job_results(spark, data_root, tmp_path):
+    root = f"{data_root}/odd"
+    raw_subs = spark.read.parquet(f"{root}/artwork_submissions.parquet")
+    raw_profs = spark.read.parquet(f"{root}/artist_profiles.parquet")
+    L.build_lakehouse(spark, raw_subs, raw_profs, str(tmp_path / "wh"), prefix="probe_").collect()
+
+    def same(table, df):
+        stored = spark.table(f"probe_{table}")
+        assert stored.columns == df.columns
+        assert stored.exceptAll(df).count() == 0 and df.exceptAll(stored).count() == 0
+
+    same("bronze_artwork_submissions", raw_subs)
+    same("bronze_artist_profiles", raw_profs)
+    same("silver_artwork_submissions", L.silver_submissions_job(spark, root))
+    same("gold_daily_submissions", L.daily_submissions_job(spark, root))
