@@ -136,3 +136,23 @@ def test_suite_from_json_matches_the_built_in_suite():
     assert suite_from_json(document) == Q.profile_suite()
     with pytest.raises(ValueError):
         suite_from_json(js.dumps({"expectations": [{"expectation_type": "expect_nothing", "kwargs": {}}]}))
+
+
+def test_report_is_one_json_document(spark, tmp_path):
+    import glob
+    import json as js
+
+    parts = {
+        "a": spark.createDataFrame([(True, [])], "success boolean, failed_expectations array<string>"),
+        "b": spark.createDataFrame([(False, ["x"])], "success boolean, failed_expectations array<string>"),
+    }
+    report = Q.quality_report(parts)
+    path = str(tmp_path / "report.json")
+    Q.write_report(report, path)
+    lines = [line for f in glob.glob(f"{path}/*.json") for line in open(f) if line.strip()]
+    assert len(lines) == 1
+    doc = js.loads(lines[0])
+    assert doc["success"] is False
+    assert {c["dataset"]: c["success"] for c in doc["checks"]} == {"a": True, "b": False}
+    back = {r.dataset: (r.success, r.all_success) for r in Q.read_report(spark, path).collect()}
+    assert back == {"a": (True, False), "b": (False, False)}
