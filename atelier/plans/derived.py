@@ -58,3 +58,17 @@ PUBLISHED_FLAG_SQL = """
 SELECT submission_id, ingestion_date, moderation_score, is_published,
        CASE WHEN isnan(moderation_score) THEN false ELSE round(moderation_score, 2) >= 65 END AS published
 FROM artwork_submissions"""
+
+# Name-based UUID (version 5, URL namespace) of '<yyyy-MM-dd>-<artwork_id>-<artist_id>'.
+ASSIGNED_KEYS_SQL = """
+WITH named AS (
+  SELECT submission_id, ingestion_date, artwork_id, artist_id,
+         sha1(unhex('6ba7b8119dad11d180b400c04fd430c8')
+              || encode(strftime(ingestion_date, '%Y-%m-%d') || '-' || artwork_id || '-' || artist_id)) AS h
+  FROM artwork_submissions
+)
+SELECT submission_id, ingestion_date, artwork_id, artist_id,
+       substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-5' || substr(h, 14, 3) || '-'
+       || substr('0123456789abcdef', (((strpos('0123456789abcdef', substr(h, 17, 1)) - 1) & 3) | 8) + 1, 1)
+       || substr(h, 18, 3) || '-' || substr(h, 21, 12) AS assigned_key
+FROM named"""

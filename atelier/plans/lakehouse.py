@@ -310,3 +310,25 @@ ARTIST_FEATURES_CTE = (
 ARTIST_FEATURES_SQL = ARTIST_FEATURES_CTE + "\nSELECT * FROM artist_features"
 
 BRONZE_SCAN_SQL = f"SELECT * FROM artwork_submissions WHERE ingestion_date = DATE '{DEFAULT_SCAN_DATE}'"
+
+_GOLD_COUNTS = """
+SELECT 'bronze_artwork_submissions' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM artwork_submissions
+UNION ALL SELECT 'bronze_artist_profiles', count(*) FROM artist_profiles
+UNION ALL SELECT 'silver_artwork_submissions', count(*) FROM silver_submissions
+UNION ALL SELECT 'silver_artist_profiles', count(*) FROM silver_profiles
+UNION ALL SELECT 'gold_daily_submissions', count(*) FROM (
+  SELECT DISTINCT CAST(submitted_at_ts AS DATE), category, technique FROM silver_submissions)
+UNION ALL SELECT 'gold_artist_features', count(*) FROM artist_features"""
+
+LAKEHOUSE_BUILD_SQL = ARTIST_FEATURES_CTE + _GOLD_COUNTS
+
+# The same build over one run date's Raw rows: the Raw views are narrowed first.
+LAKEHOUSE_BUILD_FOR_DATE_SQL = (
+    "WITH artwork_submissions AS (SELECT * FROM main.artwork_submissions WHERE ingestion_date = DATE '"
+    + DEFAULT_BUILD_DATE
+    + "'), artist_profiles AS (SELECT * FROM main.artist_profiles WHERE ingestion_date = DATE '"
+    + DEFAULT_BUILD_DATE
+    + "'), "
+    + ARTIST_FEATURES_CTE[len("WITH ") :]
+    + _GOLD_COUNTS
+)

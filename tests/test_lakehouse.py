@@ -16,6 +16,8 @@ from tests.oracle import assert_same
         (L.daily_submissions_job, L.DAILY_SUBMISSIONS_SQL),
         (L.artist_features_job, L.ARTIST_FEATURES_SQL),
         (L.bronze_scan_job, L.BRONZE_SCAN_SQL),
+        (L.lakehouse_build_job, L.LAKEHOUSE_BUILD_SQL),
+        (L.lakehouse_build_for_date_job, L.LAKEHOUSE_BUILD_FOR_DATE_SQL),
     ],
 )
 def test_matches_equivalent_sql(spark, data_root, job, sql):

@@ -23,6 +23,7 @@ from tests.oracle import assert_same
         (Q.freshness_check_job, Q.FRESHNESS_CHECK_SQL),
         (D.age_bands_job, D.AGE_BANDS_SQL),
         (D.published_flag_job, D.PUBLISHED_FLAG_SQL),
+        (D.assigned_keys_job, D.ASSIGNED_KEYS_SQL),
     ],
 )
 def test_matches_equivalent_sql(spark, data_root, job, sql):
