@@ -255,7 +255,6 @@ def latency_check(
         F.count("emitted_at").alias("emitted"),
         F.count_if(wait > limit_seconds).alias("late_windows"),
         F.max(wait).alias("max_wait_seconds"),
-        F.percentile_approx(wait, 0.95).alias("p95_wait_seconds"),
     )
     return summary.withColumn("success", F.col("late_windows") == 0)
 
@@ -391,3 +390,25 @@ SELECT column_name, null_rows, null_rows = 0 AS success FROM (
   UNION ALL SELECT 'exhibition_id', CAST(count_if(exhibition_id IS NULL) AS BIGINT) FROM occupancy
   UNION ALL SELECT 'room_id', CAST(count_if(room_id IS NULL) AS BIGINT) FROM occupancy)"""
 )
+
+# Brute force of the latency check: one global running maximum and a range join for emission times.
+LATENCY_CHECK_SQL = (
+    OCCUPANCY_CTE
+    + """, per_second AS (
+  SELECT date_trunc('second', timezone('UTC', broker_time)) AS t, max(event_time) AS m FROM decoded GROUP BY 1
+), marks AS (
+  SELECT t, max(m) OVER (ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - INTERVAL 10 SECOND AS wm
+  FROM per_second
+), emitted AS (
+  SELECT e.window_end, min(k.t) + INTERVAL 1 SECOND AS emitted_at
+  FROM (SELECT DISTINCT window_end FROM occupancy) e JOIN marks k ON k.wm >= e.window_end
+  GROUP BY e.window_end
+), waits AS (
+  SELECT o.window_end, x.emitted_at, epoch_us(x.emitted_at - o.window_end) / 1e6 + 60 AS wait
+  FROM occupancy o LEFT JOIN emitted x ON o.window_end = x.window_end
+)
+SELECT CAST(count(*) AS BIGINT) AS windows, CAST(count(emitted_at) AS BIGINT) AS emitted,
+       CAST(count_if(wait > 120) AS BIGINT) AS late_windows, max(wait) AS max_wait_seconds,
+       count_if(wait > 120) = 0 AS success
+FROM waits"""
+)

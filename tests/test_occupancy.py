@@ -22,6 +22,7 @@ from tests.oracle import assert_same
         (O.room_utilization_job, O.ROOM_UTILIZATION_SQL),
         (O.room_utilization_overall_job, O.ROOM_UTILIZATION_OVERALL_SQL),
         (O.window_key_check_job, O.WINDOW_KEY_CHECK_SQL),
+        (O.latency_check_job, O.LATENCY_CHECK_SQL),
     ],
 )
 def test_matches_equivalent_sql(spark, data_root, job, sql):
