@@ -9,6 +9,7 @@ token stream.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,6 +28,8 @@ MODEL = "byte_bpe_50k.json"
 END_ID = 0
 SEGMENT_TOKENS = 1 << 20
 
+PLAIN_WORD = re.compile("[ ]?[A-Za-z]+")
+
 _SEGMENT = "file int, segment int, n_tokens long, doc_ids array<long>, lengths array<long>, words binary, blocks binary, escapes binary"
 _SEGMENT_TYPES = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), *[pa.binary()] * 3]
 _SEGMENT_NAMES = [field.split()[0] for field in _SEGMENT.split(", ")]
@@ -37,8 +40,20 @@ def _encoder(model: bytes) -> PartCache:
     """A part's ids as little-endian unsigned 32-bit integers, kept by the worker across tasks."""
     from tokenizers import Tokenizer
 
-    encode = Tokenizer.from_buffer(model).encode
-    return PartCache(lambda part: np.array(encode(part, add_special_tokens=False).ids, "<u4").tobytes())
+    tokenizer = Tokenizer.from_buffer(model)
+
+    def encode(part: str) -> bytes:
+        core = part.rstrip(".,")
+        if core != part and core[-1:].isalnum():  # the model splits a word from the stops behind it
+            return parts[core] + parts[part[len(core) :]]
+        if PLAIN_WORD.fullmatch(part):  # one word for the merges, in which Ġ stands for the space
+            ids = [t.id for t in tokenizer.model.tokenize(part.replace(" ", "Ġ"))]
+        else:
+            ids = tokenizer.encode(part, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
+
+    parts = PartCache(encode)
+    return parts
 
 
 def _segment(file: int, number: int, docs: list, tokens: list[bytes]) -> pa.RecordBatch:
