@@ -21,12 +21,14 @@ from atelier.llm.components import stored
 
 MIN_WORDS = 50
 
-_LINES = F.split("text", "\n", -1)
+
+def _lines() -> Column:
+    return F.split("text", "\n", -1)
 
 
 def _positions(docs: DataFrame) -> DataFrame:
     """A row per line with words: its place ``at`` among them, its number in the text, its words and its id."""
-    lines = F.filter(F.transform(_LINES, lambda x, i: F.struct(i.alias("line"), x.alias("content"))), lambda x: F.trim(x["content"]) != "")
+    lines = F.filter(F.transform(_lines(), lambda x, i: F.struct(i.alias("line"), x.alias("content"))), lambda x: F.trim(x["content"]) != "")
     content = F.col("x.content")
     return docs.select("doc_id", F.posexplode(lines).alias("at", "x")).select(
         "doc_id",
@@ -124,12 +126,12 @@ def delete_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     """
     spans = repeated_passages(docs, min_words).select("doc_id", F.struct("spans").alias("_repeated"))
     found = F.coalesce(F.col("_repeated.spans"), F.array())
-    starts = F.concat(F.transform(found, lambda x: x["from"]), F.array(F.size(_LINES)))
+    starts = F.concat(F.transform(found, lambda x: x["from"]), F.array(F.size(_lines())))
     ends = F.concat(F.array(F.lit(-1)), F.transform(found, lambda x: x["to"]))
-    gaps = F.zip_with(ends, starts, lambda end, start: F.slice(_LINES, end + 2, start - end - 1))
+    gaps = F.zip_with(ends, starts, lambda end, start: F.slice(_lines(), end + 2, start - end - 1))
     cut = F.aggregate(found, F.lit(0), lambda n, x: n + x["to"] - x["from"] + 1)
     kept = F.when(F.size(found) > 0, F.array_join(F.flatten(gaps), "\n")).otherwise(F.col("text"))
-    counted = {"n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(_LINES)), "n_deleted": cut, "text": kept}
+    counted = {"n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(_lines())), "n_deleted": cut, "text": kept}
     others = [c for c in docs.columns if c not in ("n_lines", "n_deleted")]
     return docs.select(others).join(spans, "doc_id", "left").withColumns(counted).select(*others, "n_lines", "n_deleted")
 

@@ -10,7 +10,7 @@ from collections.abc import Callable
 #: crosses from a word into the white space behind it, so parts encode independently.
 PARTS = re.compile(r"\s*\S+|\s+")
 
-MAX_PARTS = 500_000
+MAX_PARTS = 1_000_000
 MAX_PART_CHARS = 64
 
 

@@ -10,6 +10,7 @@ calibrated there for every language.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -188,8 +189,31 @@ def _training_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays([own, *rest], ["words", "lang", "toxic", "doc_id"])
 
 
+def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Train on the whole sample; every fifth document validates. Yields nothing if a kind of label is missing."""
+    batches = list(batches)
+    if not batches:
+        return
+    sample = pa.Table.from_batches(batches).sort_by("doc_id")
+    toxic = sample["toxic"].to_numpy().astype(np.int64)
+    texts = [np.asarray(x.values).reshape(-1, FEATURES) for x in sample["words"]]
+    validate = np.arange(len(texts)) % 5 == 4
+    if len(set(toxic[~validate])) < 2:
+        return
+    net, thresholds = train([t for t, v in zip(texts, validate) if not v], toxic[~validate]), {}
+    if validate.any():
+        chosen = np.flatnonzero(validate)
+        raw = np.concatenate([net.scores(*_padded(texts[i], np.array([len(texts[i])]))) for i in chosen])
+        raw = np.log(raw / (1 - raw))
+        net.scale = _scale(raw, toxic[chosen])
+        scores = _sigmoid(net.scale[0] * raw + net.scale[1])
+        langs = np.array([x or "" for x in sample["lang"].to_pylist()])[chosen]
+        thresholds = {str(x): _best_threshold(scores[langs == x], toxic[chosen][langs == x]) for x in sorted(set(langs))}
+    yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps((net, thresholds))], pa.binary())], ["fitted"])
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> tuple[Network | None, dict[str, float]]:
-    """Train on at most ``TOXIC_SAMPLE`` + ``CLEAN_SAMPLE`` labelled documents; every fifth validates.
+    """Train on at most ``TOXIC_SAMPLE`` + ``CLEAN_SAMPLE`` labelled documents, in one task.
 
     ``docs`` has doc_id, text and lang, ``labels`` doc_id and toxic (0, 1 or
     null). Returns the network and a threshold per language; no network if
@@ -200,21 +224,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[Network | None, dict[str, f
     rows = rows.select("text", "lang", F.col("toxic").cast("int"), "doc_id").mapInArrow(
         _training_words, "words array<int>, lang string, toxic int, doc_id long"
     )
-    sample = rows.toArrow().sort_by("doc_id")
-    toxic = sample["toxic"].to_numpy().astype(np.int64)
-    texts = [np.asarray(x.values).reshape(-1, FEATURES) for x in sample["words"]]
-    validate = np.arange(len(texts)) % 5 == 4
-    if len(set(toxic[~validate])) < 2:
-        return None, {}
-    net = train([t for t, v in zip(texts, validate) if not v], toxic[~validate])
-    if not validate.any():
-        return net, {}
-    chosen = np.flatnonzero(validate)
-    raw = np.concatenate([net.scores(*_padded(texts[i], np.array([len(texts[i])]))) for i in chosen])
-    net.scale = _scale(np.log(raw / (1 - raw)), toxic[chosen])
-    scores = _sigmoid(net.scale[0] * np.log(raw / (1 - raw)) + net.scale[1])
-    langs = np.array([x or "" for x in sample["lang"].to_pylist()])[chosen]
-    return net, {x: _best_threshold(scores[langs == x], toxic[chosen][langs == x]) for x in sorted(set(langs))}
+    fitted = rows.repartition(1).mapInArrow(_fit_sample, "fitted binary").collect()
+    return pickle.loads(fitted[0]["fitted"]) if fitted else (None, {})
 
 
 def score_toxicity(docs: DataFrame, network: Network | None) -> DataFrame:

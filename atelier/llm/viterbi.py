@@ -8,6 +8,7 @@ boundary, the pieces before it are final and their ids are committed.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.llm.parts import PARTS, PartCache, read_model
+from atelier.llm.parts import MAX_PART_CHARS, PARTS, PartCache, read_model
 
 MODEL = "piece_bpe_32k.model"
 UNKNOWN_PENALTY = 10.0
@@ -31,6 +32,7 @@ class Vocabulary:
     byte_ids: list[int]
     longest: int
     unknown: float
+    joined: set[str]  # every two characters that some piece holds side by side
 
     @classmethod
     def load(cls, model: bytes) -> Vocabulary:
@@ -40,7 +42,8 @@ class Vocabulary:
         normal = [i for i in range(m.vocab_size()) if not (m.is_byte(i) or m.is_control(i) or m.is_unknown(i))]
         pieces = {m.id_to_piece(i).replace("▁", " "): (m.get_score(i), i) for i in normal}
         byte_ids = [m.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        return cls(pieces, byte_ids, max(map(len, pieces)), min(s for s, _ in pieces.values()) - UNKNOWN_PENALTY)
+        joined = {p[i : i + 2] for p in pieces for i in range(len(p) - 1)}
+        return cls(pieces, byte_ids, max(map(len, pieces)), min(s for s, _ in pieces.values()) - UNKNOWN_PENALTY, joined)
 
 
 def stream_ids(text: str, vocabulary: Vocabulary) -> Iterator[int]:
@@ -59,9 +62,8 @@ def stream_ids(text: str, vocabulary: Vocabulary) -> Iterator[int]:
     for end in range(1, len(text) + 1):
         best, origin = scores[end - 1 - base] + vocabulary.unknown, end - 1
         for start in range(max(base, end - longest), end):
-            piece = pieces.get(text[start:end])
-            if piece and scores[start - base] + piece[0] > best:
-                best, origin = scores[start - base] + piece[0], start
+            if (span := text[start:end]) in pieces and (score := scores[start - base] + pieces[span][0]) > best:
+                best, origin = score, start
         scores.append(best)
         back.append(origin)
         if end - base >= 2 * longest and end % longest == 0:
@@ -83,8 +85,16 @@ def _codec(model: bytes) -> tuple[PartCache, list[bytes]]:
     vocabulary = Vocabulary.load(model)
     table = {i: piece.encode() for piece, (_, i) in vocabulary.pieces.items()}
     table |= {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
-    encode = PartCache(lambda part: np.fromiter(stream_ids(part, vocabulary), "<i4").tobytes())
-    return encode, [table.get(i, b"") for i in range(max(table) + 1)]
+
+    def encode(part: str) -> bytes:
+        short = len(part) <= MAX_PART_CHARS
+        for cut in range(len(part) - 1, max(0, len(part) - 4), -1):
+            if short and part[cut - 1 : cut + 1] not in vocabulary.joined:  # every path passes here, as before punctuation
+                return parts[part[:cut]] + parts[part[cut:]]
+        return array("i", stream_ids(part, vocabulary)).tobytes()
+
+    parts = PartCache(encode)
+    return parts, [table.get(i, b"") for i in range(max(table) + 1)]
 
 
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
