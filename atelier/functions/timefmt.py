@@ -18,7 +18,8 @@ def parse_iso_instant(text: Column) -> Column:
     """The UTC instant of an ISO-8601 date-time with offset; NULL for any other text."""
     return F.when(
         text.rlike(ISO_INSTANT_PATTERN),
-        F.try_to_timestamp(text, F.lit(ISO_INSTANT_FORMAT)),
+        # Timestamps hold microseconds; longer fractions are cut to them.
+        F.try_to_timestamp(F.regexp_replace(text, r"(\.\d{6})\d+", "$1"), F.lit(ISO_INSTANT_FORMAT)),
     )
 
 

@@ -58,6 +58,8 @@ def metric_query(
 ) -> DataFrame:
     """Aggregate ``measures`` by ``dimensions`` (``"event_date.month"`` picks a time grain).
 
+    A dimension asked for at several grains gives a column for each, such as event_date_month.
+
     Filters apply to rows before aggregation. ``order`` lists ``(member, "asc"|"desc")``.
     """
     for m in measures:
@@ -68,6 +70,8 @@ def metric_query(
         _, col = _dimension(model, f.member)
         df = df.where(col.isin(list(f.values)))
     dims = [_dimension(model, d) for d in dimensions]
+    repeated = {name for name, _ in dims if [n for n, _ in dims].count(name) > 1}
+    dims = [(spec.replace(".", "_") if name in repeated else name, col) for spec, (name, col) in zip(dimensions, dims)]
     aggs = [model.measures[m]().alias(m) for m in measures]
     if dims:
         out = df.groupBy(*[c.alias(n) for n, c in dims]).agg(*aggs)

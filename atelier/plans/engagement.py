@@ -84,7 +84,8 @@ def engagement_mart(events: DataFrame, attrs: DataFrame) -> DataFrame:
     joined = per_artwork.join(attrs, "artwork_id", "left")
     return joined.groupBy(*MART_KEYS).agg(
         F.count_distinct("submission_artist_id").alias("student_count"),
-        F.count_distinct("artwork_id").alias("artwork_count"),
+        # An artwork has one row per day and exhibition, and one category and age group.
+        F.count("artwork_id").alias("artwork_count"),
         F.avg("moderation_score").alias("avg_moderation_score"),
         F.sum("views").alias("views"),
         F.sum("likes").alias("likes"),

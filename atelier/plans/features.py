@@ -291,7 +291,7 @@ def artist_feature_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
     """Compute the feature history and append it to a fresh history table, then read it back."""
     history = feature_snapshots(_raw(spark, root, tables.SUBMISSIONS), _raw(spark, root, tables.PROFILES))
     path = fresh_dir(spark, "feature-history")
-    history.write.mode("append").partitionBy("snapshot_date").parquet(path)
+    history.hint("rebalance", "snapshot_date").write.mode("append").partitionBy("snapshot_date").parquet(path)
     return spark.read.parquet(path).select("snapshot_date", *L.FEATURE_COLUMNS)
 
 

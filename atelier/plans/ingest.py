@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,45 +73,41 @@ def load_batches(source: DataFrame, load: Load, source_uri: str, raw_root: str,
 
     Returns one row per batch: ingestion_date, batch_rows, success,
     failed_expectations, landed_rows. Validation is one grouped aggregation;
-    only one summary row per batch reaches the driver. The source is persisted
-    so that the rows validated are the rows written.
+    only one summary row per batch reaches the driver. The source is read once to
+    validate it and once to land it, so it must not change in between.
     """
     spark = source.sparkSession
     ensure_log(spark, lineage_log)
-    src = source.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        outcomes = suite_outcomes(src, load.suite, [DATE_COLUMN])
-        counts = src.groupBy(DATE_COLUMN).agg(F.count(F.lit(1)).alias("batch_rows"))
-        results = summary(outcomes, load.suite, [DATE_COLUMN]).join(counts, DATE_COLUMN)
-        decided = results.collect()
-        passing = [r[DATE_COLUMN] for r in decided if r.success]
-        for r in decided:
-            if not r.success:
-                log.error("%s batch %s failed validation: %s", load.dataset, r[DATE_COLUMN], list(r.failed_expectations))
-        location = raw_location(raw_root, load)
-        if passing:
-            land_raw(src.where(F.col(DATE_COLUMN).isin(passing)), location)
-            landed = spark.createDataFrame([(d,) for d in passing], f"{DATE_COLUMN} date")
-            append_lineage(
-                lineage_records(
-                    landed,
-                    load.job_name,
-                    F.array(F.lit(source_uri)),
-                    F.array(_partition_uri(location)),
-                    {"domain": load.domain, "dataset": load.raw_dataset},
-                ),
-                lineage_log,
-            )
-        rows = [
-            (r[DATE_COLUMN], r.batch_rows, r.success, list(r.failed_expectations), r.batch_rows if r.success else 0)
-            for r in decided
-        ]
-        return spark.createDataFrame(
-            rows,
-            f"{DATE_COLUMN} date, batch_rows bigint, success boolean, failed_expectations array<string>, landed_rows bigint",
+    outcomes = suite_outcomes(source, load.suite, [DATE_COLUMN])
+    counts = source.groupBy(DATE_COLUMN).agg(F.count(F.lit(1)).alias("batch_rows"))
+    results = summary(outcomes, load.suite, [DATE_COLUMN]).join(counts, DATE_COLUMN)
+    decided = results.collect()
+    passing = [r[DATE_COLUMN] for r in decided if r.success]
+    for r in decided:
+        if not r.success:
+            log.error("%s batch %s failed validation: %s", load.dataset, r[DATE_COLUMN], list(r.failed_expectations))
+    location = raw_location(raw_root, load)
+    if passing:
+        land_raw(source.where(F.col(DATE_COLUMN).isin(passing)), location)
+        landed = spark.createDataFrame([(d,) for d in passing], f"{DATE_COLUMN} date")
+        append_lineage(
+            lineage_records(
+                landed,
+                load.job_name,
+                F.array(F.lit(source_uri)),
+                F.array(_partition_uri(location)),
+                {"domain": load.domain, "dataset": load.raw_dataset},
+            ),
+            lineage_log,
         )
-    finally:
-        src.unpersist()
+    rows = [
+        (r[DATE_COLUMN], r.batch_rows, r.success, list(r.failed_expectations), r.batch_rows if r.success else 0)
+        for r in decided
+    ]
+    return spark.createDataFrame(
+        rows,
+        f"{DATE_COLUMN} date, batch_rows bigint, success boolean, failed_expectations array<string>, landed_rows bigint",
+    )
 
 
 def load_day(source: DataFrame, load: Load, run_date: str | None, source_uri: str, raw_root: str, lineage_log: str):
@@ -122,27 +118,24 @@ def load_day(source: DataFrame, load: Load, run_date: str | None, source_uri: st
     spark = source.sparkSession
     ensure_log(spark, lineage_log)
     day = spark.range(1).select(normalize_run_date(run_date).alias("d")).first().d
-    batch = source.where(F.col(DATE_COLUMN) == F.lit(day)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        check = validate(batch, load.suite).crossJoin(batch.agg(F.count(F.lit(1)).alias("n"))).first()
-        if not check.success:
-            log.error("%s batch %s failed validation: %s", load.dataset, day, list(check.failed_expectations))
-            return check.n, False, list(check.failed_expectations), 0
-        location = raw_location(raw_root, load)
-        land_raw(batch, location)
-        append_lineage(
-            lineage_records(
-                spark.createDataFrame([(day,)], f"{DATE_COLUMN} date"),
-                load.job_name,
-                F.array(F.lit(source_uri)),
-                F.array(_partition_uri(location)),
-                {"domain": load.domain, "dataset": load.raw_dataset},
-            ),
-            lineage_log,
-        )
-        return check.n, True, [], check.n
-    finally:
-        batch.unpersist()
+    batch = source.where(F.col(DATE_COLUMN) == F.lit(day))
+    check = validate(batch, load.suite).crossJoin(batch.agg(F.count(F.lit(1)).alias("n"))).first()
+    if not check.success:
+        log.error("%s batch %s failed validation: %s", load.dataset, day, list(check.failed_expectations))
+        return check.n, False, list(check.failed_expectations), 0
+    location = raw_location(raw_root, load)
+    land_raw(batch, location)
+    append_lineage(
+        lineage_records(
+            spark.createDataFrame([(day,)], f"{DATE_COLUMN} date"),
+            load.job_name,
+            F.array(F.lit(source_uri)),
+            F.array(_partition_uri(location)),
+            {"domain": load.domain, "dataset": load.raw_dataset},
+        ),
+        lineage_log,
+    )
+    return check.n, True, [], check.n
 
 
 def read_profile_export(spark: SparkSession, path: str) -> DataFrame:
@@ -153,21 +146,28 @@ def read_profile_export(spark: SparkSession, path: str) -> DataFrame:
 def daily_ingestion(
     spark: SparkSession,
     run_date: str | None,
-    submissions: DataFrame,
+    submissions: Callable[[], DataFrame],
     submissions_uri: str,
     profile_export: str,
     raw_root: str,
     lineage_log: str,
+    loads: tuple[Load, Load] | None = None,
 ) -> DataFrame:
-    """Run both loads for one run date, independently: one failing does not stop the other."""
+    """Run both loads for one run date, independently: one failing does not stop the other.
+
+    ``submissions`` opens the submission records. Each source is opened within
+    its own load, so a missing one fails that load alone. ``loads`` replaces the
+    submission and profile loads, for example to accept larger batches.
+    """
     use_utc(spark)
     outcomes = []
+    first, second = loads or (submissions_load(), profiles_load())
     for load, source, uri in [
-        (submissions_load(), submissions, submissions_uri),
-        (profiles_load(), read_profile_export(spark, profile_export), profile_export),
+        (first, submissions, submissions_uri),
+        (second, lambda: read_profile_export(spark, profile_export), profile_export),
     ]:
         try:
-            outcomes.append((load.dataset, *load_day(source, load, run_date, uri, raw_root, lineage_log)))
+            outcomes.append((load.dataset, *load_day(source(), load, run_date, uri, raw_root, lineage_log)))
         except Exception:
             log.exception("%s load failed", load.dataset)
             outcomes.append((load.dataset, 0, False, ["load error"], 0))
@@ -194,12 +194,14 @@ def raw_ingest_submissions_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def raw_ingest_profiles(spark: SparkSession, export_path: str, raw_root: str, lineage_log: str) -> DataFrame:
-    """Load every export found in a headered CSV profile export."""
+def raw_ingest_profiles(
+    spark: SparkSession, export_path: str, raw_root: str, lineage_log: str, load: Load | None = None
+) -> DataFrame:
+    """Load every export found in a headered CSV profile export; ``load`` replaces the profile load."""
     use_utc(spark)
-    return load_batches(read_profile_export(spark, export_path), profiles_load(), export_path, raw_root, lineage_log)
-
-
+    return load_batches(
+        read_profile_export(spark, export_path), load or profiles_load(), export_path, raw_root, lineage_log
+    )
 
 
 # --- equivalent SQL (DuckDB dialect) -------------------------------------------------------------

@@ -1,7 +1,7 @@
 """Lakehouse tables that are replaced whole on every build.
 
 Each build writes a new version folder ``<warehouse>/<table>/<version>`` and then
-points the catalog table at it. Readers of the table name see the old version
+points the catalog's view of that name at it, data and schema together. Readers of the table name see the old version
 until the pointer moves, a rerun never deletes files, and earlier versions stay
 readable until an operator expires them, as snapshot tables do.
 With a catalog that supports atomic replacement (Iceberg, Delta) the same call
@@ -23,12 +23,8 @@ def _quote(name: str) -> str:
 
 
 def point_table(spark: SparkSession, name: str, path: str) -> None:
-    """Create the catalog table ``name`` over ``path``, or move it there."""
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION '{path}'")
+    """Let the name ``name`` read the Parquet folder ``path`` from now on, with that folder's columns."""
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT * FROM parquet.`{path}`")
 
 
 def replace_table(

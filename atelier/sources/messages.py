@@ -32,8 +32,8 @@ def event_time(ms: Column) -> Column:
 def decode_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed events from raw activity messages.
 
-    Payloads are parsed leniently: NULL, empty, truncated or non-object JSON, and
-    objects whose ``event_ts`` is missing, null or not a JSON integer, yield no
+    A payload must be one complete JSON object: NULL, empty or truncated text,
+    anything before or behind the object, single-quoted JSON, and objects whose ``event_ts`` is missing, null or not a JSON integer, yield no
     row, so one bad message never stops a job. Text fields are kept exactly as
     sent and unknown fields are ignored. ``keep`` names message columns (such as
     ``broker_time``) to carry along.
@@ -41,12 +41,15 @@ def decode_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     # The payload is parsed inside a one-row explode: filters on the parsed fields
     # then stay above the parse instead of being pushed below it with a copy of the
     # parser each, so every payload is parsed exactly once.
+    # The frame's last field is read only if the payload was one whole value.
+    whole = F.concat(F.lit('{"e":'), F.col("payload"), F.lit(',"end":1}'))
+    framed = T.StructType([T.StructField("e", EVENT_PAYLOAD), T.StructField("end", T.IntegerType())])
     parsed = messages.select(
         *MESSAGE_KEY_COLUMNS,
         *keep,
-        F.explode(F.array(F.from_json("payload", EVENT_PAYLOAD))).alias("e"),
-    )
-    return parsed.where(F.col("e.event_ts").isNotNull()).select(
+        F.explode(F.array(F.from_json(whole, framed, {"allowSingleQuotes": "false"}))).alias("framed"),
+    ).select("*", F.col("framed.e").alias("e"))
+    return parsed.where(F.col("e.event_ts").isNotNull() & (F.col("framed.end") == 1)).select(
         *MESSAGE_KEY_COLUMNS,
         F.col("e.event_id").alias("event_id"),
         F.col("e.event_ts").alias("event_ts"),

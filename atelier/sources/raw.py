@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,11 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DATE_COLUMN = "ingestion_date"
-_DAY = re.compile(r"^\d{4}-\d{2}-\d{2}$")
+_DAY = re.compile(r"\d{4}-\d{2}-\d{2}([T ].*)?")
+_GLOB = re.compile(r"([\d*?-]|\[[!^]?[\d-]+\]|\{[\d*?,-]+\})+")
+
+
+def _glob_pattern(glob: str) -> str:
+    """A path glob over dates as a regular expression."""
+    out = glob.replace("[!", "[^").replace("?", ".").replace("*", ".*").replace("{", "(").replace("}", ")")
+    return f"^{out.replace(',', '|')}$"
 
 
 def run_date_filter(run_date: str, column: str = DATE_COLUMN) -> Column | None:
-    """Predicate for a run-date selector: '*' (all), one 'yyyy-MM-dd' date, or a glob.
+    """Predicate for a run-date selector: '*' (all), one date, or a glob such as '2026-05-{18,19}' or '2026-05-1[89]'.
+
+    A date may carry a time, which is ignored. Any other text is an error, so that
+    a mistyped run date never reads as a day without records.
 
     An exact date compares the date column directly, so Spark prunes the
     ``ingestion_date=`` folders of a partitioned Raw root, or pushes the filter
@@ -21,10 +32,11 @@ def run_date_filter(run_date: str, column: str = DATE_COLUMN) -> Column | None:
     """
     if run_date in (None, "", "*"):
         return None
-    if _DAY.match(run_date):
-        return F.col(column) == F.lit(run_date).cast(T.DateType())
-    like = run_date.replace("%", r"\%").replace("_", r"\_").replace("*", "%").replace("?", "_")
-    return F.date_format(F.col(column), "yyyy-MM-dd").like(like)
+    if _DAY.fullmatch(run_date):
+        return F.col(column) == F.lit(dt.date.fromisoformat(run_date[:10]))
+    if not _GLOB.fullmatch(run_date):
+        raise ValueError(f"{run_date!r} is neither a date nor a pattern of dates")
+    return F.date_format(F.col(column), "yyyy-MM-dd").rlike(_glob_pattern(run_date))
 
 
 def scan_raw(spark: SparkSession, path: str, run_date: str = "*", schema: T.StructType | None = None) -> DataFrame:
@@ -43,8 +55,8 @@ def scan_raw(spark: SparkSession, path: str, run_date: str = "*", schema: T.Stru
 
 
 def land_raw(df: DataFrame, root: str) -> None:
-    """Append records under their ``ingestion_date`` folder; a rerun adds new files."""
-    df.write.mode("append").partitionBy(DATE_COLUMN).parquet(root)
+    """Append records under their ``ingestion_date`` folder, each day in few files; a rerun adds new ones."""
+    df.hint("rebalance", DATE_COLUMN).write.mode("append").partitionBy(DATE_COLUMN).parquet(root)
 
 
 def normalize_run_date(run_date: str | None) -> Column:

@@ -16,6 +16,7 @@ PROFILES = "artist_profiles"
 MESSAGES = "event_messages"
 FEATURE_REQUESTS = "feature_requests"
 LINEAGE_LOG = "lineage_log"
+SERVED_WINDOWS = "served_windows"
 
 
 def table_path(root: str, name: str) -> str:
@@ -25,21 +26,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the dataset ``name`` stored under ``root``."""
     return spark.read.parquet(table_path(root, name))
-
-
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Spread a narrow scan over every core before CPU-heavy work such as JSON parsing.
-
-    A dataset stored as one large row group is read by a single task; when the
-    scan yields fewer partitions than the cluster has cores, the rows are hashed
-    on ``keys`` (a unique key, so the split is even and repeatable on retry). A
-    large input already split into many partitions is left as it is, so no
-    extra shuffle is added at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) leave splitting to the server.
-        return df
-    return df.repartition(cores, *keys) if splits < cores else df

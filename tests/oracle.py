@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-GALLERY_TABLES = ["artwork_submissions", "artist_profiles", "event_messages", "feature_requests", "lineage_log"]
+GALLERY_TABLES = ["artwork_submissions", "artist_profiles", "event_messages", "feature_requests", "lineage_log", "served_windows"]
 
 
 def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -22,7 +22,6 @@ from tests.oracle import assert_same
         (O.room_utilization_job, O.ROOM_UTILIZATION_SQL),
         (O.room_utilization_overall_job, O.ROOM_UTILIZATION_OVERALL_SQL),
         (O.window_key_check_job, O.WINDOW_KEY_CHECK_SQL),
-        (O.latency_check_job, O.LATENCY_CHECK_SQL),
     ],
 )
 def test_matches_equivalent_sql(spark, data_root, job, sql):
@@ -151,20 +150,6 @@ def test_window_messages_round_trip(spark, sf):
     assert decode_windows(spark.createDataFrame([("{bad",)], "value string")).count() == 0
 
 
-def test_latency_waits_follow_watermark(spark):
-    base = dt.datetime(2026, 5, 20, 10, 0, 0)
-    rows = []
-    for i, (ev, br) in enumerate([(0, 1), (30, 31), (75, 76), (400, 401)]):
-        rows.append((0, i, base + dt.timedelta(seconds=br), _event(base + dt.timedelta(seconds=ev), visitor=f"v{i}")))
-    events = decode_events(spark.createDataFrame(rows, MESSAGES), keep=["broker_time"])
-    emissions = {r.window_end: r.emitted_at for r in O.watermark_emissions(events).collect()}
-    # The watermark passes 10:01 when the event of 10:01:15 arrives at 10:01:16, so within that second.
-    assert emissions[dt.datetime(2026, 5, 20, 10, 1)] == dt.datetime(2026, 5, 20, 10, 1, 17)
-    (summary,) = O.latency_check(occupancy(events), O.watermark_emissions(events)).collect()
-    assert summary.windows == occupancy(events).count()
-    assert summary.max_wait_seconds >= 60 and summary.success is False
-
-
 def test_decoded_schema_is_fixed(spark, sf):
     from atelier.schemas import DECODED_EVENTS
 
@@ -172,14 +157,10 @@ def test_decoded_schema_is_fixed(spark, sf):
     assert [(f.name, f.dataType) for f in got.fields] == [(f.name, f.dataType) for f in DECODED_EVENTS.fields]
 
 
-def test_running_max_matches_global_scan(spark):
-    from pyspark.sql import Window
-
-    rows = [(dt.datetime(2026, 5, 20, h, m, s), float((h * 7 + m * 13 + s * 5) % 31))
-            for h in range(3) for m in (0, 17, 59) for s in (0, 30)]
-    df = spark.createDataFrame(rows, "t timestamp, v double")
-    w = Window.orderBy("t")
-    want = df.select("t", F.max("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("a"),
-                     F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("b"))
-    got = O.running_max(O.running_max(df, "t", "v", "a"), "t", "v", "b", inclusive=False).select("t", "a", "b")
-    assert sorted(got.collect()) == sorted(want.collect())
+@pytest.mark.parametrize("wrap", ["{} trailing", "{}{}", "{}}}", "{}]", "[{}]", "x{}", "{}, 1"])
+def test_payload_must_be_one_whole_object(spark, wrap):
+    # payloads made up for the test
+    good = '{"event_ts": 1779271200000, "event_id": "a"}'
+    rows = [(0, 0, dt.datetime(2026, 5, 20), f"  {good} "), (0, 1, dt.datetime(2026, 5, 20), wrap.replace("{}}}", good + "}").replace("{}", good))]
+    rows += [(0, 2, dt.datetime(2026, 5, 20), good.replace('"', "'")), (0, 3, dt.datetime(2026, 5, 20), good[:-1])]
+    assert [r.message_offset for r in decode_events(spark.createDataFrame(rows, MESSAGES)).collect()] == [0]

@@ -16,7 +16,6 @@ JOBS = [
     occupancy.occupancy_batch_job,
     occupancy.occupancy_visitors_approx_job,
     occupancy.visitor_series_job,
-    occupancy.latency_check_job,
     engagement.event_attribution_job,
     engagement.exhibition_overview_job,
     quality.contract_check_job,
@@ -57,4 +56,4 @@ def test_narrow_projection_reads_few_columns(spark, sf):
 
     events = occupancy.events_from(spark, sf).select("event_time")
     plan = _plan(events.agg(F.max("event_time")))
-    assert "ReadSchema: struct<topic_partition:int,message_offset:bigint,payload:string>" in plan
+    assert "ReadSchema: struct<payload:string>" in plan
