@@ -97,19 +97,19 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     repeated = stored(_named(positions, "id", "id2"), "lines")
     runs = stored(_runs(repeated, min_words), "runs")
     longest = runs.agg(F.max("n")).first()[0] or 0
-    names, size, later = repeated.select("doc_id", "at", "name"), 1, None
-    while size <= longest:
-        own = runs.where(F.col("n").between(size, 2 * size - 1))
-        tail = names.select("doc_id", (F.col("at") + size).alias("end"), F.col("name").alias("tail"))
-        own = own.withColumn("end", F.col("at") + F.col("n")).join(names, ["doc_id", "at"]).join(tail, ["doc_id", "end"])
-        firsts = own.groupBy("n", "name", "tail").agg(F.min(F.struct("doc_id", "at")).alias("kept"))
-        again = own.join(firsts, ["n", "name", "tail"]).where(F.struct("doc_id", "at") > F.col("kept")).select("doc_id", "from", "to")
-        later = again if later is None else later.union(again)
-        if 2 * size <= longest:
-            names = stored(_doubled(names, size), "runs-of-lines")
-        size *= 2
-    if later is None:
-        later = runs.select("doc_id", "from", "to")
+    names, size = repeated.select("doc_id", "at", "name"), 1
+    every = names.withColumn("size", F.lit(1))
+    while 2 * size <= longest:
+        names, size = stored(_doubled(names, size), "runs-of-lines"), 2 * size
+        every = every.unionByName(names.withColumn("size", F.lit(size)))
+    # a run of n lines is named by its first and its last `size` lines, the largest power of two within n
+    power = F.expr("CAST(power(2, length(bin(n)) - 1) AS INT)")
+    tails = every.select("size", "doc_id", (F.col("at") + F.col("size")).alias("end"), F.col("name").alias("tail"))
+    ends = runs.withColumn("size", power).withColumn("end", F.col("at") + F.col("n"))
+    named = ends.join(every, ["size", "doc_id", "at"]).join(tails, ["size", "doc_id", "end"])
+    firsts = named.groupBy("n", "name", "tail").agg(F.min(F.struct("doc_id", "at")).alias("kept"))
+    again = named.join(firsts, ["n", "name", "tail"]).where(F.struct("doc_id", "at") > F.col("kept"))
+    later = stored(again.select("doc_id", "from", "to"), "repeated-runs")
     before = W.partitionBy("doc_id").orderBy("from", "to").rowsBetween(W.unboundedPreceding, -1)
     fresh = F.coalesce((F.col("from") > F.max("to").over(before) + 1).cast("int"), F.lit(1))
     island = F.sum("fresh").over(W.partitionBy("doc_id").orderBy("from", "to"))
