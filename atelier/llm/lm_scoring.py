@@ -1,9 +1,14 @@
 """Score documents by how much better a target language model predicts them than a background one.
 
-Both models are interpolated bigram models over one vocabulary of hashed words.
-The background model counts every document, the target model those of a target
-set. A document's score is its mean loss per word under the target model less
-that under the background model: the lower, the more it reads like the target.
+Both models are interpolated bigram models over one vocabulary, that of all
+documents. The background model counts every document, the target model those of
+a target set. A document's score is its mean loss per word under the target model
+less that under the background model: the lower, the more it reads like the
+target.
+
+The counts form one distributed table with a row per word and per bigram of the
+corpus. Documents are scored in runs of about a megabyte; each run looks up its
+distinct n-grams once, so a frequent word costs one row per run.
 """
 
 from __future__ import annotations
@@ -11,78 +16,58 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.llm.words import Words, mix, split_words
+from atelier.llm.components import stored
+from atelier.llm.words import mix, split_words
 
-#: Vocabulary and bigram table sizes. They fix the models' size, whatever the corpus.
-WORD_BITS, BIGRAM_BITS = 17, 20
 #: Weight of the bigram in the interpolation, and the count added to every vocabulary entry.
 BIGRAM_WEIGHT, ADDED = 0.7, 0.1
 
-_BLOCK = 1 << 14
-_SIZE = (1 << WORD_BITS) + (1 << BIGRAM_BITS)
-_BEGIN = np.uint64(0x5851F42D4C957F2D)
+_BEGIN = np.uint64(0x5851F42D4C957F2D)  # stands before the first word of every text
+_ONE, _PAIR = np.uint64(1), np.uint64(0x9E3779B97F4A7C15)
 
+_RUN = "doc_ids array<long>, n_words array<long>, keys array<long>, n array<long>, n_target array<long>, places binary"
+_RUN_TYPES = [*[pa.list_(pa.int64())] * 5, pa.binary()]
+_SCORES = "doc_id long, n_words long, target_loss double, background_loss double, score double"
 
-def _entries(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word: its vocabulary entry, the one before it, and their bigram's; texts begin after a begin mark."""
-    before = np.empty_like(words.hashes)
-    before[1:] = words.hashes[:-1]
-    before[words.offsets[:-1][np.diff(words.offsets) > 0]] = _BEGIN
-    word = (words.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-    context = (before >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-    pair = mix(context.astype(np.uint64) << np.uint64(32) | word.astype(np.uint64))
-    return word, context, (pair >> np.uint64(64 - BIGRAM_BITS)).astype(np.int64) + (1 << WORD_BITS)
 
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(", ")]
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of one partition, in blocks of the table that have any."""
-    counts = np.zeros((2, _SIZE), np.int64)
-    for batch in batches:
-        for row, end, words in split_words(batch.column(0)):
-            wanted = batch.column(1).slice(row, end - row).to_numpy(zero_copy_only=False)
-            word, _, pair = _entries(words)
-            own = np.repeat(wanted.astype(bool), np.diff(words.offsets))
-            for entries in (word, pair):
-                counts[0] += np.bincount(entries, minlength=_SIZE)
-                if own.any():
-                    counts[1] += np.bincount(entries[own], minlength=_SIZE)
-    parts = counts.reshape(2, -1, _BLOCK)
-    for model, block in zip(*np.nonzero(parts.any(axis=2))):
-        row = {"model": int(model), "block": int(block), "counts": parts[model, block].tobytes()}
-        yield pa.RecordBatch.from_pylist([row], _COUNTS)
-
-
-_COUNTS = pa.schema([("model", pa.int32()), ("block", pa.int32()), ("counts", pa.binary())])
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per run of documents: its distinct n-grams, their counts, and where each word and bigram is among them.
 
-def _add_up(key: tuple, parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total = np.zeros(_BLOCK, np.int64)
-    for part in parts:
-        for counts in part["counts"]:
-            total += np.frombuffer(counts, np.int64)
-    yield pd.DataFrame({"model": [key[0]], "block": [key[1]], "counts": [total.tobytes()]})
+    Keys of words are odd and keys of bigrams even.
+    """
+    for batch in batches:
+        for row, end, words in split_words(batch.column(1)):
+            n = np.diff(words.offsets)
+            tokens = np.insert(words.hashes, words.offsets[:-1][n > 0], _BEGIN)
+            wanted = np.repeat(batch.column(2).slice(row, end - row).to_numpy(zero_copy_only=False), n + (n > 0))
+            later = np.flatnonzero(tokens != _BEGIN)
+            pairs = mix(tokens[later - 1] * _PAIR + tokens[later])
+            keys, places = np.unique(np.concatenate((tokens | _ONE, pairs & ~_ONE)), return_inverse=True)
+            own = np.concatenate((wanted, wanted[later])).astype(bool)
+            counts = np.bincount(places, minlength=len(keys)), np.bincount(places[own], minlength=len(keys))
+            lists = [n, keys.view(np.int64), *counts]
+            values = [batch.column(0).slice(row, end - row).to_pylist(), *lists, places.astype("<i4").tobytes()]
+            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, _RUN_TYPES)], _names(_RUN))
 
 
-def count_ngrams(docs: DataFrame) -> np.ndarray:
-    """Word and bigram counts over all ``docs`` (text, in_target): a row for every document's, one for the target's."""
-    parts = docs.select("text", F.coalesce("in_target", F.lit(False))).mapInArrow(_count, "model int, block int, counts binary")
-    counts = np.zeros((2, _SIZE // _BLOCK, _BLOCK), np.int64)
-    for row in parts.groupBy("model", "block").applyInPandas(_add_up, "model int, block int, counts binary").collect():
-        counts[row["model"], row["block"]] = np.frombuffer(row["counts"], np.int64)
-    return counts.reshape(2, _SIZE)
+def count_ngrams(runs: DataFrame) -> DataFrame:
+    """key, n and n_target of every word and bigram: its occurrences in all documents and in the target's."""
+    found = runs.select(F.explode(F.arrays_zip("keys", "n", "n_target")).alias("x")).select("x.*")
+    return found.groupBy(F.col("keys").alias("key")).agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
 
 
-def losses(counts: np.ndarray, word: np.ndarray, context: np.ndarray, pair: np.ndarray) -> np.ndarray:
-    """Negative log probability of each word after its context under one model."""
-    vocabulary = 1 << WORD_BITS
-    single = (counts[word] + ADDED) / (counts[:vocabulary].sum() + ADDED * vocabulary)
-    following = np.minimum(counts[pair], counts[context])  # entries that share a bigram slot can't exceed the context
-    return -np.log(BIGRAM_WEIGHT * following / np.maximum(counts[context], 1) + (1 - BIGRAM_WEIGHT) * single)
+def losses(word: np.ndarray, context: np.ndarray, pair: np.ndarray, total: int, vocabulary: int) -> np.ndarray:
+    """Negative log probability of words, from counts of each word, the one before it and their bigram."""
+    single = (word + ADDED) / (total + ADDED * vocabulary)
+    return -np.log(BIGRAM_WEIGHT * pair / np.maximum(context, 1) + (1 - BIGRAM_WEIGHT) * single)
 
 
 def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -95,23 +80,34 @@ def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     chosen = target.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("in_target", F.lit(True))
-    shipped = docs.sparkSession.sparkContext.broadcast(count_ngrams(docs.join(chosen, "doc_id", "left")).astype(np.float32))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, end, words in split_words(batch.column(1)):
-                entries, n = _entries(words), np.diff(words.offsets)
-                owner = np.repeat(np.arange(len(n)), n)
-                background, wanted = (
-                    np.bincount(owner, losses(counts, *entries), len(n)) / np.maximum(n, 1) for counts in shipped.value
-                )
-                columns = [pa.array(x) for x in (n.astype(np.int64), wanted, background, wanted - background)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, end - row), *columns],
-                    ["doc_id", "n_words", "target_loss", "background_loss", "score"],
-                )
-
-    return docs.mapInArrow(score, "doc_id long, n_words long, target_loss double, background_loss double, score double")
+    marked = docs.join(chosen, "doc_id", "left").select("doc_id", "text", F.coalesce("in_target", F.lit(False)))
+    runs = stored(marked.mapInArrow(_runs, _RUN).withColumn("run", F.monotonically_increasing_id()), "runs-of-documents")
+    counts = stored(count_ngrams(runs), "ngram-counts")
+    sizes = counts.where("key & 1 = 1").agg(F.count("*"), F.sum("n_target"), F.sum("n")).first()
+    vocabulary, *totals = (x or 0 for x in sizes)
+
+    def score(found: pa.Table, run: pa.Table) -> pa.Table:
+        """Mean losses of a run's documents, from the counts of its n-grams."""
+        n = run["n_words"].combine_chunks().flatten().to_numpy()
+        places = np.frombuffer(run["places"][0].as_py(), "<i4")
+        n_tokens = int(n.sum() + (n > 0).sum())
+        starts = np.cumsum(n + (n > 0))[n > 0] - n[n > 0] - 1
+        later = np.delete(np.arange(n_tokens), starts)
+        owner = np.repeat(np.arange(len(n)), n)
+        means = []
+        for column, total in zip(("n_target", "n"), totals):
+            table = np.zeros(len(found), np.int64)
+            table[found["place"].to_numpy()] = found[column].to_numpy()
+            word, pair = table[places[:n_tokens]], table[places[n_tokens:]]
+            own = losses(word[later], word[later - 1], pair, total, vocabulary)
+            means.append(np.bincount(owner, own, len(n)) / np.maximum(n, 1))
+        columns = [run["doc_ids"].combine_chunks().flatten(), n, *means, means[0] - means[1]]
+        return pa.table(columns, _names(_SCORES))
+
+    wanted = runs.select("run", F.posexplode("keys").alias("place", "key"))
+    found = wanted.join(counts, "key").select("run", "place", "n", "n_target")
+    coded = runs.select(F.col("run").alias("own_run"), "doc_ids", "n_words", "places")
+    return found.groupBy("run").cogroup(coded.groupBy("own_run")).applyInArrow(score, _SCORES)
 
 
 def lm_scoring_job(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Small invented texts with awkward rows: nulls, empty and repeated texts, extra columns with clashing names."""
 
 import itertools
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -162,14 +164,37 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.drop_toxic(docs, labels.limit(0)).count() == docs.count()
 
 
-def test_lm_scores_prefer_the_target(spark):
+def mean_losses(texts, chosen):
+    """Mean loss per word of each text under a model that counts the texts ``chosen``; all texts share the vocabulary."""
+    begun = [["<begin>", *words(t)] if words(t) else [] for t in texts]
+    single = Counter(w for i in chosen for w in begun[i])
+    pair = Counter(p for i in chosen for p in itertools.pairwise(begun[i]))
+    total = single.total() + lm_scoring.ADDED * len({w for t in begun for w in t})
+
+    def loss(a, b):
+        rare = (single[b] + lm_scoring.ADDED) / total
+        return -math.log(lm_scoring.BIGRAM_WEIGHT * pair[a, b] / max(single[a], 1) + (1 - lm_scoring.BIGRAM_WEIGHT) * rare)
+
+    return [sum(loss(a, b) for a, b in itertools.pairwise(t)) / max(len(t) - 1, 1) for t in begun]
+
+
+def test_lm_scores_against_brute_force(spark):
     rng = random.Random(6)
-    good = [(i, " ".join(rng.choice(["red green", "green blue"]) for _ in range(30))) for i in range(30)]
-    bad = [(i, " ".join(rng.choice(["salt", "stone", "green"]) for _ in range(60))) for i in range(30, 60)]
-    target = spark.createDataFrame([(i,) for i in range(15)], "doc_id long")
-    docs = frame(spark, good + bad + [(60, None), (61, "")])
+    good = [" ".join(rng.choice(["red green", "Green blue"]) for _ in range(30)) for _ in range(30)]
+    bad = [" ".join(rng.choice(["salt", "stone", "green"]) for _ in range(60)) for _ in range(30)]
+    texts = [*good, *bad, None, "", "red", "green " * 300_000, *good[:3]]
+    target = spark.createDataFrame([(i,) for i in [*range(15), 3, 999]], "doc_id long")
+    docs = frame(spark, enumerate(texts)).repartition(3)
     rows = {r.doc_id: r for r in lm_scoring.score_documents(docs, target).collect()}
+    assert [rows[i].n_words for i in range(len(texts))] == [len(words(t)) for t in texts]
+    assert [rows[i].target_loss for i in range(len(texts))] == pytest.approx(mean_losses(texts, range(15)))
+    assert [rows[i].background_loss for i in range(len(texts))] == pytest.approx(mean_losses(texts, range(len(texts))))
     assert max(rows[i].score for i in range(30)) < min(rows[i].score for i in range(30, 60))
-    assert rows[60].score == rows[61].score == 0 and rows[60].n_words == 0
-    counts = lm_scoring.count_ngrams(docs.selectExpr("text", "doc_id < 15 AS in_target"))
-    assert counts[0].sum() == 2 * sum(len(words(t)) for _, t in good + bad)
+    assert rows[60].score == rows[61].score == 0
+
+
+def test_lm_scores_of_no_documents_and_no_target(spark):
+    none = spark.createDataFrame([], "doc_id long")
+    assert lm_scoring.score_documents(frame(spark, [], SCHEMA), none).count() == 0
+    rows = lm_scoring.score_documents(frame(spark, [(1, "a b"), (None, None), (1, "a b")]), none).collect()
+    assert sorted((r.doc_id or 0, r.n_words) for r in rows) == [(0, 0), (1, 2), (1, 2)]
