@@ -1,14 +1,14 @@
 """Score documents by how much better a target language model predicts them than a background one.
 
-Both models are interpolated bigram models over one vocabulary, that of all
-documents. The background model counts every document, the target model those of
-a target set. A document's score is its mean loss per word under the target model
-less that under the background model: the lower, the more it reads like the
-target.
-
-The counts form one distributed table with a row per word and per bigram of the
-corpus. Documents are scored in runs of about a megabyte; each run looks up its
-distinct n-grams once, so a frequent word costs one row per run.
+Both models predict a text byte by byte from the four bytes before, so they share
+one vocabulary whatever the language. The background model counts every document,
+the target model those of a target set. A document's score is its mean loss per
+byte under the target model less that under the background model: the lower, the
+more it reads like the target.
+
+The counts are exact and form a distributed table that grows with the corpus.
+Documents are scored in runs of a few megabytes; each run looks up its distinct
+n-grams once, so a frequent one costs a row per run.
 """
 
 from __future__ import annotations
@@ -17,97 +17,122 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from atelier.llm.components import stored
-from atelier.llm.words import mix, split_words
 
-#: Weight of the bigram in the interpolation, and the count added to every vocabulary entry.
-BIGRAM_WEIGHT, ADDED = 0.7, 0.1
+#: Bytes of an n-gram, the last of which is predicted.
+ORDER = 5
+#: Weights of the prediction from four bytes, of that from two, and of even odds for all bytes.
+LONG_WEIGHT, SHORT_WEIGHT, EVEN_WEIGHT = 0.7, 0.25, 0.05
 
-_BEGIN = np.uint64(0x5851F42D4C957F2D)  # stands before the first word of every text
-_ONE, _PAIR = np.uint64(1), np.uint64(0x9E3779B97F4A7C15)
+RUN_BYTES = 4 << 20
 
-_RUN = "doc_ids array<long>, n_words array<long>, keys array<long>, n array<long>, n_target array<long>, places binary"
-_RUN_TYPES = [*[pa.list_(pa.int64())] * 5, pa.binary()]
-_SCORES = "doc_id long, n_words long, target_loss double, background_loss double, score double"
+_RUN = "doc_ids array<long>, texts array<string>, keys array<long>, n array<long>, n_target array<long>"
+_RUN_TYPES = [pa.list_(pa.int64()), pa.list_(pa.string()), *[pa.list_(pa.int64())] * 3]
+_SCORES = "doc_id long, n_bytes long, target_loss double, background_loss double, score double"
 
 
 def _names(schema: str) -> list[str]:
     return [field.split()[0] for field in schema.split(", ")]
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per run of documents: its distinct n-grams, their counts, and where each word and bigram is among them.
+def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram that ends at each byte of the texts, as a number, and the texts' lengths in bytes.
 
-    Keys of words are odd and keys of bigrams even.
+    A-Z count as a-z, and zero bytes stand before every text.
     """
+    coded = [(t or "").encode().lower() for t in texts]
+    lengths = np.array([len(c) for c in coded], np.int64)
+    data = np.frombuffer(bytes(ORDER - 1).join([b"", *coded]), np.uint8)
+    keys = np.zeros(len(data) - ORDER + 1, np.int64)
+    for j in range(ORDER):
+        keys <<= 8
+        keys |= data[j : j + len(keys)]
+    marks = np.full(len(lengths), ORDER - 1)
+    in_text = np.repeat(np.tile([True, False], len(lengths)), np.column_stack((lengths, marks)).ravel())
+    return keys[in_text[: len(keys)]], lengths
+
+
+def _run(docs: list, texts: list, wanted: list) -> pa.RecordBatch:
+    found, lengths = ngrams(texts)
+    keys, n = np.unique(found, return_counts=True)
+    own, n_own = np.unique(found[np.repeat(np.array(wanted, bool), lengths)], return_counts=True)
+    n_target = np.zeros(len(keys), np.int64)
+    n_target[np.searchsorted(keys, own)] = n_own
+    values = [docs, texts, keys, n, n_target]
+    return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, _RUN_TYPES)], _names(_RUN))
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per run of whole documents, with its distinct n-grams and their counts."""
+    rows, held = [], 0
     for batch in batches:
-        for row, end, words in split_words(batch.column(1)):
-            n = np.diff(words.offsets)
-            tokens = np.insert(words.hashes, words.offsets[:-1][n > 0], _BEGIN)
-            wanted = np.repeat(batch.column(2).slice(row, end - row).to_numpy(zero_copy_only=False), n + (n > 0))
-            later = np.flatnonzero(tokens != _BEGIN)
-            pairs = mix(tokens[later - 1] * _PAIR + tokens[later])
-            keys, places = np.unique(np.concatenate((tokens | _ONE, pairs & ~_ONE)), return_inverse=True)
-            own = np.concatenate((wanted, wanted[later])).astype(bool)
-            counts = np.bincount(places, minlength=len(keys)), np.bincount(places[own], minlength=len(keys))
-            lists = [n, keys.view(np.int64), *counts]
-            values = [batch.column(0).slice(row, end - row).to_pylist(), *lists, places.astype("<i4").tobytes()]
-            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, _RUN_TYPES)], _names(_RUN))
+        for row in zip(*(c.to_pylist() for c in batch.columns)):
+            rows.append(row)
+            held += len(row[1] or "")
+            if held >= RUN_BYTES:
+                yield _run(*map(list, zip(*rows)))
+                rows, held = [], 0
+    if rows:
+        yield _run(*map(list, zip(*rows)))
 
 
 def count_ngrams(runs: DataFrame) -> DataFrame:
-    """key, n and n_target of every word and bigram: its occurrences in all documents and in the target's."""
+    """key, n and n_target of every n-gram: its occurrences in all documents and in the target's."""
     found = runs.select(F.explode(F.arrays_zip("keys", "n", "n_target")).alias("x")).select("x.*")
     return found.groupBy(F.col("keys").alias("key")).agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
 
 
-def losses(word: np.ndarray, context: np.ndarray, pair: np.ndarray, total: int, vocabulary: int) -> np.ndarray:
-    """Negative log probability of words, from counts of each word, the one before it and their bigram."""
-    single = (word + ADDED) / (total + ADDED * vocabulary)
-    return -np.log(BIGRAM_WEIGHT * pair / np.maximum(context, 1) + (1 - BIGRAM_WEIGHT) * single)
+def ngram_losses(counts: DataFrame) -> DataFrame:
+    """key, target_loss and background_loss: the negative log probability of each n-gram's last byte after the others."""
+
+    def share(n: str, context: str) -> Column:
+        """A count's share of all with the same context, which has at most 256 of them."""
+        return F.coalesce(F.try_divide(F.col(n), F.sum(n).over(W.partitionBy(context))), F.lit(0.0))
+
+    def loss(n: str) -> Column:
+        return -F.log(LONG_WEIGHT * share(n, "context") + SHORT_WEIGHT * F.col(f"short_{n}") + EVEN_WEIGHT / 256)
+
+    short = F.col("key").bitwiseAND(0xFFFFFF).alias("short")
+    trigrams = counts.groupBy(short).agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
+    trigrams = trigrams.withColumn("context", F.shiftright("short", 8))
+    trigrams = trigrams.select("short", *(share(n, "context").alias(f"short_{n}") for n in ("n", "n_target")))
+    known = counts.select("*", short, F.shiftright("key", 8).alias("context")).join(trigrams, "short")
+    return known.select("key", loss("n_target").alias("target_loss"), loss("n").alias("background_loss"))
+
+
+def _score(found: pa.Table, run: pa.Table) -> pa.Table:
+    """Mean losses of a run's documents, from the losses of its distinct n-grams."""
+    keys, n = ngrams(run["texts"][0].as_py())
+    found = found.sort_by("key")
+    places, owner = np.searchsorted(found["key"].to_numpy(), keys), np.repeat(np.arange(len(n)), n)
+    target, background = (
+        np.bincount(owner, found[loss].to_numpy()[places], len(n)) / np.maximum(n, 1)
+        for loss in ("target_loss", "background_loss")
+    )
+    doc_ids = run["doc_ids"].combine_chunks().flatten()
+    return pa.table([doc_ids, n, target, background, target - background], _names(_SCORES))
 
 
 def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_words, both mean losses, and their difference as score.
+    """Per document: doc_id, n_bytes, both mean losses, and their difference as score.
 
     ``docs`` has doc_id and text, ``target`` the doc_ids of the target set;
-    other columns are ignored. Every document is counted and scored whole. Texts
-    without words, null ones too, score 0. With an empty target set its model is
-    uniform.
+    other columns are ignored. Every document is counted and scored whole. Null
+    and empty texts score 0. With an empty target set its model gives all bytes
+    even odds.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     chosen = target.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("in_target", F.lit(True))
     marked = docs.join(chosen, "doc_id", "left").select("doc_id", "text", F.coalesce("in_target", F.lit(False)))
     runs = stored(marked.mapInArrow(_runs, _RUN).withColumn("run", F.monotonically_increasing_id()), "runs-of-documents")
-    counts = stored(count_ngrams(runs), "ngram-counts")
-    sizes = counts.where("key & 1 = 1").agg(F.count("*"), F.sum("n_target"), F.sum("n")).first()
-    vocabulary, *totals = (x or 0 for x in sizes)
-
-    def score(found: pa.Table, run: pa.Table) -> pa.Table:
-        """Mean losses of a run's documents, from the counts of its n-grams."""
-        n = run["n_words"].combine_chunks().flatten().to_numpy()
-        places = np.frombuffer(run["places"][0].as_py(), "<i4")
-        n_tokens = int(n.sum() + (n > 0).sum())
-        starts = np.cumsum(n + (n > 0))[n > 0] - n[n > 0] - 1
-        later = np.delete(np.arange(n_tokens), starts)
-        owner = np.repeat(np.arange(len(n)), n)
-        means = []
-        for column, total in zip(("n_target", "n"), totals):
-            table = np.zeros(len(found), np.int64)
-            table[found["place"].to_numpy()] = found[column].to_numpy()
-            word, pair = table[places[:n_tokens]], table[places[n_tokens:]]
-            own = losses(word[later], word[later - 1], pair, total, vocabulary)
-            means.append(np.bincount(owner, own, len(n)) / np.maximum(n, 1))
-        columns = [run["doc_ids"].combine_chunks().flatten(), n, *means, means[0] - means[1]]
-        return pa.table(columns, _names(_SCORES))
-
-    wanted = runs.select("run", F.posexplode("keys").alias("place", "key"))
-    found = wanted.join(counts, "key").select("run", "place", "n", "n_target")
-    coded = runs.select(F.col("run").alias("own_run"), "doc_ids", "n_words", "places")
-    return found.groupBy("run").cogroup(coded.groupBy("own_run")).applyInArrow(score, _SCORES)
+    losses = ngram_losses(stored(count_ngrams(runs), "ngram-counts"))
+    found = runs.select("run", F.explode("keys").alias("key")).join(losses, "key")
+    texts = runs.select(F.col("run").alias("own_run"), "doc_ids", "texts")
+    return found.groupBy("run").cogroup(texts.groupBy("own_run")).applyInArrow(_score, _SCORES)
 
 
 def lm_scoring_job(spark: SparkSession, root: str) -> DataFrame:

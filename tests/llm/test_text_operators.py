@@ -165,28 +165,32 @@ def test_toxicity_on_held_out_documents(spark):
 
 
 def mean_losses(texts, chosen):
-    """Mean loss per word of each text under a model that counts the texts ``chosen``; all texts share the vocabulary."""
-    begun = [["<begin>", *words(t)] if words(t) else [] for t in texts]
-    single = Counter(w for i in chosen for w in begun[i])
-    pair = Counter(p for i in chosen for p in itertools.pairwise(begun[i]))
-    total = single.total() + lm_scoring.ADDED * len({w for t in begun for w in t})
+    """Mean loss per byte of each text under a model that counts the texts ``chosen``."""
+    begun = [bytes(4) + (t or "").encode().lower() for t in texts]
+    counts = {n: Counter(t[i - n + 1 : i + 1] for t in (begun[k] for k in chosen) for i in range(4, len(t))) for n in (3, 5)}
+    contexts = {n: Counter() for n in counts}
+    for n, own in counts.items():
+        for gram, count in own.items():
+            contexts[n][gram[:-1]] += count
 
-    def loss(a, b):
-        rare = (single[b] + lm_scoring.ADDED) / total
-        return -math.log(lm_scoring.BIGRAM_WEIGHT * pair[a, b] / max(single[a], 1) + (1 - lm_scoring.BIGRAM_WEIGHT) * rare)
+    def loss(gram):
+        long, short = (counts[n][gram[-n:]] / max(contexts[n][gram[-n:-1]], 1) for n in (5, 3))
+        return -math.log(lm_scoring.LONG_WEIGHT * long + lm_scoring.SHORT_WEIGHT * short + lm_scoring.EVEN_WEIGHT / 256)
 
-    return [sum(loss(a, b) for a, b in itertools.pairwise(t)) / max(len(t) - 1, 1) for t in begun]
+    return [sum(loss(t[i - 4 : i + 1]) for i in range(4, len(t))) / max(len(t) - 4, 1) for t in begun]
 
 
-def test_lm_scores_against_brute_force(spark):
+@pytest.mark.parametrize("run_bytes", [lm_scoring.RUN_BYTES, 500])
+def test_lm_scores_against_brute_force(spark, monkeypatch, run_bytes):
+    monkeypatch.setattr(lm_scoring, "RUN_BYTES", run_bytes)
     rng = random.Random(6)
     good = [" ".join(rng.choice(["red green", "Green blue"]) for _ in range(30)) for _ in range(30)]
     bad = [" ".join(rng.choice(["salt", "stone", "green"]) for _ in range(60)) for _ in range(30)]
-    texts = [*good, *bad, None, "", "red", "green " * 300_000, *good[:3]]
+    texts = [*good, *bad, None, "", "red", "Größe 緑 " * 20_000, *good[:3]]
     target = spark.createDataFrame([(i,) for i in [*range(15), 3, 999]], "doc_id long")
     docs = frame(spark, enumerate(texts)).repartition(3)
     rows = {r.doc_id: r for r in lm_scoring.score_documents(docs, target).collect()}
-    assert [rows[i].n_words for i in range(len(texts))] == [len(words(t)) for t in texts]
+    assert [rows[i].n_bytes for i in range(len(texts))] == [len((t or "").encode()) for t in texts]
     assert [rows[i].target_loss for i in range(len(texts))] == pytest.approx(mean_losses(texts, range(15)))
     assert [rows[i].background_loss for i in range(len(texts))] == pytest.approx(mean_losses(texts, range(len(texts))))
     assert max(rows[i].score for i in range(30)) < min(rows[i].score for i in range(30, 60))
@@ -197,4 +201,4 @@ def test_lm_scores_of_no_documents_and_no_target(spark):
     none = spark.createDataFrame([], "doc_id long")
     assert lm_scoring.score_documents(frame(spark, [], SCHEMA), none).count() == 0
     rows = lm_scoring.score_documents(frame(spark, [(1, "a b"), (None, None), (1, "a b")]), none).collect()
-    assert sorted((r.doc_id or 0, r.n_words) for r in rows) == [(0, 0), (1, 2), (1, 2)]
+    assert sorted((r.doc_id or 0, r.n_bytes) for r in rows) == [(0, 0), (1, 3), (1, 3)]
