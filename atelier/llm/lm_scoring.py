@@ -7,17 +7,16 @@ byte under the target model less that under the background model: the lower, the
 more it reads like the target.
 
 The counts are exact and form a distributed table that grows with the corpus.
-Documents are scored in runs of a few megabytes; each run looks up its distinct
-n-grams once, so a frequent one costs a row per run.
+Documents are dealt by their ids into groups of a few megabytes; each group looks
+up its distinct n-grams once, so a frequent one costs a row per group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -28,15 +27,15 @@ ORDER = 5
 #: Weights of the prediction from four bytes, of that from two, and of even odds for all bytes.
 LONG_WEIGHT, SHORT_WEIGHT, EVEN_WEIGHT = 0.7, 0.25, 0.05
 
-RUN_BYTES = 4 << 20
+#: Mean size of the groups that documents are counted and scored in.
+GROUP_BYTES = 8 << 20
 
-_RUN = "doc_ids array<long>, texts array<string>, keys array<long>, n array<long>, n_target array<long>"
-_RUN_TYPES = [pa.list_(pa.int64()), pa.list_(pa.string()), *[pa.list_(pa.int64())] * 3]
+_COUNTS = "part long, key long, n long, n_target long"
 _SCORES = "doc_id long, n_bytes long, target_loss double, background_loss double, score double"
 
 
-def _names(schema: str) -> list[str]:
-    return [field.split()[0] for field in schema.split(", ")]
+def _table(columns: list, schema: str) -> pa.Table:
+    return pa.table(columns, [field.split()[0] for field in schema.split(", ")])
 
 
 def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -56,34 +55,15 @@ def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return keys[in_text[: len(keys)]], lengths
 
 
-def _run(docs: list, texts: list, wanted: list) -> pa.RecordBatch:
-    found, lengths = ngrams(texts)
+def _count(part: tuple, docs: pa.Table, target: pa.Table) -> pa.Table:
+    """The distinct n-grams of a group of documents, with their occurrences in all of them and in the target's."""
+    found, lengths = ngrams(docs["text"].to_pylist())
     keys, n = np.unique(found, return_counts=True)
-    own, n_own = np.unique(found[np.repeat(np.array(wanted, bool), lengths)], return_counts=True)
+    wanted = pc.is_in(docs["doc_id"], value_set=target["doc_id"].combine_chunks(), skip_nulls=True).to_numpy()
+    own, n_own = np.unique(found[np.repeat(wanted, lengths)], return_counts=True)
     n_target = np.zeros(len(keys), np.int64)
     n_target[np.searchsorted(keys, own)] = n_own
-    values = [docs, texts, keys, n, n_target]
-    return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, _RUN_TYPES)], _names(_RUN))
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per run of whole documents, with its distinct n-grams and their counts."""
-    rows, held = [], 0
-    for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            rows.append(row)
-            held += len(row[1] or "")
-            if held >= RUN_BYTES:
-                yield _run(*map(list, zip(*rows)))
-                rows, held = [], 0
-    if rows:
-        yield _run(*map(list, zip(*rows)))
-
-
-def count_ngrams(runs: DataFrame) -> DataFrame:
-    """key, n and n_target of every n-gram: its occurrences in all documents and in the target's."""
-    found = runs.select(F.explode(F.arrays_zip("keys", "n", "n_target")).alias("x")).select("x.*")
-    return found.groupBy(F.col("keys").alias("key")).agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
+    return _table([np.full(len(keys), part[0].as_py(), np.int64), keys, n, n_target], _COUNTS)
 
 
 def ngram_losses(counts: DataFrame) -> DataFrame:
@@ -101,20 +81,20 @@ def ngram_losses(counts: DataFrame) -> DataFrame:
     trigrams = trigrams.withColumn("context", F.shiftright("short", 8))
     trigrams = trigrams.select("short", *(share(n, "context").alias(f"short_{n}") for n in ("n", "n_target")))
     known = counts.select("*", short, F.shiftright("key", 8).alias("context")).join(trigrams, "short")
-    return known.select("key", loss("n_target").alias("target_loss"), loss("n").alias("background_loss"))
+    return known.select("key", loss("n_target").cast("float").alias("target_loss"), loss("n").cast("float").alias("background_loss"))
 
 
-def _score(found: pa.Table, run: pa.Table) -> pa.Table:
-    """Mean losses of a run's documents, from the losses of its distinct n-grams."""
-    keys, n = ngrams(run["texts"][0].as_py())
+def _score(found: pa.Table, docs: pa.Table) -> pa.Table:
+    """Mean losses of a group's documents, from the losses of its distinct n-grams."""
     found = found.sort_by("key")
-    places, owner = np.searchsorted(found["key"].to_numpy(), keys), np.repeat(np.arange(len(n)), n)
-    target, background = (
-        np.bincount(owner, found[loss].to_numpy()[places], len(n)) / np.maximum(n, 1)
-        for loss in ("target_loss", "background_loss")
-    )
-    doc_ids = run["doc_ids"].combine_chunks().flatten()
-    return pa.table([doc_ids, n, target, background, target - background], _names(_SCORES))
+    known = found["key"].to_numpy()
+    losses = np.column_stack([found[c].to_numpy() for c in ("target_loss", "background_loss")])
+    n, means = np.zeros(len(docs), np.int64), np.zeros((len(docs), 2))
+    for row, text in enumerate(docs["text"]):
+        keys, _ = ngrams([text.as_py()])
+        if len(keys):
+            n[row], means[row] = len(keys), losses[np.searchsorted(known, keys)].mean(axis=0, dtype=np.float64)
+    return _table([docs["doc_id"], n, means[:, 0], means[:, 1], means[:, 0] - means[:, 1]], _SCORES)
 
 
 def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -125,14 +105,20 @@ def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
     and empty texts score 0. With an empty target set its model gives all bytes
     even odds.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    chosen = target.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("in_target", F.lit(True))
-    marked = docs.join(chosen, "doc_id", "left").select("doc_id", "text", F.coalesce("in_target", F.lit(False)))
-    runs = stored(marked.mapInArrow(_runs, _RUN).withColumn("run", F.monotonically_increasing_id()), "runs-of-documents")
-    losses = ngram_losses(stored(count_ngrams(runs), "ngram-counts"))
-    found = runs.select("run", F.explode("keys").alias("key")).join(losses, "key")
-    texts = runs.select(F.col("run").alias("own_run"), "doc_ids", "texts")
-    return found.groupBy("run").cogroup(texts.groupBy("own_run")).applyInArrow(_score, _SCORES)
+    n_parts = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES + 1
+
+    def dealt(rows: DataFrame, other: Column, *columns: str) -> GroupedData:
+        """Rows in groups by doc_id, those without one by ``other``."""
+        doc_id = F.col("doc_id").cast("long")
+        part = F.pmod(F.xxhash64(F.coalesce(doc_id, other)), F.lit(n_parts)).alias("part")
+        return rows.select(part, doc_id.alias("doc_id"), *columns).groupBy("part")
+
+    texts, chosen = dealt(docs, F.xxhash64("text"), "text"), dealt(target.select("doc_id").distinct(), F.lit(0))
+    ngrams_of_parts = stored(texts.cogroup(chosen).applyInArrow(_count, _COUNTS), "ngrams-of-groups")
+    counts = ngrams_of_parts.groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
+    losses = ngram_losses(stored(counts, "ngram-counts"))
+    found = ngrams_of_parts.select("part", "key").join(losses, "key")
+    return found.groupBy("part").cogroup(texts).applyInArrow(_score, _SCORES)
 
 
 def lm_scoring_job(spark: SparkSession, root: str) -> DataFrame:

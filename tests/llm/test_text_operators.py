@@ -180,9 +180,9 @@ def mean_losses(texts, chosen):
     return [sum(loss(t[i - 4 : i + 1]) for i in range(4, len(t))) / max(len(t) - 4, 1) for t in begun]
 
 
-@pytest.mark.parametrize("run_bytes", [lm_scoring.RUN_BYTES, 500])
-def test_lm_scores_against_brute_force(spark, monkeypatch, run_bytes):
-    monkeypatch.setattr(lm_scoring, "RUN_BYTES", run_bytes)
+@pytest.mark.parametrize("group_bytes", [lm_scoring.GROUP_BYTES, 50_000])
+def test_lm_scores_against_brute_force(spark, monkeypatch, group_bytes):
+    monkeypatch.setattr(lm_scoring, "GROUP_BYTES", group_bytes)
     rng = random.Random(6)
     good = [" ".join(rng.choice(["red green", "Green blue"]) for _ in range(30)) for _ in range(30)]
     bad = [" ".join(rng.choice(["salt", "stone", "green"]) for _ in range(60)) for _ in range(30)]
