@@ -256,7 +256,19 @@ def view_share_job(spark: SparkSession, root: str) -> DataFrame:
     return view_share(exhibition_overview_job(spark, root))
 
 
-def metric_query_job(spark: SparkSession, root: str) -> DataFrame:
+def metric_query_job(spark: SparkSession, root: str, exhibition: str = DEFAULT_EXHIBITION) -> DataFrame:
+    """A sample request of the engagement model: one exhibition's views, likes and grade per month and category."""
+    return metric_query(
+        ENGAGEMENT,
+        build_mart(spark, root),
+        ["views", "likes", "avg_grade"],
+        ["event_date.month", "category"],
+        filters=[Filter("exhibition_id", (exhibition,))],
+        order=[("event_date", "asc"), ("views", "desc")],
+    )
+
+
+def room_metrics_by_day_job(spark: SparkSession, root: str) -> DataFrame:
     """A sample request of the room model: peak, utilization and views per exhibition and day."""
     occ = occupancy(events_from(spark, root))
     return metric_query(

@@ -212,6 +212,8 @@ def feature_snapshots(raw_subs: DataFrame, raw_profs: DataFrame) -> DataFrame:
     # Replaced versions: their submission time counts only on the dates they were current.
     closed_ts = (
         valid.where(F.col("_until").isNotNull() & F.col("_ts").isNotNull())
+        .groupBy("artist_id", "_from", "_until")
+        .agg(F.max("_ts").alias("_ts"))
         .crossJoin(dates)
         .select("artist_id", "_ts", F.explode(_dates_from(on_dates, F.col("_from"), F.col("_until"))).alias("snapshot_date"))
         .groupBy("artist_id", "snapshot_date")

@@ -15,11 +15,14 @@ add nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from atelier.functions.timefmt import utc_literal
 from atelier.operators.windows import occupancy
 from atelier.plans.occupancy import serving_rows
 from atelier.schemas import SERVING_OCCUPANCY
@@ -71,9 +74,20 @@ def store_new_rows(rows: DataFrame, serving_path: str, unique: bool = False) ->
         fresh.unpersist()
 
 
-def read_serving(spark: SparkSession, serving_path: str) -> DataFrame:
-    """The serving table as stored, without its storage partition column."""
-    return spark.read.schema(SERVING_STORED).parquet(serving_path).select(*SERVING_OCCUPANCY.fieldNames())
+def read_serving(
+    spark: SparkSession, serving_path: str, since: dt.datetime | None = None, until: dt.datetime | None = None
+) -> DataFrame:
+    """The serving table as stored, without its storage partition column.
+
+    With ``since`` or ``until`` (UTC, until excluded), only windows that start in
+    that time, read from the folders of its days.
+    """
+    stored = spark.read.schema(SERVING_STORED).parquet(serving_path)
+    if since:
+        stored = stored.where((F.col(DAY_COLUMN) >= F.lit(since.date())) & (F.col("window_start") >= utc_literal(since.isoformat())))
+    if until:
+        stored = stored.where((F.col(DAY_COLUMN) <= F.lit(until.date())) & (F.col("window_start") < utc_literal(until.isoformat())))
+    return stored.select(*SERVING_OCCUPANCY.fieldNames())
 
 
 def ensure_serving(spark: SparkSession, serving_path: str) -> None:

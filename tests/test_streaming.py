@@ -2,6 +2,8 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from atelier.schemas import MESSAGES
 from atelier.streaming import archive
 from atelier.streaming import occupancy as stream
@@ -85,6 +87,18 @@ def test_serving_loader_ignores_replayed_messages(spark, tmp_path):
     assert row.window_start == dt.datetime(2026, 5, 20, 10, 0) and row.room_id is None and row.views == 4
 
 
+def test_serving_time_range_reads_only_its_days(spark, tmp_path):
+    serving, hours = str(tmp_path / "serving"), [dt.datetime(2026, 5, d, h) for d in (19, 20, 21) for h in (0, 12)]
+    rows = spark.createDataFrame([(t,) for t in hours], "window_start timestamp")
+    rows.withColumn(stream.DAY_COLUMN, F.to_date("window_start")).write.partitionBy(stream.DAY_COLUMN).parquet(serving)
+    starts = lambda *span: sorted(r.window_start for r in stream.read_serving(spark, serving, *span).collect())
+    assert starts() == hours
+    assert starts(hours[1]) == hours[1:] and starts(None, hours[4]) == hours[:4]
+    assert starts(hours[2], hours[3]) == hours[2:3]
+    plan = stream.read_serving(spark, serving, hours[2])._jdf.queryExecution().executedPlan().toString()
+    assert f"({stream.DAY_COLUMN}" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_archive_skips_bad_messages(spark, tmp_path):
     folder, raw = str(tmp_path / "in"), str(tmp_path / "raw")
     # Made-up messages; the second payload is deliberately truncated JSON.
