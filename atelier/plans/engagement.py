@@ -350,6 +350,14 @@ ENGAGEMENT_BY_DAY_SQL = ARTWORK_ATTRIBUTES_CTE + f"\nSELECT event_date, {_MEASUR
 
 ENGAGEMENT_TOTALS_SQL = ARTWORK_ATTRIBUTES_CTE + f"\nSELECT {_MEASURES_SQL}\nFROM mart"
 
+METRIC_QUERY_SQL = (
+    ARTWORK_ATTRIBUTES_CTE
+    + f"""
+SELECT CAST(date_trunc('month', event_date) AS DATE) AS event_date, category,
+       CAST(sum(views) AS BIGINT) AS views, CAST(sum(likes) AS BIGINT) AS likes, avg(avg_moderation_score) AS avg_grade
+FROM mart WHERE exhibition_id = '{DEFAULT_EXHIBITION}' GROUP BY ALL"""
+)
+
 VIEW_SHARE_SQL = (
     ARTWORK_ATTRIBUTES_CTE
     + """, overview AS (SELECT exhibition_id, sum(views) AS views FROM mart GROUP BY exhibition_id)

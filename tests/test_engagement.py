@@ -104,3 +104,10 @@ def test_metric_query_rejects_unknown_order(spark):
         order=[("window_start", "asc")]).collect()
     assert [(r.active_visitors, r.views) for r in rows] == [(32, 3)]
     assert rows[0].room_utilization == pytest.approx(31 / 150)
+
+
+def test_engagement_request_with_filter_and_order(spark, sf):
+    got = E.metric_query_job(spark, sf)
+    assert_same(got, sf, E.METRIC_QUERY_SQL)
+    order = [(r.event_date, -r.views) for r in got.collect()]
+    assert order and order == sorted(order)
