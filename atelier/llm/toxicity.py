@@ -3,9 +3,9 @@
 The hashes of a word and of its first bytes pick embeddings, whose sum stands for
 the word, so unseen forms of a known stem are recognised; filters over one, two and three words are
 max-pooled over the whole text and feed a logistic output. The network is
-trained in numpy on a bounded sample of labelled documents, its output is scaled
-to probabilities on a validation part of the sample, and a decision threshold is
-calibrated there for every language.
+trained in numpy on a bounded sample of labelled documents. All other labelled
+documents scale its output to probabilities and set a decision threshold for
+every language, with toxic and clean texts weighed as they occur among all labels.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atelier.llm.components import stored
 from atelier.llm.words import Words, split_words
 
 BUCKET_BITS = 18
@@ -30,8 +31,10 @@ PREFIXES = (5, 6, 7, 8)
 FEATURES = 1 + len(PREFIXES)
 #: Documents that a word's first log-odds are smoothed with.
 PRIOR = 4
-#: Most labelled documents of each kind to learn from.
+#: Most labelled documents of each kind to train on.
 TOXIC_SAMPLE, CLEAN_SAMPLE = 2000, 6000
+#: Steps per unit of the network's output that labelled documents are counted in.
+STEPS = 50
 THRESHOLD = 0.7
 SLOPE = 1.5
 
@@ -69,10 +72,10 @@ class Network:
             z[ends - k] = -np.inf
         return z, np.maximum.reduceat(z, starts, axis=0)
 
-    def scores(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    def margins(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The output for each text before it is scaled to a probability."""
         _, top = self.pooled(words, starts)
-        a, b = self.scale
-        return _sigmoid(a * (np.tanh(top + self.bias) @ self.output + self.intercept) + b)
+        return np.clip(np.tanh(top + self.bias) @ self.output + self.intercept, -30, 30)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -152,31 +155,35 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 4, batch: in
     return net
 
 
-def _scale(raw: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+def _scale(margins: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Slope and offset that put the cut of the best F1 at a score of ``THRESHOLD``.
 
-    The cut lies midway in the gap it falls into. It is sturdier than a fit of
-    probabilities when some labels are wrong.
+    ``clean`` and ``toxic`` count the texts at each margin. The cut lies midway in
+    the gap it falls into. It is sturdier than a fit of probabilities when some
+    labels are wrong.
     """
-    order = np.argsort(-raw)
-    found = np.cumsum(toxic[order])
-    f1 = 2 * found / (np.arange(1, len(raw) + 1) + toxic.sum())
-    best = int(np.argmax(f1))
-    cut = raw[order[best : best + 2]].mean() if toxic.any() else np.log(THRESHOLD / (1 - THRESHOLD))
+    levels, at = np.unique(-margins, return_inverse=True)
+    found, wrong = (np.cumsum(np.bincount(at, n, len(levels))) for n in (toxic, clean))
+    cut = np.log(THRESHOLD / (1 - THRESHOLD))
+    if toxic.any():
+        best = int(np.argmax(2 * found / (found + wrong + toxic.sum())))
+        cut = -levels[best : best + 2].mean()
     return SLOPE, float(np.log(THRESHOLD / (1 - THRESHOLD)) - SLOPE * cut)
 
 
-def _best_threshold(scores: np.ndarray, toxic: np.ndarray) -> float:
+def _best_threshold(scores: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> float:
     """The threshold of the best F1; of equals the one nearest to ``THRESHOLD``, which also stands in for no toxic text."""
-    if not toxic.sum():
+    if not toxic.any():
         return THRESHOLD
     grid = np.round(np.arange(0.3, 0.96, 0.05), 2)
-    f1 = [2 * (toxic[scores >= t]).sum() / ((scores >= t).sum() + toxic.sum()) for t in grid]
+    f1 = [2 * toxic[scores >= t].sum() / ((clean + toxic)[scores >= t].sum() + toxic.sum()) for t in grid]
     return float(min(zip(f1, grid), key=lambda x: (-x[0], abs(x[1] - THRESHOLD)))[1])
 
 
 def _sample(docs: DataFrame, labels: DataFrame, toxic: int, size: int) -> DataFrame:
+    """At most ``size`` documents of a label to train on; a fifth of all labels, fixed by doc_id, is never taken."""
     rows = labels.where(F.col("toxic") == toxic).select(F.col("doc_id").cast("long").alias("doc_id"), "toxic")
+    rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(5)) < 4)
     chosen = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
     return docs.join(F.broadcast(chosen), "doc_id")  # at most ``size`` ids
 
@@ -185,47 +192,92 @@ def _training_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for row, end, words in split_words(batch.column(0)):
             own = pa.ListArray.from_arrays((words.offsets * FEATURES).astype(np.int32), _buckets(words).ravel())
-            rest = [batch.column(k).slice(row, end - row) for k in (1, 2, 3)]
-            yield pa.RecordBatch.from_arrays([own, *rest], ["words", "lang", "toxic", "doc_id"])
+            rest = [batch.column(k).slice(row, end - row) for k in (1, 2)]
+            yield pa.RecordBatch.from_arrays([own, *rest], ["words", "toxic", "doc_id"])
 
 
-def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Train on the whole sample; every fifth document validates. Yields nothing if a kind of label is missing."""
+def _train_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The network, and the doc_ids and labels it was trained on. Yields nothing if a kind of label is missing."""
     batches = list(batches)
     if not batches:
         return
     sample = pa.Table.from_batches(batches).sort_by("doc_id")
     toxic = sample["toxic"].to_numpy().astype(np.int64)
-    texts = [np.asarray(x.values).reshape(-1, FEATURES) for x in sample["words"]]
-    validate = np.arange(len(texts)) % 5 == 4
-    if len(set(toxic[~validate])) < 2:
+    if len(set(toxic)) < 2:
         return
-    net, thresholds = train([t for t, v in zip(texts, validate) if not v], toxic[~validate]), {}
-    if validate.any():
-        chosen = np.flatnonzero(validate)
-        raw = np.concatenate([net.scores(*_padded(texts[i], np.array([len(texts[i])]))) for i in chosen])
-        raw = np.log(raw / (1 - raw))
-        net.scale = _scale(raw, toxic[chosen])
-        scores = _sigmoid(net.scale[0] * raw + net.scale[1])
-        langs = np.array([x or "" for x in sample["lang"].to_pylist()])[chosen]
-        thresholds = {str(x): _best_threshold(scores[langs == x], toxic[chosen][langs == x]) for x in sorted(set(langs))}
-    yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps((net, thresholds))], pa.binary())], ["fitted"])
+    network = train([np.asarray(x.values).reshape(-1, FEATURES) for x in sample["words"]], toxic)
+    trained = pickle.dumps((network, sample["doc_id"].to_numpy(), toxic))
+    yield pa.RecordBatch.from_arrays([pa.array([trained], pa.binary())], ["trained"])
+
+
+def _margins(docs: DataFrame, network: Network) -> DataFrame:
+    """``docs`` with the network's margin of every whole text in place of the text, which comes last."""
+    rest = docs.columns[:-1]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, words in split_words(batch.column(len(rest))):
+                padded = _padded(_buckets(words), np.diff(words.offsets))
+                margins = pa.array(shipped.value.margins(*padded), pa.float64())
+                own = [batch.column(k).slice(row, end - row) for k in range(len(rest))]
+                yield pa.RecordBatch.from_arrays([*own, margins], [*rest, "margin"])
+
+    shipped = docs.sparkSession.sparkContext.broadcast(network)
+    return docs.mapInArrow(score, docs.select(*rest, F.lit(0.0).alias("margin")).schema)
+
+
+def _score(scale: tuple[float, float]) -> Column:
+    """The probability that a margin stands for."""
+    return (1 / (1 + F.exp(-(F.col("margin") * scale[0] + scale[1])))).alias("score")
+
+
+def _calibrate(margins: DataFrame, labels: DataFrame, trained: np.ndarray, kinds: np.ndarray) -> tuple[tuple[float, float], dict[str, float]]:
+    """Scale and thresholds per language, from all labelled documents but the ``trained`` ones.
+
+    Training takes more of one label than of the other, so the documents left of
+    each are weighed up to all of that label.
+    """
+    used = margins.sparkSession.createDataFrame(pa.table({"doc_id": trained}))
+    counts = (
+        margins.join(labels.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic"), "doc_id")
+        .join(F.broadcast(used), "doc_id", "left_anti")
+        .groupBy(F.coalesce("lang", F.lit("")).alias("lang"), F.floor(F.col("margin") * STEPS).alias("step"))
+        .agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic"))
+        .collect()  # one row per language and step
+    )
+    langs = np.array([r.lang for r in counts], object)
+    middle = (np.array([r.step for r in counts], float) + 0.5) / STEPS
+    n = np.array([(r.clean, r.toxic) for r in counts], float).reshape(-1, 2)
+    clean, toxic = (n * (1 + np.bincount(kinds, minlength=2) / np.maximum(n.sum(axis=0), 1))).T
+    scale = _scale(middle, clean, toxic)
+    scores = _sigmoid(scale[0] * middle + scale[1])
+    return scale, {x: _best_threshold(*(v[langs == x] for v in (scores, clean, toxic))) for x in sorted(set(langs))}
+
+
+def _fit_and_score(docs: DataFrame, labels: DataFrame) -> tuple[Network | None, dict[str, float], DataFrame]:
+    """What ``fit`` returns, and doc_id, lang and score of every document, each scored once."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text")
+    rows = _sample(docs, labels, 1, TOXIC_SAMPLE).union(_sample(docs, labels, 0, CLEAN_SAMPLE))
+    rows = rows.select("text", F.col("toxic").cast("int"), "doc_id").mapInArrow(
+        _training_words, "words array<int>, toxic int, doc_id long"
+    )
+    found = rows.repartition(1).mapInArrow(_train_sample, "trained binary").collect()
+    if not found:
+        return None, {}, docs.select("doc_id", "lang", F.lit(0.0).alias("score"))
+    network, trained, kinds = pickle.loads(found[0]["trained"])
+    margins = stored(_margins(docs, network), "toxicity-margins")
+    network.scale, thresholds = _calibrate(margins, labels, trained, kinds)
+    return network, thresholds, margins.select("doc_id", "lang", _score(network.scale))
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> tuple[Network | None, dict[str, float]]:
-    """Train on at most ``TOXIC_SAMPLE`` + ``CLEAN_SAMPLE`` labelled documents, in one task.
+    """Train on at most ``TOXIC_SAMPLE`` + ``CLEAN_SAMPLE`` labelled documents, in one task, and calibrate on all others.
 
     ``docs`` has doc_id, text and lang, ``labels`` doc_id and toxic (0, 1 or
     null). Returns the network and a threshold per language; no network if
     either kind of label is missing.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang")
-    rows = _sample(docs, labels, 1, TOXIC_SAMPLE).union(_sample(docs, labels, 0, CLEAN_SAMPLE))
-    rows = rows.select("text", "lang", F.col("toxic").cast("int"), "doc_id").mapInArrow(
-        _training_words, "words array<int>, lang string, toxic int, doc_id long"
-    )
-    fitted = rows.repartition(1).mapInArrow(_fit_sample, "fitted binary").collect()
-    return pickle.loads(fitted[0]["fitted"]) if fitted else (None, {})
+    return _fit_and_score(docs, labels)[:2]
 
 
 def score_toxicity(docs: DataFrame, network: Network | None) -> DataFrame:
@@ -233,16 +285,7 @@ def score_toxicity(docs: DataFrame, network: Network | None) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     if network is None:
         return docs.select("doc_id", F.lit(0.0).alias("score"))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, end, words in split_words(batch.column(1)):
-                padded = _padded(_buckets(words), np.diff(words.offsets))
-                scores = pa.array(shipped.value.scores(*padded), pa.float64())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), scores], ["doc_id", "score"])
-
-    shipped = docs.sparkSession.sparkContext.broadcast(network)
-    return docs.mapInArrow(score, "doc_id long, score double")
+    return _margins(docs, network).select("doc_id", _score(network.scale))
 
 
 def held_out(doc_id="doc_id"):
@@ -257,12 +300,11 @@ def flag_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     language, source or doc_id enter a score. A language without labelled toxic
     documents gets the threshold 0.7.
     """
-    network, thresholds = fit(docs, labels.where(~held_out()))
+    _, thresholds, scored = _fit_and_score(docs, labels.where(~held_out()))
     limit = F.lit(THRESHOLD)
     for lang, threshold in thresholds.items():
         limit = F.when(F.coalesce("lang", F.lit("")) == lang, threshold).otherwise(limit)
-    langs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), limit.alias("threshold"))
-    scored = score_toxicity(docs, network).join(langs, "doc_id")
+    scored = scored.select("doc_id", "score", limit.alias("threshold"))
     return scored.withColumn("rejected", F.col("score") >= F.col("threshold"))
 
 
@@ -275,7 +317,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity scores of every document of the tables under ``root``."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    network, _ = fit(docs, spark.read.parquet(f"{root}/labels.parquet").where(~held_out()))
-    return score_toxicity(docs, network).select(
+    _, _, scored = _fit_and_score(docs, spark.read.parquet(f"{root}/labels.parquet").where(~held_out()))
+    return scored.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )

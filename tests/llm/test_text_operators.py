@@ -164,6 +164,23 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.drop_toxic(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_toxicity_thresholds_follow_the_mix_of_all_labels(spark, monkeypatch):
+    """Training on as many toxic as clean texts must not make a word look worse that is mostly used in clean ones."""
+    monkeypatch.setattr(toxicity, "TOXIC_SAMPLE", 100)
+    monkeypatch.setattr(toxicity, "CLEAN_SAMPLE", 100)
+    rng = random.Random(8)
+    rows = []
+    for i in range(6000):  # invented prose; "blorgh" is an insult made up for the test, "grumf" a rude word
+        toxic = int(i % 20 == 0)
+        word = ("blorgh" if i % 40 else "grumf") if toxic else "grumf" if i % 10 == 1 else "plain"
+        rows.append((i, " ".join([*(f"w{rng.randint(0, 50)}" for _ in range(8)), word]), toxic))
+    docs = frame(spark, [(i, t) for i, t, _ in rows])
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")
+    kept = {r.doc_id for r in toxicity.drop_toxic(docs, labels).collect()}
+    share = {w: np.mean([i in kept for i, t, _ in rows if t.endswith(w)]) for w in ("blorgh", "grumf", "plain")}
+    assert share["blorgh"] < 0.05 and share["grumf"] > 0.9 and share["plain"] > 0.99
+
+
 def mean_losses(texts, chosen):
     """Mean loss per byte of each text under a model that counts the texts ``chosen``."""
     begun = [bytes(4) + (t or "").encode().lower() for t in texts]
