@@ -231,9 +231,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
 
 def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with only the document of the least doc_id of every class."""
-    first = near_duplicates(docs, similarity).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """``docs`` with only the document of the least doc_id of every class.
+
+    Documents without a doc_id all stay, even copies, as nothing tells them apart.
+    """
+    others = near_duplicates(docs, similarity).where("doc_id <> class_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

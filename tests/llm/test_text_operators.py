@@ -137,6 +137,13 @@ def test_posterior_keeps_pairs_at_the_threshold():
     assert all(b >= a for a, b in itertools.pairwise(least.values()))
 
 
+def test_documents_without_id_stay(spark):
+    text = "one two three four five six seven"
+    docs = frame(spark, [(1, text), (2, text), (None, text), (None, "eight nine ten"), (None, None)])
+    kept = near_duplicates.keep_one_of_each(docs).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, ""), (0, "eight nine ten"), (0, text), (1, text)]
+
+
 def toxic_corpus(n=600):
     """Invented prose in which one word in toxic texts is an insult made up for the test."""
     rng = random.Random(5)
