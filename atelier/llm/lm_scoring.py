@@ -6,9 +6,10 @@ the target model those of a target set. A document's score is its mean loss per
 byte under the target model less that under the background model: the lower, the
 more it reads like the target.
 
-The counts are exact and form a distributed table that grows with the corpus.
-Documents are dealt by their ids into groups of a few megabytes; each group looks
-up its distinct n-grams once, so a frequent one costs a row per group.
+The counts are exact and form a distributed table. It grows far more slowly than
+the corpus, as most n-grams of so few bytes soon recur. Documents are dealt by
+their ids into groups of a few megabytes; each group looks up its distinct n-grams
+once, so a frequent one costs a row per group.
 """
 
 from __future__ import annotations
