@@ -21,13 +21,15 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from atelier.llm.components import stored
-from atelier.llm.parts import PartCache, read_model
+from atelier.llm.parts import read_model
 
 BYTE_MODEL = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
-#: White space and the word behind it; a carriage return stays with the word before it, as pieces may hold both.
-PARTS = re.compile(r"\s*\S+(?:\r\s*\S*)*|\s+")
+#: How the byte-level model splits a text before it merges.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Words of such length merge in quadratic time in the faster of the byte-level encoders.
+LONG_WORD = re.compile(r"\S{1000}|\s{1000}")
 #: Where a long text may be cut, so that no token crosses.
 CUT = re.compile(r"(?<=\S)(?=[ \n])")
 STRETCH_CHARS = 1 << 19
@@ -75,47 +77,65 @@ def _byte_values() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+class Tokens:
+    """The tokens of one tokenizer as bytes."""
+
+    def __init__(self, tokens: list[bytes], last: bytes):
+        self.tokens = tokens
+        self.sizes = np.array([len(t) for t in tokens])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+        #: Each id as text with what follows it: a comma inside a group, else ``last``.
+        self.names = np.array([b"%d%c" % (i, c) for c in (b",", last) for i in range(len(tokens))], object)
+
+    def ends(self, ids: np.ndarray, text: bytes) -> np.ndarray | None:
+        """The byte after each token, or None if the tokens joined are not ``text``."""
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        if len(ids) == 0 or ends[-1] != len(text):
+            return None
+        at = np.repeat(self.starts[ids] - ends + sizes, sizes) + np.arange(len(text))
+        return ends if self.data[at].tobytes() == text else None
+
+
 class TokenPair:
-    """Both tokenizers, the bytes of their tokens, and a cache of the ids of parts of texts."""
+    """A byte-level and a SentencePiece tokenizer over the same texts."""
 
     def __init__(self, byte_model: bytes, piece_model: bytes):
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        self.a = Tokenizer.from_buffer(byte_model)
-        self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_proto=piece_model)
+        self.byte_level = Tokenizer.from_buffer(byte_model)
+        self.byte_level.encode_special_tokens = True
         values = _byte_values()
-        vocabulary = self.a.get_vocab()
-        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
+        vocabulary = self.byte_level.get_vocab(with_added_tokens=False)
+        tokens = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
-            self.a_bytes[i] = bytes(values[c] for c in token if c in values)
-        pieces = map(self.b.id_to_piece, range(self.b.vocab_size()))
-        self.b_bytes = [
-            bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
-        ]
-        self.mark = self.b.piece_to_id("▁")
-        self.sizes = [np.array([len(t) for t in side]) for side in (self.a_bytes, self.b_bytes)]
-        #: Each id as text with what follows it: a comma inside a group, else a bar or semicolon.
-        self.names = [
-            np.array([b"%d%c" % (i, c) for c in (b",", last) for i in range(len(side))], object)
-            for side, last in ((self.a_bytes, b"|"), (self.b_bytes, b";"))
-        ]
-        self.parts = PartCache(self._encode)
-
-    def _encode(self, part: str) -> tuple[bytes, bytes] | None:
-        """The ids of one part, or None if one of the tokenizers loses bytes."""
-        a = self.a.encode(part, add_special_tokens=False).ids
+            tokens[i] = bytes(values.get(c, 0) for c in token)
+        special = {t.content for t in self.byte_level.get_added_tokens_decoder().values()}
+        ranks = {tokens[i]: i for token, i in vocabulary.items() if token not in special}
+        self.fast = Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.a = Tokens(tokens, b"|")
+        self.pieces = SentencePieceProcessor(model_proto=piece_model)
+        names = map(self.pieces.id_to_piece, range(self.pieces.vocab_size()))
+        to_bytes = lambda i, p: bytes([int(p[3:5], 16)]) if self.pieces.is_byte(i) else p.replace("▁", " ").encode()
+        self.b = Tokens([to_bytes(i, p) for i, p in enumerate(names)], b";")
+        self.mark = self.pieces.piece_to_id("▁")
+
+    def encode(self, part: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a part of a text that starts with white space."""
+        if LONG_WORD.search(part):
+            a = self.byte_level.encode(part, add_special_tokens=False).ids
+        else:
+            a = self.fast.encode_ordinary(part)
         if part == " ":
             b = [self.mark]
         elif part[0] == " ":  # the tokenizer puts this space before the text itself
-            b = self.b.encode(part[1:])
+            b = self.pieces.encode(part[1:])
         else:
-            b = self.b.encode("\n" + part)[2:]
-        raw = part.encode()
-        if b"".join(map(self.a_bytes.__getitem__, a)) != raw or b"".join(map(self.b_bytes.__getitem__, b)) != raw:
-            return None
-        return np.array(a, "<u4").tobytes(), np.array(b, "<u4").tobytes()
+            b = self.pieces.encode("\n" + part)[2:]
+        return np.array(a, np.int64), np.array(b, np.int64)
 
     def align(self, text: str) -> tuple[int, int, int, str, bytes]:
         """Tokens of either side, groups, their digest, and the pair of ids linked at the end of each group."""
@@ -125,21 +145,22 @@ class TokenPair:
         while at < len(text):
             cut = CUT.search(text, at + STRETCH_CHARS)
             end = cut.start() if cut else len(text)
-            encoded = [self.parts[p] for p in PARTS.findall(text, at, end)]
-            if None in encoded:
+            part = text[at:end]
+            a, b = self.encode(part)
+            raw = part.encode()
+            ends_a, ends_b = self.a.ends(a, raw), self.b.ends(b, raw)
+            if ends_a is None or ends_b is None:
                 return _NOTHING
-            a, b = (np.frombuffer(b"".join(side), "<u4").astype(np.int64) for side in zip(*encoded))
-            ends = [np.ones(len(a), bool), np.ones(len(b), bool)]
-            inner = unaligned(np.cumsum(self.sizes[0][a]).tolist(), np.cumsum(self.sizes[1][b]).tolist())
-            ends[0][inner[0]] = ends[1][inner[1]] = False
-            links.append(a[ends[0]] * len(self.b_bytes) + b[ends[1]])
+            last_a, last_b = np.ones(len(a), bool), np.ones(len(b), bool)
+            inner_a, inner_b = unaligned(ends_a.tolist(), ends_b.tolist())
+            last_a[inner_a] = last_b[inner_b] = False
+            links.append(a[last_a] * len(self.b.tokens) + b[last_b])
             # Groups follow each other, the first tokenizer's ids before the second's.
-            until_a, until_b = (np.flatnonzero(e) + 1 for e in ends)
-            group_a, group_b = (np.cumsum(e) - e for e in ends)
+            before_b = np.append(0, np.flatnonzero(last_b) + 1)[np.cumsum(last_a) - last_a]
+            until_a = (np.flatnonzero(last_a) + 1)[np.cumsum(last_b) - last_b]
             written = np.empty(len(a) + len(b), object)
-            before_b = np.append(0, until_b)
-            written[np.arange(len(a)) + before_b[group_a]] = self.names[0][a + ends[0] * len(self.a_bytes)]
-            written[np.arange(len(b)) + until_a[group_b]] = self.names[1][b + ends[1] * len(self.b_bytes)]
+            written[np.arange(len(a)) + before_b] = self.a.names[a + last_a * len(self.a.tokens)]
+            written[np.arange(len(b)) + until_a] = self.b.names[b + last_b * len(self.b.tokens)]
             written = b"".join(written.tolist())
             digest.update(written if end < len(text) else written[:-1])
             n_a, n_b, at = n_a + len(a), n_b + len(b), end
@@ -179,7 +200,7 @@ def link_counts(links: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.zeros(0, np.int64)] * 2
-        for batch in batches:
+        for batch in (b.slice(at, 1000) for b in batches for at in range(0, len(b), 1000)):
             new = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), return_counts=True)
             both = np.concatenate([held[0], new[0].astype(np.int64)])
             pairs, at = np.unique(both, return_inverse=True)
@@ -201,15 +222,15 @@ def _add_counts(rows: DataFrame, counts: pa.Table) -> DataFrame:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, links, best = shipped.value
         for batch in batches:
-            packed = batch.column("links").to_pylist()
-            mine = np.frombuffer(b"".join(packed), "<u4")
-            at = np.minimum(np.searchsorted(pairs, mine), len(pairs) - 1)
-            known = pairs[at] == mine
-            ends = np.cumsum([0] + [len(p) // 4 for p in packed])
+            sums = []
+            for packed in batch.column("links"):
+                mine = np.frombuffer(packed.as_buffer(), "<u4")
+                at = np.minimum(np.searchsorted(pairs, mine), len(pairs) - 1)
+                known = pairs[at] == mine
+                sums.append((np.count_nonzero(best[at] & known), links[at] @ known))
             columns = list(batch.columns)
-            for k, value in ((-2, best[at] & known), (-1, links[at] * known)):
-                sums = np.append(0, np.cumsum(value, dtype=np.int64))
-                columns[k] = pa.array(columns[k].to_numpy() + sums[ends[1:]] - sums[ends[:-1]])
+            for k, more in zip((-2, -1), np.array(sums, np.int64).reshape(-1, 2).T):
+                columns[k] = pa.array(columns[k].to_numpy() + more)
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
 
     shipped = rows.sparkSession.sparkContext.broadcast(table)

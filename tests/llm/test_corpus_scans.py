@@ -73,10 +73,11 @@ def aligned(pair, texts):
     """Groups and links by comparing all ends, and counts over all texts."""
     found, counts = [], Counter()
     for text in texts:
-        a = pair.a.encode(" " + text, add_special_tokens=False).ids if text else []
-        b = pair.b.encode(text) if text else []
-        ends = [list(accumulate(len(names[i]) for i in ids)) for names, ids in ((pair.a_bytes, a), (pair.b_bytes, b))]
-        joined = {b"".join(names[i] for i in ids) for names, ids in ((pair.a_bytes, a), (pair.b_bytes, b))}
+        a = pair.byte_level.encode(" " + text, add_special_tokens=False).ids if text else []
+        b = pair.pieces.encode(text) if text else []
+        tokens = [pair.a.tokens[i] for i in a], [pair.b.tokens[i] for i in b]
+        ends = [list(accumulate(map(len, own))) for own in tokens]
+        joined = {b"".join(own) for own in tokens}
         if not text or joined != {(" " + text).encode()}:
             found.append(None)
             continue
