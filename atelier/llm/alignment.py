@@ -21,7 +21,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from atelier.llm.components import stored
-from atelier.llm.parts import read_model
+from atelier.llm.parts import byte_values, read_model
 
 BYTE_MODEL = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -70,13 +70,6 @@ def unaligned(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
     return inner_a, inner_b
 
 
-def _byte_values() -> dict[str, int]:
-    """The character by which a byte-level vocabulary writes each byte: itself if printable, else one from U+0100 on."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
-
-
 class Tokens:
     """The tokens of one tokenizer as bytes."""
 
@@ -108,7 +101,7 @@ class TokenPair:
 
         self.byte_level = Tokenizer.from_buffer(byte_model)
         self.byte_level.encode_special_tokens = True
-        values = _byte_values()
+        values = byte_values()
         vocabulary = self.byte_level.get_vocab(with_added_tokens=False)
         tokens = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():

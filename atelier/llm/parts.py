@@ -37,3 +37,10 @@ def read_model(name: str, path: str | None = None) -> bytes:
     """
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
+
+
+def byte_values() -> dict[str, int]:
+    """The character by which a byte-level vocabulary writes each byte: itself if printable, else one from U+0100 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,14 +22,15 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from atelier.llm import simple8b
-from atelier.llm.parts import PARTS, PartCache, read_model
+from atelier.llm.parts import PARTS, PartCache, byte_values, read_model
 from atelier.session import fresh_dir
 
 MODEL = "byte_bpe_50k.json"
 END_ID = 0
 SEGMENT_TOKENS = 1 << 20
 
-PLAIN_WORD = re.compile("[ ]?[A-Za-z]+")
+#: A word of Latin letters, perhaps after a line end and before punctuation, which the model splits off.
+PLAIN_WORD = re.compile("(\n?)([ ]?[A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\\[-`{-~]*)")
 
 _SEGMENT = "file int, segment int, n_tokens long, doc_ids array<long>, lengths array<long>, words binary, blocks binary, escapes binary"
 _SEGMENT_TYPES = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), *[pa.binary()] * 3]
@@ -41,16 +43,17 @@ def _encoder(model: bytes) -> PartCache:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_buffer(model)
+    byte_names = {b: c for c, b in byte_values().items()}
 
     def encode(part: str) -> bytes:
-        core = part.rstrip(".,")
-        if core != part and core[-1:].isalnum():  # the model splits a word from the stops behind it
-            return parts[core] + parts[part[len(core) :]]
-        if PLAIN_WORD.fullmatch(part):  # one word for the merges, in which Ġ stands for the space
-            ids = [t.id for t in tokenizer.model.tokenize(part.replace(" ", "Ġ"))]
+        plain = PLAIN_WORD.fullmatch(part)
+        if plain and plain[2] != part:
+            return b"".join(parts[p] for p in plain.groups() if p)
+        if plain:  # one word for the merges, with a character for each byte
+            ids = [t.id for t in tokenizer.model.tokenize(part.encode().decode("latin-1").translate(byte_names))]
         else:
             ids = tokenizer.encode(part, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return array("I", ids).tobytes()
 
     parts = PartCache(encode)
     return parts
