@@ -95,16 +95,21 @@ def occupancy(
     visitors: str = EXACT,
     streaming: bool = False,
     lg_k: int = 14,
+    parts: int = 1,
 ) -> DataFrame:
     """Per window, exhibition and room: distinct visitors and view, like and started-submission counts.
 
     Only the columns the measures need are kept before the windows are assigned,
     so the five-fold expansion carries five narrow columns.
+
+    With several ``parts``, each window has a row for every part of its visitors,
+    so that no group holds all visitors of a busy room; :func:`add_parts` joins them.
     """
     narrow = events.where(F.col("event_time").isNotNull()).select(
         "event_time", *ROOM_KEYS, "visitor_id", "event_type"
     )
-    agg = narrow.groupBy(F.window("event_time", size, slide).alias("w"), *ROOM_KEYS).agg(
+    part = [F.pmod(F.xxhash64("visitor_id"), F.lit(parts)).alias("part")] if parts > 1 else []
+    agg = narrow.groupBy(F.window("event_time", size, slide).alias("w"), *ROOM_KEYS, *part).agg(
         distinct_visitors(visitors, streaming, lg_k).alias("active_visitors"),
         count_type(VIEW).alias("views"),
         count_type(LIKE).alias("likes"),
@@ -119,3 +124,9 @@ def occupancy(
         "likes",
         "submissions_started",
     )
+
+
+def add_parts(rows: DataFrame) -> DataFrame:
+    """Windows whose visitors were counted in several parts; a visitor lies in one part only."""
+    measures = ["active_visitors", "views", "likes", "submissions_started"]
+    return rows.groupBy("window_start", "window_end", *ROOM_KEYS).agg(*[F.sum(m).alias(m) for m in measures])

@@ -49,6 +49,23 @@ def occupancy_visitors_approx_job(spark: SparkSession, root: str) -> DataFrame:
     return sliding_buckets(events_from(spark, root))
 
 
+def reconcile_windows(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """The windows of archived ``events`` beside the same windows as stored by the stream.
+
+    Stored counts are lower where events came after their window had closed, and
+    NULL where all of them did. A stored window without events has NULL archived counts.
+    """
+    key = ["window_start", *ROOM_KEYS]
+    names = {"active_visitors": "visitors", "views": "views", "likes": "likes", "submissions_started": "submissions"}
+    archived = occupancy(events).select(*key, *[F.col(c).alias(f"archived_{n}") for c, n in names.items()])
+    same = [archived[k].eqNullSafe(stored[k]) for k in key]
+    both = archived.join(stored, same, "full")
+    # A key may be NULL itself, so the side is told by a column that never is.
+    found = archived["archived_views"].isNotNull()
+    keys = [F.when(found, archived[k]).otherwise(stored[k]).alias(k) for k in key]
+    return both.select(*keys, *[f"archived_{n}" for n in names.values()], *names)
+
+
 # --- message round trips ---------------------------------------------------------------
 
 

@@ -41,15 +41,14 @@ def decode_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     # The payload is parsed inside a one-row explode: filters on the parsed fields
     # then stay above the parse instead of being pushed below it with a copy of the
     # parser each, so every payload is parsed exactly once.
-    # The frame's last field is read only if the payload was one whole value.
-    whole = F.concat(F.lit('{"e":'), F.col("payload"), F.lit(',"end":1}'))
-    framed = T.StructType([T.StructField("e", EVENT_PAYLOAD), T.StructField("end", T.IntegerType())])
+    # Put before a second object, a payload that is one whole object gives an array of exactly two.
+    framed = F.concat(F.lit("["), F.col("payload"), F.lit(",{}]"))
     parsed = messages.select(
         *MESSAGE_KEY_COLUMNS,
         *keep,
-        F.explode(F.array(F.from_json(whole, framed, {"allowSingleQuotes": "false"}))).alias("framed"),
-    ).select("*", F.col("framed.e").alias("e"))
-    return parsed.where(F.col("e.event_ts").isNotNull() & (F.col("framed.end") == 1)).select(
+        F.explode(F.array(F.from_json(framed, T.ArrayType(EVENT_PAYLOAD), {"allowSingleQuotes": "false"}))).alias("all"),
+    ).select("*", F.get("all", F.lit(0)).alias("e"))
+    return parsed.where(F.col("e.event_ts").isNotNull() & (F.size("all") == 2)).select(
         *MESSAGE_KEY_COLUMNS,
         F.col("e.event_id").alias("event_id"),
         F.col("e.event_ts").alias("event_ts"),

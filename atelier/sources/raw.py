@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 
 DATE_COLUMN = "ingestion_date"
 _DAY = re.compile(r"\d{4}-\d{2}-\d{2}([T ].*)?")
-_GLOB = re.compile(r"([\d*?-]|\[[!^]?[\d-]+\]|\{[\d*?,-]+\})+")
+#: Digits and hyphens with at least one wildcard, set or choice.
+_GLOB = re.compile(r"(?=.*[*?\[{])([\d*?-]|\[[!^]?[\d-]+\]|\{[\d*?,-]+\})+")
 
 
 def _glob_pattern(glob: str) -> str:

@@ -23,12 +23,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from atelier.functions.timefmt import utc_literal
-from atelier.operators.windows import occupancy
+from atelier.operators.windows import add_parts, occupancy
 from atelier.plans.occupancy import serving_rows
 from atelier.schemas import SERVING_OCCUPANCY
 from atelier.sources.messages import decode_events, decode_windows, encode_windows, write_messages
 
 WATERMARK = "10 seconds"
+VISITOR_PARTS = 16
 DAY_COLUMN = "window_date"
 SERVING_KEYS = ["window_start", "exhibition_id", "room_id"]
 
@@ -36,9 +37,12 @@ SERVING_STORED = T.StructType(SERVING_OCCUPANCY.fields + [T.StructField(DAY_COLU
 
 
 def windowed_occupancy(messages: DataFrame, watermark: str = WATERMARK) -> DataFrame:
-    """Closed occupancy windows from a message stream (exact distinct visitors in state)."""
+    """Closed occupancy windows from a message stream, a row for each part of their visitors.
+
+    State holds the exact visitors of each part. All parts of a window close in one micro-batch.
+    """
     events = decode_events(messages).where(F.col("event_time").isNotNull())
-    return occupancy(events.withWatermark("event_time", watermark), streaming=True)
+    return occupancy(events.withWatermark("event_time", watermark), streaming=True, parts=VISITOR_PARTS)
 
 
 def store_new_rows(rows: DataFrame, serving_path: str, unique: bool = False) -> None:
@@ -108,8 +112,8 @@ def start_occupancy_stream(
     spark = messages.sparkSession
     ensure_serving(spark, serving_path)
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def emit(parts: DataFrame, batch_id: int) -> None:
+        batch = add_parts(parts).persist()
         try:
             write_messages(encode_windows(batch), topic_path)
             store_new_rows(batch.withColumn("inserted_at", F.current_timestamp()), serving_path, unique=True)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import datetime as dt
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from atelier.schemas import MESSAGES
 
@@ -15,14 +17,13 @@ def read_message_stream(
     source: str,
     fmt: str = "parquet",
     options: dict | None = None,
-    files_per_batch: int = 1,
 ) -> DataFrame:
     """Activity messages as a stream: topic_partition, message_offset, broker_time, payload.
 
     ``fmt="kafka"`` reads a topic (``subscribe`` and ``kafka.bootstrap.servers``
     in ``options``, starting at the latest offset by default); otherwise
-    ``source`` is a folder that receives message files, read a few files per
-    micro-batch in the order they arrive.
+    ``source`` is a folder that receives message files, and a micro-batch takes
+    all that have arrived.
     """
     if fmt == "kafka":
         opts = {"startingOffsets": "latest", **(options or {})}
@@ -33,44 +34,40 @@ def read_message_stream(
             F.col("timestamp").alias("broker_time"),
             F.col("value").cast("string").alias("payload"),
         )
-    return (
-        spark.readStream.schema(MESSAGES)
-        .format(fmt)
-        .options(**(options or {}))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(source)
-    )
+    return spark.readStream.schema(MESSAGES).format(fmt).options(**(options or {})).load(source)
 
 
-def broker_time_slices(messages: DataFrame, slices: int) -> list[tuple]:
-    """Boundaries that cut a recorded topic into ``slices`` parts of similar size by broker time."""
+def equal_slices(messages: DataFrame, slices: int) -> list[dt.datetime]:
+    """Broker times that cut a recorded topic into ``slices`` parts of similar size."""
     probs = [i / slices for i in range(1, slices)]
-    cuts = messages.agg(F.percentile_approx("broker_time", probs, 10000).alias("q")).first().q or []
-    bounds = sorted(set(cuts))
-    lows = [None] + bounds
-    highs = bounds + [None]
-    return list(zip(lows, highs))
+    return sorted(set(messages.agg(F.percentile_approx("broker_time", probs, 10000)).first()[0] or []))
 
 
-def replay_slices(messages: DataFrame, folder: str, slices: int, files_per_slice: int = 1) -> Iterator[int]:
-    """Publish a recorded topic into ``folder`` one broker-time slice at a time.
+def daily_slices(messages: DataFrame, hour: int = 12) -> list[dt.datetime]:
+    """Broker times that cut a recorded topic each day at ``hour``; days without messages are passed over."""
+    shift = F.make_dt_interval(hours=F.lit(hour))
+    days = messages.select((F.date_trunc("day", F.col("broker_time") - shift) + shift).alias("day")).distinct()
+    return sorted(r.day for r in days.collect())[1:]
 
-    Each slice is written as ``files_per_slice`` files, sorted by broker time,
-    partition and offset, and the generator yields after each, so the caller can
-    let the consuming stream take it as one micro-batch (read with the same
-    number of files per trigger) before the next slice lands. Large backfills
-    raise ``files_per_slice`` so that a slice is written and read by many tasks.
+
+def replay(messages: DataFrame, folder: str, cuts: Sequence[dt.datetime]) -> Iterator[int]:
+    """Publish a recorded topic into ``folder``, one slice of broker time after the other.
+
+    A slice starts at its cut and ends before the next one. It is written by as many
+    tasks as Spark reads it with, and the generator yields after each. Let the
+    consuming query run only then (see :func:`catch_up`): it finds the whole slice
+    and reads it as one micro-batch, again with many tasks.
     """
-    for i, (lo, hi) in enumerate(broker_time_slices(messages, slices)):
+    for i, (lo, hi) in enumerate(zip([None, *cuts], [*cuts, None])):
         part = messages
         if lo is not None:
-            part = part.where(F.col("broker_time") > F.lit(lo))
+            part = part.where(F.col("broker_time") >= F.lit(lo))
         if hi is not None:
-            part = part.where(F.col("broker_time") <= F.lit(hi))
-        (
-            part.repartitionByRange(files_per_slice, "broker_time", "topic_partition", "message_offset")
-            .sortWithinPartitions("broker_time", "topic_partition", "message_offset")
-            .write.mode("append")
-            .parquet(folder)
-        )
+            part = part.where(F.col("broker_time") < F.lit(hi))
+        part.write.mode("append").parquet(folder)
         yield i
+
+
+def catch_up(start: Callable[..., StreamingQuery]) -> None:
+    """Start a query from its checkpoint, let it take all that has arrived, and wait until it ends."""
+    start(trigger={"availableNow": True}).awaitTermination()

@@ -52,6 +52,7 @@ def test_decode_drops_bad_messages(spark):
         _msg(6, json.dumps({"event_id": "x", "event_ts": None})),
         _msg(7, json.dumps({"event_id": "x", "event_ts": "1777"})),
         _msg(8, _event(dt.datetime(2026, 5, 20, 10, 0), client_version="2")),
+        _msg(9, good + ',"x":2'), _msg(10, good + "," + good), _msg(11, good + "]"), _msg(12, good + ","),
     ]
     got = decode_events(spark.createDataFrame(rows, MESSAGES)).collect()
     assert sorted(r.message_offset for r in got) == [0, 8]

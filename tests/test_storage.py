@@ -38,7 +38,7 @@ def test_run_date_selectors(spark, tmp_path, selector, days):
     assert sorted(r.id for r in scan_raw(spark, str(tmp_path / "raw"), selector).collect()) == days
 
 
-@pytest.mark.parametrize("selector", ["yesterday", "2026/05/19", "2026-05-{18", "2026_05_19"])
+@pytest.mark.parametrize("selector", ["yesterday", "2026/05/19", "2026-05-{18", "2026_05_19", "20260519", "2026-5-19", "2026-05"])
 def test_unreadable_run_date_is_an_error(spark, tmp_path, selector):
     spark.createDataFrame([(1, DAY)], "id long, ingestion_date date").write.parquet(str(tmp_path / "raw"))
     with pytest.raises(ValueError):
