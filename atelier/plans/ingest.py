@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from atelier.operators.quality import Rule, suite_outcomes, summary, validate
 from atelier.plans.quality import (
+    MAX_LOAD_ROWS,
     PROFILE_CHECKS,
     PROFILES_DATASET,
     SUBMISSION_CHECKS,
@@ -50,13 +51,15 @@ class Load:
         self.suite = suite
 
 
-def submissions_load(max_rows: int | None = None) -> Load:
-    suite = submission_suite() if max_rows is None else submission_suite(max_rows)
+def submissions_load(max_rows: int | None = MAX_LOAD_ROWS) -> Load:
+    """The submission load; with ``max_rows`` None a batch may have any size."""
+    suite = submission_suite(max_rows)
     return Load(SUBMISSIONS_JOB, SUBMISSIONS_DATASET, "gallery_engagement", "artwork_submissions", suite)
 
 
-def profiles_load(max_rows: int | None = None) -> Load:
-    suite = profile_suite() if max_rows is None else profile_suite(max_rows)
+def profiles_load(max_rows: int | None = MAX_LOAD_ROWS) -> Load:
+    """The profile load; with ``max_rows`` None an export may have any size."""
+    suite = profile_suite(max_rows)
     return Load(PROFILES_JOB, PROFILES_DATASET, "young_artist_profile", "artist_profiles", suite)
 
 

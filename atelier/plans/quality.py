@@ -31,7 +31,7 @@ TECHNIQUES = ["watercolor", "gouache", "digital", "pencil", "acrylic", "mixed_me
 AGE_GROUPS = ["6-9", "10-13", "14-17"]
 
 
-def submission_suite(max_rows: int = MAX_LOAD_ROWS) -> list[Rule]:
+def submission_suite(max_rows: int | None = MAX_LOAD_ROWS) -> list[Rule]:
     return [
         Rule.of(ROW_COUNT, min_value=1, max_value=max_rows),
         Rule.of(NOT_NULL, column="submission_id"),
@@ -43,7 +43,7 @@ def submission_suite(max_rows: int = MAX_LOAD_ROWS) -> list[Rule]:
     ]
 
 
-def profile_suite(max_rows: int = MAX_LOAD_ROWS) -> list[Rule]:
+def profile_suite(max_rows: int | None = MAX_LOAD_ROWS) -> list[Rule]:
     return [
         Rule.of(ROW_COUNT, min_value=1, max_value=max_rows),
         Rule.of(NOT_NULL, column="artist_id"),
