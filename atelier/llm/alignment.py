@@ -29,7 +29,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 #: How the byte-level model splits a text before it merges.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words of such length merge in quadratic time in the faster of the byte-level encoders.
-LONG_WORD = re.compile(r"\S{1000}|\s{1000}")
+LONG_WORD = re.compile(r"\s(?:\S{1000}|\s{1000})")
 #: Where a long text may be cut, so that no token crosses.
 CUT = re.compile(r"(?<=\S)(?=[ \n])")
 STRETCH_CHARS = 1 << 19
@@ -81,12 +81,17 @@ class Tokens:
         #: Each id as text with what follows it: a comma inside a group, else ``last``.
         self.names = np.array([b"%d%c" % (i, c) for c in (b",", last) for i in range(len(tokens))], object)
 
-    def ends(self, ids: np.ndarray, text: bytes) -> np.ndarray | None:
-        """The byte after each token, or None if the tokens joined are not ``text``."""
+    def ends(self, ids: np.ndarray, text: bytes, lossless: bool = False) -> np.ndarray | None:
+        """The byte after each token, or None if the tokens joined are not ``text``.
+
+        The tokens of a ``lossless`` tokenizer differ from the text only where they miss some of it.
+        """
         sizes = self.sizes[ids]
         ends = np.cumsum(sizes)
         if len(ids) == 0 or ends[-1] != len(text):
             return None
+        if lossless:
+            return ends
         at = np.repeat(self.starts[ids] - ends + sizes, sizes) + np.arange(len(text))
         return ends if self.data[at].tobytes() == text else None
 
@@ -119,16 +124,16 @@ class TokenPair:
     def encode(self, part: str) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a part of a text that starts with white space."""
         if LONG_WORD.search(part):
-            a = self.byte_level.encode(part, add_special_tokens=False).ids
+            a = np.array(self.byte_level.encode(part, add_special_tokens=False).ids, np.int64)
         else:
-            a = self.fast.encode_ordinary(part)
+            a = self.fast.encode_to_numpy(part, disallowed_special=()).astype(np.int64)
         if part == " ":
             b = [self.mark]
         elif part[0] == " ":  # the tokenizer puts this space before the text itself
             b = self.pieces.encode(part[1:])
         else:
             b = self.pieces.encode("\n" + part)[2:]
-        return np.array(a, np.int64), np.array(b, np.int64)
+        return a, np.array(b, np.int64)
 
     def align(self, text: str) -> tuple[int, int, int, str, bytes]:
         """Tokens of either side, groups, their digest, and the pair of ids linked at the end of each group."""
@@ -141,7 +146,7 @@ class TokenPair:
             part = text[at:end]
             a, b = self.encode(part)
             raw = part.encode()
-            ends_a, ends_b = self.a.ends(a, raw), self.b.ends(b, raw)
+            ends_a, ends_b = self.a.ends(a, raw, lossless=True), self.b.ends(b, raw)
             if ends_a is None or ends_b is None:
                 return _NOTHING
             last_a, last_b = np.ones(len(a), bool), np.ones(len(b), bool)
