@@ -14,13 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atelier.llm.components import stored
 from atelier.llm.words import split_words
 
 NGRAM = 10
 #: Most windows broadcast at once; a larger benchmark is scanned for in several passes.
 WINDOWS_PER_PASS = 500_000
 
-_HITS = "doc_id long, n_words long, spans array<struct<first:long,last:long>>, items array<long>"
+#: What a scan adds to a document: its words, the word spans hit, and the items they come from.
+FOUND = "_contamination"
+_FOUND = "n_words long, spans array<struct<first:long,last:long>>, items array<long>"
+_SPANS = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
 
 
 def _item_windows(n: int):
@@ -53,12 +57,21 @@ def _index(rows: list) -> dict[int, tuple[np.ndarray, dict[bytes, list[int]]]]:
     return {size: (np.unique(_phrase_hashes(list(x), size)), x) for size, x in sizes.items()}
 
 
-def _scan(index):
+def _scan(index, text: int):
+    """Add the hits of one broadcast ``index`` to those found before, which the last column holds; ``text`` is a column."""
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, end, words in split_words(batch.column(1)):
+            before = batch.column(batch.num_columns - 1).to_pylist()
+            n_words, spans, all_items = [], [], []
+            for row, end, words in split_words(batch.column(text)):
                 hit_words = np.zeros(len(words.hashes) + 1, np.int64)
                 items: dict[int, set[int]] = {}
+                for doc, found in enumerate(before[row:end]):
+                    for span in found["spans"]:
+                        hit_words[words.offsets[doc] + span["first"]] += 1
+                        hit_words[words.offsets[doc] + span["last"] + 1] -= 1
+                        items.setdefault(doc, set()).update(found["items"])
                 for size, (known, phrases) in index.value.items():
                     hashes, first = words.windows(size)
                     at = np.searchsorted(known, hashes)
@@ -72,7 +85,6 @@ def _scan(index):
                             hit_words[word + size] -= 1
                             items.setdefault(doc, set()).update(found)
                 covered = np.cumsum(hit_words)[:-1] > 0
-                spans = []
                 for doc in range(end - row):
                     a, b = words.offsets[doc], words.offsets[doc + 1]
                     if doc not in items:
@@ -80,51 +92,28 @@ def _scan(index):
                         continue
                     edges = np.flatnonzero(np.diff(np.concatenate(([0], covered[a:b], [0])).astype(np.int8)))
                     spans.append([{"first": f, "last": t - 1} for f, t in edges.reshape(-1, 2).tolist()])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(row, end - row),
-                        pa.array(np.diff(words.offsets), pa.int64()),
-                        pa.array(spans, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))),
-                        pa.array([sorted(items.get(d, ())) for d in range(end - row)], pa.list_(pa.int64())),
-                    ],
-                    ["doc_id", "n_words", "spans", "items"],
-                )
+                n_words += np.diff(words.offsets).tolist()
+                all_items += [sorted(items.get(d, ())) for d in range(end - row)]
+            found = [pa.array(n_words, pa.int64()), pa.array(spans, _SPANS), pa.array(all_items, pa.list_(pa.int64()))]
+            found = pa.StructArray.from_arrays(found, ["n_words", "spans", "items"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], found], batch.schema.names)
 
     return scan
 
 
-def _joined_spans(spans):
-    """Sorted spans with overlapping and touching ones joined."""
-    empty = F.array().cast("array<struct<first:long,last:long>>")
-    return F.aggregate(
-        F.array_sort(spans),
-        empty,
-        lambda done, x: F.when(
-            (F.size(done) > 0) & (F.element_at(done, -1)["last"] + 1 >= x["first"]),
-            F.concat(
-                F.slice(done, 1, F.size(done) - 1),
-                F.array(
-                    F.struct(
-                        F.element_at(done, -1)["first"].alias("first"),
-                        F.greatest(F.element_at(done, -1)["last"], x["last"]).alias("last"),
-                    )
-                ),
-            ),
-        ).otherwise(F.concat(done, F.array(x))),
-    )
-
-
-def find_contamination(
+def mark_contamination(
     docs: DataFrame, benchmark: DataFrame, n: int = NGRAM, windows_per_pass: int = WINDOWS_PER_PASS
 ) -> DataFrame:
-    """Per document: its words, the word spans that occur in the benchmark, and the items they come from.
-
-    ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns
-    are ignored. A null text has no words. Repeated benchmark rows count once,
-    items without an id mark spans but are not listed, and an empty benchmark
-    marks nothing. A benchmark of more than ``windows_per_pass`` windows is
-    scanned for slice by slice and the findings are joined, so what is broadcast
-    stays bounded.
+    """``docs`` with one more column, ``FOUND``: n_words, the spans of words that occur in the benchmark, and their items.
+
+    ``docs`` needs a text and ``benchmark`` item_id and text. A null text has no
+    words. Repeated benchmark rows count once, items without an id mark spans but
+    are not listed, and an empty benchmark marks nothing. Each row of ``docs`` is
+    marked by itself, whatever its other columns hold.
+
+    A benchmark of more than ``windows_per_pass`` windows is scanned for slice by
+    slice, so that what is broadcast stays bounded; every pass adds to the rows as
+    the one before stored them.
     """
     windows = (
         benchmark.select(F.col("item_id").cast("long"), F.col("text"))
@@ -133,19 +122,21 @@ def find_contamination(
         .agg(F.collect_set("item_id").alias("items"))
     )
     passes = max(1, -(-windows.count() // windows_per_pass))
-    found = None
+    nothing = F.from_json(F.lit('{"n_words": 0, "spans": [], "items": []}'), _FOUND)
+    rows = docs.withColumn(FOUND, nothing)
     for k in range(passes):
-        rows = windows.where(F.pmod(F.xxhash64("phrase"), F.lit(passes)) == k).collect()
-        index = docs.sparkSession.sparkContext.broadcast(_index([tuple(r) for r in rows]))
-        hits = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_scan(index), _HITS)
-        found = hits if found is None else found.unionByName(hits)
-    if passes == 1:
-        return found
-    return found.groupBy("doc_id").agg(
-        F.first("n_words").alias("n_words"),
-        _joined_spans(F.flatten(F.collect_list("spans"))).alias("spans"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
-    )
+        known = windows.where(F.pmod(F.xxhash64("phrase"), F.lit(passes)) == k).collect()
+        index = docs.sparkSession.sparkContext.broadcast(_index([tuple(r) for r in known]))
+        rows = (stored(rows, "marked") if k else rows).mapInArrow(_scan(index, docs.columns.index("text")), rows.schema)
+    return rows
+
+
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, n: int = NGRAM, windows_per_pass: int = WINDOWS_PER_PASS
+) -> DataFrame:
+    """The doc_id of every document and what :func:`mark_contamination` finds in it, as columns."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return mark_contamination(texts, benchmark, n, windows_per_pass).select("doc_id", f"{FOUND}.*")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, n: int = NGRAM) -> DataFrame:
@@ -162,47 +153,49 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, n: int = NGRAM)
     )
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, spans = batch.column(1), batch.column(2)
-        out = texts.to_pylist()
-        for row, end, words in split_words(texts):
-            for doc in range(row, end):
-                found = spans[doc].as_py()
-                if not found:
-                    continue
-                first, at, raw, kept = words.offsets[doc - row], 0, out[doc].encode(), []
-                start = words.text_starts[doc - row]
-                for span in found:
-                    kept.append(raw[at : words.starts[first + span["first"]] - start])
-                    at = words.ends[first + span["last"]] - start
-                out[doc] = b"".join([*kept, raw[at:]]).decode()
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.string())], ["doc_id", "text"])
+def _cut(text: int):
+    """Cut the spans found, which the last column holds, out of the column ``text``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [f["spans"] for f in batch.column(batch.num_columns - 1).to_pylist()]
+            out = batch.column(text).to_pylist()
+            for row, end, words in split_words(batch.column(text)):
+                for doc in range(row, end):
+                    if not found[doc]:
+                        continue
+                    first, at, raw, kept = words.offsets[doc - row], 0, out[doc].encode(), []
+                    start = words.text_starts[doc - row]
+                    for span in found[doc]:
+                        kept.append(raw[at : words.starts[first + span["first"]] - start])
+                        at = words.ends[first + span["last"]] - start
+                    out[doc] = b"".join([*kept, raw[at:]]).decode()
+            columns = list(batch.columns)
+            columns[text] = pa.array(out, pa.string())
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+
+    return cut
 
 
 def remove_contamination(
-    docs: DataFrame, benchmark: DataFrame, n: int = NGRAM, remove: str = "documents"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    n: int = NGRAM,
+    remove: str = "documents",
+    windows_per_pass: int = WINDOWS_PER_PASS,
 ) -> DataFrame:
     """``docs`` without its benchmark passages.
 
-    ``remove="documents"`` drops every document with a hit, ``remove="spans"``
-    keeps the document and cuts the hit words out of its text. Other columns
-    stay as they are; doc_id must be unique.
+    ``remove="documents"`` drops every row with a hit, ``remove="spans"`` keeps it
+    and cuts the hit words out of its text. Other columns stay as they are. Rows
+    are judged one by one, so repeated and missing doc_ids make no difference.
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
-    hits = find_contamination(docs, benchmark, n).where(F.size("spans") > 0)
+    marked = mark_contamination(docs, benchmark, n, windows_per_pass)
     if remove == "documents":
-        return docs.join(hits.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-    cut = (
-        docs.select("doc_id", "text")
-        .join(hits.select("doc_id", "spans"), "doc_id")
-        .select("doc_id", "text", "spans")
-        .mapInArrow(_cut, "doc_id long, text string")
-        .select("doc_id", F.struct("text").alias("_cut"))
-    )
-    text = F.when(F.col("_cut").isNotNull(), F.col("_cut.text")).otherwise(F.col("text"))
-    return docs.join(cut, "doc_id", "left").withColumn("text", text).select(docs.columns)
+        return marked.where(F.size(f"{FOUND}.spans") == 0).select(docs.columns)
+    return marked.mapInArrow(_cut(docs.columns.index("text")), marked.schema).select(docs.columns)
 
 
 def contamination_job(spark: SparkSession, root: str) -> DataFrame:

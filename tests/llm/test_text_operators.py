@@ -78,6 +78,17 @@ def test_remove_contamination(spark):
     assert decontamination.contamination_report(docs, benchmark.limit(0)).where("contaminated").count() == 0
 
 
+@pytest.mark.parametrize("windows_per_pass", [500_000, 3])
+def test_rows_without_or_with_repeated_ids_are_judged_each(spark, windows_per_pass):
+    benchmark = spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string")
+    rows = [(None, "one two three four", 1), (None, "clean", 2), (7, "three four five six", 3), (7, "clean too", 4), (7, "clean too", 4), (8, None, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, items int").repartition(2)
+    keep = lambda how: decontamination.remove_contamination(docs, benchmark, 4, how, windows_per_pass).collect()
+    assert sorted(r["items"] for r in keep("documents")) == [2, 4, 4, 5]
+    assert sorted((r["items"], r.text) for r in keep("spans") if r.text is not None) == [(1, ""), (2, "clean"), (3, ""), (4, "clean too"), (4, "clean too")]
+    assert decontamination.find_contamination(docs, benchmark, 4, windows_per_pass).count() == 6
+
+
 def without_passages(docs, min_words):
     """Every line covered by a long enough run of lines that begins at an earlier place too."""
     texts = [(d, t, [] if t is None else t.split("\n")) for d, t in sorted(docs)]
