@@ -185,7 +185,7 @@ def _sample(docs: DataFrame, labels: DataFrame, toxic: int, size: int) -> DataFr
     rows = labels.where(F.col("toxic") == toxic).select(F.col("doc_id").cast("long").alias("doc_id"), "toxic")
     rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(5)) < 4)
     chosen = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
-    return docs.join(F.broadcast(chosen), "doc_id")  # at most ``size`` ids
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most ``size`` ids
 
 
 def _training_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,20 +254,27 @@ def _calibrate(margins: DataFrame, labels: DataFrame, trained: np.ndarray, kinds
     return scale, {x: _best_threshold(*(v[langs == x] for v in (scores, clean, toxic))) for x in sorted(set(langs))}
 
 
-def _fit_and_score(docs: DataFrame, labels: DataFrame) -> tuple[Network | None, dict[str, float], DataFrame]:
-    """What ``fit`` returns, and doc_id, lang and score of every document, each scored once."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text")
+def _fit_and_score(
+    docs: DataFrame, labels: DataFrame, keep: bool = False
+) -> tuple[Network | None, dict[str, float], DataFrame]:
+    """What ``fit`` returns, and doc_id, lang and score of every document, each scored once.
+
+    With ``keep`` the whole document comes along, as the struct ``row``.
+    """
+    kept = [F.struct(*docs.columns).alias("row")] if keep else []
+    docs = docs.select(*kept, F.col("doc_id").cast("long").alias("doc_id"), "lang", "text")
+    kept = ["row"] * keep
     rows = _sample(docs, labels, 1, TOXIC_SAMPLE).union(_sample(docs, labels, 0, CLEAN_SAMPLE))
     rows = rows.select("text", F.col("toxic").cast("int"), "doc_id").mapInArrow(
         _training_words, "words array<int>, toxic int, doc_id long"
     )
     found = rows.repartition(1).mapInArrow(_train_sample, "trained binary").collect()
     if not found:
-        return None, {}, docs.select("doc_id", "lang", F.lit(0.0).alias("score"))
+        return None, {}, docs.select(*kept, "doc_id", "lang", F.lit(0.0).alias("score"))
     network, trained, kinds = pickle.loads(found[0]["trained"])
     margins = stored(_margins(docs, network), "toxicity-margins")
     network.scale, thresholds = _calibrate(margins, labels, trained, kinds)
-    return network, thresholds, margins.select("doc_id", "lang", _score(network.scale))
+    return network, thresholds, margins.select(*kept, "doc_id", "lang", _score(network.scale))
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> tuple[Network | None, dict[str, float]]:
@@ -293,25 +300,25 @@ def held_out(doc_id="doc_id"):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
 
 
-def flag_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with score and rejected: whether it reaches the threshold of the document's language.
+def flag_toxic(docs: DataFrame, labels: DataFrame, keep: bool = False) -> DataFrame:
+    """Each document's score and rejected: whether it reaches the threshold of the document's language.
 
     Only labels outside the held-out third are learned from. Neither labels nor
     language, source or doc_id enter a score. A language without labelled toxic
-    documents gets the threshold 0.7.
+    documents gets the threshold 0.7. With ``keep`` the whole document comes
+    along, as the struct ``row``.
     """
-    _, thresholds, scored = _fit_and_score(docs, labels.where(~held_out()))
+    _, thresholds, scored = _fit_and_score(docs, labels.where(~held_out()), keep)
     limit = F.lit(THRESHOLD)
     for lang, threshold in thresholds.items():
         limit = F.when(F.coalesce("lang", F.lit("")) == lang, threshold).otherwise(limit)
-    scored = scored.select("doc_id", "score", limit.alias("threshold"))
+    scored = scored.select(*["row"] * keep, "doc_id", "score", limit.alias("threshold"))
     return scored.withColumn("rejected", F.col("score") >= F.col("threshold"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents rejected as toxic."""
-    rejected = flag_toxic(docs, labels).where("rejected").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows rejected as toxic, each judged by its own text, with or without a doc_id."""
+    return flag_toxic(docs, labels, keep=True).where("NOT rejected").select("row.*")
 
 
 def toxicity_job(spark: SparkSession, root: str) -> DataFrame:

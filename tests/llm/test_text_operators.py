@@ -180,6 +180,13 @@ def test_toxicity_on_held_out_documents(spark):
     kept = toxicity.drop_toxic(docs, labels)
     assert kept.columns == docs.columns and 400 < kept.count() < 500
     assert toxicity.drop_toxic(docs, labels.limit(0)).count() == docs.count()
+    # Documents without a doc_id, and repeated ones, are judged by their texts.
+    worst, best = (next(t for i, t, y in rows if y == kind and i in held) for kind in (1, 0))
+    more = docs.unionByName(
+        spark.createDataFrame([(None, worst), (None, best), (None, best)], "doc_id long, text string"), allowMissingColumns=True
+    )
+    without_id = toxicity.drop_toxic(more, labels).where("doc_id IS NULL").collect()
+    assert [r.text for r in without_id] == [best, best]
 
 
 def test_toxicity_thresholds_follow_the_mix_of_all_labels(spark, monkeypatch):
