@@ -78,9 +78,18 @@ def engagement_mart(events: DataFrame, attrs: DataFrame) -> DataFrame:
     join to the artwork attributes meets one row per artwork and day rather than
     every event.
     """
-    per_artwork = events.groupBy(
-        F.to_date("event_time").alias("event_date"), "exhibition_id", "artwork_id"
-    ).agg(count_type(VIEW).alias("views"), count_type(LIKE).alias("likes"))
+    return mart_of(views_per_artwork(events), attrs)
+
+
+def views_per_artwork(events: DataFrame) -> DataFrame:
+    """Views and likes per day, exhibition and artwork."""
+    return events.groupBy(F.to_date("event_time").alias("event_date"), "exhibition_id", "artwork_id").agg(
+        count_type(VIEW).alias("views"), count_type(LIKE).alias("likes")
+    )
+
+
+def mart_of(per_artwork: DataFrame, attrs: DataFrame) -> DataFrame:
+    """The mart from :func:`views_per_artwork` and the artworks' attributes."""
     joined = per_artwork.join(attrs, "artwork_id", "left")
     return joined.groupBy(*MART_KEYS).agg(
         F.count_distinct("submission_artist_id").alias("student_count"),
