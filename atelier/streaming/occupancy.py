@@ -103,19 +103,25 @@ def start_occupancy_stream(
     messages: DataFrame,
     checkpoint: str,
     serving_path: str,
-    topic_path: str,
+    topic_path: str | None,
     watermark: str = WATERMARK,
     trigger: dict | None = None,
     query_name: str | None = None,
+    topic_format: str = "json",
+    topic_options: dict | None = None,
 ) -> StreamingQuery:
-    """Start the occupancy stream: closed windows go to the aggregate topic and the serving table."""
+    """Start the occupancy stream: closed windows go to the aggregate topic and the serving table.
+
+    The topic is the folder ``topic_path``, or with ``topic_format="kafka"`` the one
+    that ``topic_options`` name (``topic`` and ``kafka.bootstrap.servers``).
+    """
     spark = messages.sparkSession
     ensure_serving(spark, serving_path)
 
     def emit(parts: DataFrame, batch_id: int) -> None:
         batch = add_parts(parts).persist()
         try:
-            write_messages(encode_windows(batch), topic_path)
+            write_messages(encode_windows(batch), topic_path, topic_format, topic_options)
             store_new_rows(batch.withColumn("inserted_at", F.current_timestamp()), serving_path, unique=True)
         finally:
             batch.unpersist()
@@ -152,16 +158,19 @@ def start_serving_loader(
     return writer.start()
 
 
-def read_window_message_stream(spark: SparkSession, topic_path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Aggregate messages from a topic folder as a stream of ``value`` text.
+def read_window_message_stream(
+    spark: SparkSession, topic_path: str | None, fmt: str = "json", options: dict | None = None
+) -> DataFrame:
+    """Aggregate messages as a stream of ``value`` text, from a topic folder or from Kafka (``fmt="kafka"``).
 
-    The loader needs no order among messages, so by default each micro-batch
-    takes every file that has arrived.
+    The loader needs no order among messages, so each micro-batch takes all that
+    have arrived. From Kafka it starts at the earliest message by default: what is
+    stored already adds nothing.
     """
-    reader = spark.readStream.schema("key string, value string")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.json(topic_path).select("value")
+    if fmt == "kafka":
+        stream = spark.readStream.format("kafka").options(**{"startingOffsets": "earliest", **(options or {})}).load()
+        return stream.select(F.col("value").cast("string").alias("value"))
+    return spark.readStream.schema("key string, value string").options(**(options or {})).json(topic_path).select("value")
 
 
 def read_window_messages(spark: SparkSession, topic_path: str) -> DataFrame:

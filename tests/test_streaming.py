@@ -1,10 +1,12 @@
 import datetime as dt
 import json
 import os
+from unittest.mock import MagicMock
 
 from pyspark.sql import functions as F
 
 from atelier.schemas import MESSAGES
+from atelier.sources.messages import write_messages
 from atelier.streaming import archive
 from atelier.streaming import occupancy as stream
 from atelier.streaming.sources import read_message_stream
@@ -136,3 +138,18 @@ def test_approximate_stream_with_rocksdb_state(spark, tmp_path):
         assert got["10:00"] == 3 and got["09:56"] == 1
     finally:
         spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_aggregate_topic_options_reach_kafka(spark):
+    servers = {"kafka.bootstrap.servers": "broker:9092"}
+    session, windows = MagicMock(), MagicMock()  # stand-ins: no broker is needed
+    stream.read_window_message_stream(session, None, "kafka", {**servers, "subscribe": "gallery.occupancy"})
+    session.readStream.format.assert_called_once_with("kafka")
+    session.readStream.format().options.assert_called_once_with(
+        **servers, subscribe="gallery.occupancy", startingOffsets="earliest"
+    )
+    write_messages(windows, None, "kafka", {**servers, "topic": "gallery.occupancy"})
+    writer = windows.select().write.mode().format
+    writer.assert_called_once_with("kafka")
+    writer().options.assert_called_once_with(**servers, topic="gallery.occupancy")
+    writer().options().save.assert_called_once_with()
