@@ -24,6 +24,12 @@ def latest_per_key(
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` rows per ``keys`` under ``order``, with their ``rank`` from 1; reduced before the shuffle too."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
 def tie_break(df: DataFrame, exclude: Sequence[str], digest: Sequence[str] = ()) -> list[Column]:
     """A total order over the remaining columns, so that ties resolve the same way every run.
 

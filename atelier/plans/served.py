@@ -5,13 +5,17 @@ A replay may store a window again, so a window can have several rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from atelier.plans.occupancy import ROOM_CAPACITY
-from atelier.session import use_utc
+from atelier.operators.dedup import latest_per_key
+from atelier.plans.occupancy import OCCUPANCY_CTE, ROOM_CAPACITY, occupancy_batch_job
+from atelier.schemas import SERVING_OCCUPANCY
+from atelier.session import fresh_dir, use_utc
 from atelier.sources import tables
+from atelier.sources.lakehouse_tables import replace_table
+from atelier.streaming.occupancy import DAY_COLUMN, read_serving
 
 WINDOW_KEY = ["window_start", "exhibition_id", "room_id"]
 LATENCY_LIMIT_SECONDS = 120
@@ -58,6 +62,37 @@ def crowded_periods(stored: DataFrame, capacity: int = ROOM_CAPACITY) -> DataFra
     )
 
 
+def rebuilt_windows(stored: DataFrame, windows: DataFrame, stored_at: Column | None = None) -> DataFrame:
+    """One row for each stored window, with newly counted ``windows`` added or put in place of their old rows.
+
+    Of a window stored several times the latest row stays, of equally late ones
+    that with the greatest counts. It keeps its inserted_at; added windows get
+    ``stored_at``, by default the time of the job. NULL is a room like any other.
+    """
+    columns = SERVING_OCCUPANCY.fieldNames()
+    now = stored_at if stored_at is not None else F.current_timestamp()
+    added = windows.withColumns({"inserted_at": now, "_new": F.lit(True)})
+    rows = stored.select(*columns, F.lit(False).alias("_new")).unionByName(added)
+    counts = ["active_visitors", "views", "likes", "submissions_started", "window_end"]
+    return latest_per_key(rows, WINDOW_KEY, [F.desc(c) for c in ("_new", "inserted_at", *counts)]).select(*columns)
+
+
+def replace_serving(windows: DataFrame, warehouse: str) -> str:
+    """Store ``windows`` as the whole serving table, in folders by day and sorted by window and room; returns its path."""
+    days = windows.withColumn(DAY_COLUMN, F.to_date("window_start")).orderBy(DAY_COLUMN, *WINDOW_KEY)
+    return replace_table(days, warehouse, tables.SERVED_WINDOWS, partition_by=[DAY_COLUMN])
+
+
+def rebuild_serving(spark: SparkSession, root: str) -> str:
+    """Rebuild the serving table from the windows and messages under ``root``; returns its path."""
+    stored = tables.read_table(use_utc(spark), root, tables.SERVED_WINDOWS)
+    return replace_serving(rebuilt_windows(stored, occupancy_batch_job(spark, root)), fresh_dir(spark, "serving"))
+
+
+def serving_rebuild_job(spark: SparkSession, root: str) -> DataFrame:
+    return read_serving(spark, rebuild_serving(spark, root))
+
+
 def latency_check_job(spark: SparkSession, root: str) -> DataFrame:
     return latency_check(tables.read_table(use_utc(spark), root, tables.SERVED_WINDOWS))
 
@@ -88,3 +123,19 @@ WITH ranked AS (
 SELECT exhibition_id, room_id, min(window_start) AS period_start, max(window_start) + INTERVAL 5 MINUTE AS period_end,
        count(*) AS window_count, max(active_visitors) AS peak_visitors
 FROM crowded GROUP BY exhibition_id, room_id, run"""
+
+
+# Windows counted from messages carry the time 2026-06-01 as their inserted_at.
+SERVING_REBUILD_SQL = (
+    OCCUPANCY_CTE
+    + """, delivered AS (
+  SELECT *, false AS new FROM served_windows
+  UNION ALL BY NAME SELECT *, TIMESTAMPTZ '2026-06-01 00:00:00+00' AS inserted_at, true AS new FROM occupancy
+)
+SELECT window_start, window_end, exhibition_id, room_id, active_visitors, views, likes, submissions_started, inserted_at
+FROM delivered
+QUALIFY row_number() OVER (
+  PARTITION BY window_start, exhibition_id, room_id
+  ORDER BY new DESC, inserted_at DESC, active_visitors DESC NULLS LAST, views DESC NULLS LAST, likes DESC NULLS LAST,
+           submissions_started DESC NULLS LAST, window_end DESC NULLS LAST) = 1"""
+)

@@ -42,6 +42,9 @@ def replace_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+    if partition_by and df.sparkSession.read.schema(df.schema).parquet(path).isEmpty():
+        # No row, no folder: one empty file tells the columns.
+        df.sparkSession.createDataFrame([], df.schema).write.mode("append").parquet(path)
     point_table(df.sparkSession, name, path)
     return path
 
