@@ -5,7 +5,8 @@ flattens the content: texts stay, and images, audio and documents leave
 ``<|image|>``, ``<|audio|>`` or ``<|document|>`` in their place, while their
 references and the tokens they expand to are recorded in the same order. A text
 cannot forge a mark, because ``<|`` inside it gets a backslash, ``<\|``, and what
-already looks like that gets one more; reading back removes one.
+already looks like that gets one more; reading back removes one. Texts that
+follow each other count as one, so no mark can be split over them.
 
 Everything is DataFrame operations.
 """
@@ -24,7 +25,14 @@ IMAGE_TILE_PIXELS = 28
 AUDIO_TOKENS_PER_SECOND = 25
 TOKENS_PER_PAGE = 512
 
-PARTS_TYPE = "array<struct<type:string,text:string,ref:string,width:int,height:int,seconds:double,pages:int>>"
+PART_TYPE = "struct<type:string,text:string,ref:string,width:int,height:int,seconds:double,pages:int>"
+PARTS_TYPE = f"array<{PART_TYPE}>"
+
+
+def text_part(text: Column) -> Column:
+    """A text as one part of a turn."""
+    others = (F.lit(None).alias(c) for c in ("ref", "width", "height", "seconds", "pages"))
+    return F.struct(F.lit("text").alias("type"), text.alias("text"), *others).cast(PART_TYPE)
 
 
 def escape(text: Column) -> Column:
@@ -35,10 +43,26 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
+def _is_attached(part: Column) -> Column:
+    return F.coalesce(part["type"], F.lit("text")).isin("image", "audio", "document")
+
+
+def _joined(parts: Column, ends: Column) -> Column:
+    """The parts with neighbouring texts joined; ``ends`` holds the places (from 0) of all attachments, and the number of parts."""
+
+    def stretch(end: Column, i: Column) -> Column:
+        """The text before an attachment, if there is any, and the attachment."""
+        start = F.when(i > 0, F.get(ends, i - 1) + 1).otherwise(F.lit(0))
+        text = F.array_join(F.transform(F.slice(parts, start + 1, end - start), lambda x: F.coalesce(x["text"], F.lit(""))), "")
+        return F.concat(F.when(end > start, F.array(text_part(text))).otherwise(F.array().cast(PARTS_TYPE)), F.slice(parts, end + 1, F.lit(1)))
+
+    return F.flatten(F.transform(ends, stretch))
+
+
 def _visit(part: Column) -> Column:
     """One part as its string, whether it is text, and what it refers to."""
     kind = F.coalesce(part["type"], F.lit("text"))
-    attached = kind.isin("image", "audio", "document")
+    attached = _is_attached(part)
     tiles = F.ceil(part["width"] / IMAGE_TILE_PIXELS) * F.ceil(part["height"] / IMAGE_TILE_PIXELS)
     tokens = (
         F.when(kind == "image", tiles)
@@ -72,9 +96,11 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     parts = F.coalesce(F.col("parts").cast(PARTS_TYPE), F.array().cast(PARTS_TYPE))
     head = F.concat(F.lit(TURN), escape(F.coalesce("role", F.lit(""))), F.lit(SAYS))
     order = W.partitionBy("conv_id").orderBy("turn", "role", "parts")
-    rows = turns.select(
-        "conv_id", "turn", "role", "parts", head.alias("head"), F.transform(parts, _visit).alias("content")
-    ).select(
+    places = F.transform(parts, lambda x, i: F.when(_is_attached(x), i))
+    ends = F.concat(F.filter(places, lambda i: i.isNotNull()), F.array(F.size(parts)))
+    rows = turns.select("conv_id", "turn", "role", "parts", head.alias("head"), ends.alias("ends"))
+    content = F.transform(_joined(parts, F.col("ends")), _visit)
+    rows = rows.select("conv_id", "turn", "role", "parts", "head", content.alias("content")).select(
         "conv_id",
         "role",
         "head",
@@ -138,8 +164,7 @@ def learned_text(formatted: Column, loss_mask: Column) -> Column:
 
 def text_turns(turns: DataFrame) -> DataFrame:
     """Plain turns (conv_id, turn, role, text) as turns of one text part each."""
-    part = F.struct(F.lit("text").alias("type"), F.col("text"), *(F.lit(None).alias(c) for c in ("ref", "width", "height", "seconds", "pages")))
-    return turns.select("conv_id", "turn", "role", F.array(part).cast(PARTS_TYPE).alias("parts"))
+    return turns.select("conv_id", "turn", "role", F.array(text_part(F.col("text"))).alias("parts"))
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

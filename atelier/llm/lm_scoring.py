@@ -68,19 +68,25 @@ def _count(part: tuple, docs: pa.Table, target: pa.Table) -> pa.Table:
 
 
 def ngram_losses(counts: DataFrame) -> DataFrame:
-    """key, target_loss and background_loss: the negative log probability of each n-gram's last byte after the others."""
+    """key, target_loss and background_loss: the negative log probability of each n-gram's last byte after the others.
 
-    def share(n: str, context: str) -> Column:
+    After four bytes that a model has never seen it goes by the last two alone,
+    and after two unseen bytes all next bytes have even odds, so the
+    probabilities of the next byte always sum to one.
+    """
+
+    def share(n: str, context: str, unseen: Column) -> Column:
         """A count's share of all with the same context, which has at most 256 of them."""
-        return F.coalesce(F.try_divide(F.col(n), F.sum(n).over(W.partitionBy(context))), F.lit(0.0))
+        return F.coalesce(F.try_divide(F.col(n), F.sum(n).over(W.partitionBy(context))), unseen)
 
     def loss(n: str) -> Column:
-        return -F.log(LONG_WEIGHT * share(n, "context") + SHORT_WEIGHT * F.col(f"short_{n}") + EVEN_WEIGHT / 256)
+        short = F.col(f"short_{n}")
+        return -F.log(LONG_WEIGHT * share(n, "context", short) + SHORT_WEIGHT * short + EVEN_WEIGHT / 256)
 
     short = F.col("key").bitwiseAND(0xFFFFFF).alias("short")
     trigrams = counts.groupBy(short).agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
     trigrams = trigrams.withColumn("context", F.shiftright("short", 8))
-    trigrams = trigrams.select("short", *(share(n, "context").alias(f"short_{n}") for n in ("n", "n_target")))
+    trigrams = trigrams.select("short", *(share(n, "context", F.lit(1 / 256)).alias(f"short_{n}") for n in ("n", "n_target")))
     known = counts.select("*", short, F.shiftright("key", 8).alias("context")).join(trigrams, "short")
     return known.select("key", loss("n_target").cast("float").alias("target_loss"), loss("n").cast("float").alias("background_loss"))
 

@@ -72,8 +72,12 @@ def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, quer
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
-def _vectors(frame: pd.DataFrame) -> np.ndarray:
-    return np.stack(frame["vector"].to_numpy()).astype(np.int64)
+def _vectors(frame: pd.DataFrame, width: int) -> np.ndarray:
+    """The vectors of a block as rows of ``width``, shorter ones filled up with zeros."""
+    lengths = frame["vector"].str.len().to_numpy()
+    out = np.zeros((len(frame), width), np.int64)
+    out[np.arange(width) < lengths[:, None]] = np.concatenate(frame["vector"].to_numpy())
+    return out
 
 
 def _search(k: int):
@@ -81,7 +85,8 @@ def _search(k: int):
         query, row, score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         if len(rows) and len(wanted):
             ids = rows["vec_id"].to_numpy()
-            query, row, score = search_block(_vectors(rows), ids, _vectors(wanted), wanted["vec_id"].to_numpy(), k)
+            width = max(int(frame["vector"].str.len().max()) for frame in (rows, wanted))
+            query, row, score = search_block(_vectors(rows, width), ids, _vectors(wanted, width), wanted["vec_id"].to_numpy(), k)
             query, row = wanted["vec_id"].to_numpy()[query], ids[row]
         return pd.DataFrame({"query_id": query, "vec_id": row, "score": score})
 
@@ -91,7 +96,8 @@ def _search(k: int):
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = K, scale: int = SCALE) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the highest inner product for each row of ``queries``.
 
-    Both have vec_id and embedding, all of one length; other columns are ignored.
+    Both have vec_id and embedding; other columns are ignored. Components that a
+    shorter vector lacks count as zero.
     Components count as floor(scale * x), so scores are exact integers. Equal
     scores rank by vec_id, and a query is no answer to itself. Vectors that are
     null or empty or hold null or non-finite components take no part. Queries

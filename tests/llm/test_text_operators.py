@@ -216,7 +216,8 @@ def mean_losses(texts, chosen):
             contexts[n][gram[:-1]] += count
 
     def loss(gram):
-        long, short = (counts[n][gram[-n:]] / max(contexts[n][gram[-n:-1]], 1) for n in (5, 3))
+        short = counts[3][gram[-3:]] / contexts[3][gram[-3:-1]] if contexts[3][gram[-3:-1]] else 1 / 256
+        long = counts[5][gram] / contexts[5][gram[:-1]] if contexts[5][gram[:-1]] else short
         return -math.log(lm_scoring.LONG_WEIGHT * long + lm_scoring.SHORT_WEIGHT * short + lm_scoring.EVEN_WEIGHT / 256)
 
     return [sum(loss(t[i - 4 : i + 1]) for i in range(4, len(t))) / max(len(t) - 4, 1) for t in begun]
@@ -239,8 +240,22 @@ def test_lm_scores_against_brute_force(spark, monkeypatch, group_bytes):
     assert rows[60].score == rows[61].score == 0
 
 
+def test_lm_probabilities_sum_to_one(spark):
+    # The target model has seen the first context, the last two bytes of the second, and nothing of the third.
+    contexts = [b"abcd", b"xycd", b"zzzz"]
+    rows = [(int.from_bytes(c + bytes([b]), "big"), 1 + b % 3, b % 2 if c == contexts[0] else 0) for c in contexts for b in range(256)]
+    found = lm_scoring.ngram_losses(spark.createDataFrame(rows, "key long, n long, n_target long")).collect()
+    assert len(found) == len(rows)
+    for context in contexts:
+        own = [r for r in found if r.key >> 8 == int.from_bytes(context, "big")]
+        for loss in ("target_loss", "background_loss"):
+            assert sum(math.exp(-r[loss]) for r in own) == pytest.approx(1, abs=1e-5)
+    assert all(r.target_loss == pytest.approx(math.log(256)) for r in own)
+
+
 def test_lm_scores_of_no_documents_and_no_target(spark):
     none = spark.createDataFrame([], "doc_id long")
     assert lm_scoring.score_documents(frame(spark, [], SCHEMA), none).count() == 0
     rows = lm_scoring.score_documents(frame(spark, [(1, "a b"), (None, None), (1, "a b")]), none).collect()
     assert sorted((r.doc_id or 0, r.n_bytes) for r in rows) == [(0, 0), (1, 3), (1, 3)]
+    assert {round(r.target_loss, 4) for r in rows} == {0, round(math.log(256), 4)}
