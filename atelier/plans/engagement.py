@@ -81,9 +81,9 @@ def engagement_mart(events: DataFrame, attrs: DataFrame) -> DataFrame:
     return mart_of(views_per_artwork(events), attrs)
 
 
-def views_per_artwork(events: DataFrame) -> DataFrame:
-    """Views and likes per day, exhibition and artwork."""
-    return events.groupBy(F.to_date("event_time").alias("event_date"), "exhibition_id", "artwork_id").agg(
+def views_per_artwork(events: DataFrame, *keys: str) -> DataFrame:
+    """Views and likes per day, exhibition and artwork, and per each of ``keys``."""
+    return events.groupBy(F.to_date("event_time").alias("event_date"), "exhibition_id", "artwork_id", *keys).agg(
         count_type(VIEW).alias("views"), count_type(LIKE).alias("likes")
     )
 

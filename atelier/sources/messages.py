@@ -18,15 +18,15 @@ from atelier.functions.timefmt import window_text
 from atelier.schemas import EVENT_FIELDS, EVENT_PAYLOAD, OCCUPANCY_MESSAGE
 
 # Epoch milliseconds that a Spark timestamp can hold (years 0001 to 9999).
-_MIN_MILLIS = -62135596800000
-_MAX_MILLIS = 253402300799999
+MIN_MILLIS = -62135596800000
+MAX_MILLIS = 253402300799999
 
 MESSAGE_KEY_COLUMNS = ["topic_partition", "message_offset"]
 
 
 def event_time(ms: Column) -> Column:
     """Epoch milliseconds as a UTC instant; values beyond the timestamp range give NULL."""
-    return F.when(ms.between(_MIN_MILLIS, _MAX_MILLIS), F.timestamp_millis(ms))
+    return F.when(ms.between(MIN_MILLIS, MAX_MILLIS), F.timestamp_millis(ms))
 
 
 def decode_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -14,6 +14,7 @@ batch before it, whatever an earlier attempt left behind.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from atelier.operators.windows import LIKE, ROOM_KEYS, SUBMISSION_STARTED, VIEW, WINDOW_SIZE, WINDOW_SLIDE, count_type
+from atelier.operators.windows import LIKE, ROOM_KEYS, SUBMISSION_STARTED, VIEW, WINDOW_SIZE, WINDOW_SLIDE
 from atelier.sources.messages import MESSAGE_KEY_COLUMNS, decode_events
 from atelier.sources.raw import DATE_COLUMN
 from atelier.streaming.archive import archive_rows
@@ -39,18 +40,23 @@ _PROGRESS = "batch_id long, newest_us long, visits string"
 
 
 def visits(events: DataFrame) -> DataFrame:
-    """Events per window, room and visitor, and the newest event time among them."""
-    counts = zip(_COUNTS, (VIEW, LIKE, SUBMISSION_STARTED))
-    return (
-        events.where(F.col("event_time").isNotNull())
-        .groupBy(F.window("event_time", WINDOW_SIZE, WINDOW_SLIDE).alias("w"), *ROOM_KEYS, "visitor_id")
-        .agg(*[count_type(kind).alias(name) for name, kind in counts], F.max(F.unix_micros("event_time")).alias("newest_us"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *ROOM_KEYS, "visitor_id", *_COUNTS, "newest_us")
+    """A row for each event and window that holds it; :func:`add_visits` sums them up."""
+    kinds = zip(_COUNTS, (VIEW, LIKE, SUBMISSION_STARTED))
+    counts = [F.when(F.col("event_type") == kind, 1).otherwise(0).cast("long").alias(name) for name, kind in kinds]
+    timed = events.where(F.col("event_time").isNotNull())
+    rows = timed.select("event_time", *ROOM_KEYS, "visitor_id", *counts, F.unix_micros("event_time").alias("newest_us"))
+    return rows.withColumn("w", F.window("event_time", WINDOW_SIZE, WINDOW_SLIDE)).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *ROOM_KEYS, "visitor_id", *_COUNTS, "newest_us"
     )
 
 
+def add_visits(rows: DataFrame) -> DataFrame:
+    """Events per window, room and visitor, and the newest event time among them."""
+    return rows.groupBy(*_VISITS).agg(*[F.sum(c).alias(c) for c in _COUNTS], F.max("newest_us").alias("newest_us"))
+
+
 def windows_of(rows: DataFrame) -> DataFrame:
-    """Occupancy windows from :func:`visits`."""
+    """Occupancy windows from :func:`add_visits`."""
     return rows.groupBy("window_start", "window_end", *ROOM_KEYS).agg(
         F.count("visitor_id").alias("active_visitors"), *[F.sum(c).alias(c) for c in _COUNTS]
     )
@@ -98,8 +104,9 @@ class WindowLedger:
     def _closed(self, newest_us: int) -> Column:
         return F.unix_micros("window_end") <= newest_us - self.delay_us
 
-    def _store(self, rows: DataFrame) -> None:
-        store_new_rows(windows_of(rows).withColumn("inserted_at", F.current_timestamp()), self.serving_path, unique=True)
+    def _store(self, rows: DataFrame, days: list[dt.date] | None = None) -> None:
+        windows = windows_of(rows).withColumn("inserted_at", F.current_timestamp())
+        store_new_rows(windows, self.serving_path, unique=True, days=days)
 
     def add(self, events: DataFrame, batch_id: int) -> None:
         """Count a batch's events in the windows open so far, then store the windows it closes."""
@@ -107,18 +114,18 @@ class WindowLedger:
         rows = visits(events)
         if held is not None:
             rows = rows.where(~self._closed(newest_us)).unionByName(held)
-            rows = rows.groupBy(*_VISITS).agg(*[F.sum(c).alias(c) for c in _COUNTS], F.max("newest_us").alias("newest_us"))
-        rows.persist()
+        rows = add_visits(rows).persist()
         try:
-            latest = rows.agg(F.max("newest_us")).first()[0]
+            latest, days = rows.agg(F.max("newest_us"), F.collect_set(F.to_date("window_start"))).first()
             if latest is None:
                 return  # nothing counted and nothing open, so the state before still holds
             newest_us = max(latest, newest_us or latest)
-            self._store(rows.where(self._closed(newest_us)))
+            self._store(rows.where(self._closed(newest_us)), days)
             state = os.path.join(self.path, "visits", f"{batch_id}-{uuid.uuid4().hex[:12]}")
             rows.where(~self._closed(newest_us)).write.parquet(state)
             done = batch_id, newest_us, state
-            self.spark.createDataFrame([done], _PROGRESS).coalesce(1).write.mode("append").parquet(self.progress)
+            row = [F.lit(v).alias(c) for v, c in zip(done, ("batch_id", "newest_us", "visits"))]
+            self.spark.range(1, numPartitions=1).select(*row).write.mode("append").parquet(self.progress)
             self.last = done
         finally:
             rows.unpersist()

@@ -16,6 +16,7 @@ add nothing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,20 +46,24 @@ def windowed_occupancy(messages: DataFrame, watermark: str = WATERMARK) -> DataF
     return occupancy(events.withWatermark("event_time", watermark), streaming=True, parts=VISITOR_PARTS)
 
 
-def store_new_rows(rows: DataFrame, serving_path: str, unique: bool = False) -> None:
+def store_new_rows(rows: DataFrame, serving_path: str, unique: bool = False, days: Sequence[dt.date] | None = None) -> None:
     """Append serving rows whose window key the table does not hold yet.
 
-    Only the storage days the rows touch are read for the check. Rows repeated
-    within ``rows`` keep one copy, unless the caller knows the keys are
+    Only the storage days the rows touch are read for the check; a caller that knows
+    them gives ``days``, and the rows are then computed once, while they are written.
+    Rows repeated within ``rows`` keep one copy, unless the caller knows the keys are
     ``unique`` already (closed windows of an append-mode stream are). The table
     is partitioned by window date and sorted by window and room within each
     file, for data skipping on reads.
     """
     spark = rows.sparkSession
     distinct = rows if unique else rows.dropDuplicates(SERVING_KEYS)
-    fresh = distinct.withColumn(DAY_COLUMN, F.to_date("window_start")).persist()
+    fresh = distinct.withColumn(DAY_COLUMN, F.to_date("window_start"))
+    if days is None:
+        fresh.persist()
     try:
-        days = [r[0] for r in fresh.select(DAY_COLUMN).distinct().collect()]
+        if days is None:
+            days = [r[0] for r in fresh.select(DAY_COLUMN).distinct().collect()]
         if not days:
             return
         stored = (
@@ -121,8 +126,11 @@ def start_occupancy_stream(
     def emit(parts: DataFrame, batch_id: int) -> None:
         batch = add_parts(parts).persist()
         try:
+            days = [r[0] for r in batch.select(F.to_date("window_start")).distinct().collect()]
+            if not days:
+                return  # no window has closed
             write_messages(encode_windows(batch), topic_path, topic_format, topic_options)
-            store_new_rows(batch.withColumn("inserted_at", F.current_timestamp()), serving_path, unique=True)
+            store_new_rows(batch.withColumn("inserted_at", F.current_timestamp()), serving_path, unique=True, days=days)
         finally:
             batch.unpersist()
 

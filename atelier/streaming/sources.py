@@ -7,9 +7,12 @@ from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from atelier.schemas import MESSAGES
+from atelier.session import fresh_dir
+from atelier.sources.messages import MESSAGE_KEY_COLUMNS
 
 
 def read_message_stream(
@@ -53,18 +56,20 @@ def daily_slices(messages: DataFrame, hour: int = 12) -> list[dt.datetime]:
 def replay(messages: DataFrame, folder: str, cuts: Sequence[dt.datetime]) -> Iterator[int]:
     """Publish a recorded topic into ``folder``, one slice of broker time after the other.
 
-    A slice starts at its cut and ends before the next one. It is written by as many
-    tasks as Spark reads it with, and the generator yields after each. Let the
-    consuming query run only then (see :func:`catch_up`): it finds the whole slice
-    and reads it as one micro-batch, again with many tasks.
+    A slice starts at its cut and ends before the next one. The topic is read once and
+    stored by slice, each cut into files by time; publishing a slice then copies its
+    files only, and the generator yields after each. Let the consuming query run only
+    then (see :func:`catch_up`): it finds the whole slice and reads it as one
+    micro-batch, again with many tasks.
     """
-    for i, (lo, hi) in enumerate(zip([None, *cuts], [*cuts, None])):
-        part = messages
-        if lo is not None:
-            part = part.where(F.col("broker_time") >= F.lit(lo))
-        if hi is not None:
-            part = part.where(F.col("broker_time") < F.lit(hi))
-        part.write.mode("append").parquet(folder)
+    spark = messages.sparkSession
+    slices, files = fresh_dir(spark, "slices"), spark.sparkContext.defaultParallelism
+    number = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c <= F.col("broker_time"))) if cuts else F.lit(0)
+    by_time = messages.withColumn("slice", number).repartitionByRange(files * (len(cuts) + 1), "slice", "broker_time", *MESSAGE_KEY_COLUMNS)
+    by_time.write.partitionBy("slice").parquet(slices)
+    stored = spark.read.schema(T.StructType([*messages.schema, T.StructField("slice", T.IntegerType())])).parquet(slices)
+    for i in range(len(cuts) + 1):
+        stored.where(F.col("slice") == i).drop("slice").write.mode("append").parquet(folder)
         yield i
 
 
