@@ -54,7 +54,11 @@ def silver_submissions(raw: DataFrame) -> DataFrame:
     The order matters: an invalid newest landing removes its key even when an
     older landing was valid.
     """
-    latest = newest_landing(raw, "submission_id")
+    return accepted_submissions(newest_landing(raw, "submission_id"))
+
+
+def accepted_submissions(latest: DataFrame) -> DataFrame:
+    """Deduplicated submissions with valid ages and scores, and their parsed submission time."""
     valid = latest.where(
         in_range(F.col("artist_age"), *AGE_RANGE) & in_range(F.col("moderation_score"), *SCORE_RANGE)
     )
@@ -63,7 +67,11 @@ def silver_submissions(raw: DataFrame) -> DataFrame:
 
 def silver_profiles(raw: DataFrame) -> DataFrame:
     """Newest export row per artist, kept only when its age is in range."""
-    latest = newest_landing(raw, "artist_id")
+    return accepted_profiles(newest_landing(raw, "artist_id"))
+
+
+def accepted_profiles(latest: DataFrame) -> DataFrame:
+    """Deduplicated profiles whose age is in range."""
     return latest.where(in_range(F.col("age"), *AGE_RANGE))
 
 
