@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
@@ -52,6 +55,17 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def run_together(spark: SparkSession, *steps: Callable[[], None]) -> None:
+    """Run independent steps of a job at the same time, and wait for all; the first error is raised.
+
+    They keep the caller's job group, so stopping a stream also stops what they run.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for step in running:
+        step.result()
+
+
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 

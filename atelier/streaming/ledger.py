@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from atelier.operators.windows import LIKE, ROOM_KEYS, SUBMISSION_STARTED, VIEW, WINDOW_SIZE, WINDOW_SLIDE
+from atelier.session import run_together
 from atelier.sources.messages import MESSAGE_KEY_COLUMNS, decode_events
 from atelier.sources.raw import DATE_COLUMN
 from atelier.streaming.archive import archive_rows
@@ -120,9 +121,12 @@ class WindowLedger:
             if latest is None:
                 return  # nothing counted and nothing open, so the state before still holds
             newest_us = max(latest, newest_us or latest)
-            self._store(rows.where(self._closed(newest_us)), days)
             state = os.path.join(self.path, "visits", f"{batch_id}-{uuid.uuid4().hex[:12]}")
-            rows.where(~self._closed(newest_us)).write.parquet(state)
+            run_together(
+                self.spark,
+                lambda: self._store(rows.where(self._closed(newest_us)), days),
+                lambda: rows.where(~self._closed(newest_us)).write.parquet(state),
+            )
             done = batch_id, newest_us, state
             row = [F.lit(v).alias(c) for v, c in zip(done, ("batch_id", "newest_us", "visits"))]
             self.spark.range(1, numPartitions=1).select(*row).write.mode("append").parquet(self.progress)

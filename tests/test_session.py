@@ -1,4 +1,6 @@
-from atelier.session import ROCKSDB_STATE_STORE, cluster_settings, fresh_dir, shared_root, use_utc
+from threading import Barrier
+
+from atelier.session import ROCKSDB_STATE_STORE, cluster_settings, fresh_dir, run_together, shared_root, use_utc
 
 
 def test_fresh_dirs_live_under_the_shared_folder(spark):
@@ -13,3 +15,9 @@ def test_utc_and_cluster_settings(spark):
     assert conf["spark.sql.shuffle.partitions"] == "123"
     assert conf["spark.sql.streaming.stateStore.providerClass"] == ROCKSDB_STATE_STORE
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_independent_steps_run_at_the_same_time(spark):
+    both = Barrier(2, timeout=30)
+    run_together(spark, both.wait, both.wait)  # each step waits for the other
+    assert not both.broken
