@@ -27,6 +27,7 @@ from atelier.functions.timefmt import utc_literal
 from atelier.operators.windows import add_parts, occupancy
 from atelier.plans.occupancy import serving_rows
 from atelier.schemas import SERVING_OCCUPANCY
+from atelier.session import run_together
 from atelier.sources.messages import decode_events, decode_windows, encode_windows, write_messages
 
 WATERMARK = "10 seconds"
@@ -129,8 +130,12 @@ def start_occupancy_stream(
             days = [r[0] for r in batch.select(F.to_date("window_start")).distinct().collect()]
             if not days:
                 return  # no window has closed
-            write_messages(encode_windows(batch), topic_path, topic_format, topic_options)
-            store_new_rows(batch.withColumn("inserted_at", F.current_timestamp()), serving_path, unique=True, days=days)
+            rows = batch.withColumn("inserted_at", F.current_timestamp())
+            run_together(
+                spark,
+                lambda: write_messages(encode_windows(batch), topic_path, topic_format, topic_options),
+                lambda: store_new_rows(rows, serving_path, unique=True, days=days),
+            )
         finally:
             batch.unpersist()
 

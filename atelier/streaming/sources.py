@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,3 +77,19 @@ def replay(messages: DataFrame, folder: str, cuts: Sequence[dt.datetime]) -> Ite
 def catch_up(start: Callable[..., StreamingQuery]) -> None:
     """Start a query from its checkpoint, let it take all that has arrived, and wait until it ends."""
     start(trigger={"availableNow": True}).awaitTermination()
+
+
+@contextmanager
+def more_to_come(spark: SparkSession) -> Iterator[None]:
+    """Let streams started in this block close windows with the next messages, not in an extra batch without any.
+
+    Each such batch reads and writes the whole state. The last messages of a backlog
+    belong behind the block, or their windows stay open.
+    """
+    name = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -9,7 +9,7 @@ from atelier.schemas import MESSAGES
 from atelier.sources.messages import write_messages
 from atelier.streaming import archive
 from atelier.streaming import occupancy as stream
-from atelier.streaming.sources import read_message_stream
+from atelier.streaming.sources import more_to_come, read_message_stream
 
 
 def _message(offset, at: dt.datetime, visitor):
@@ -72,6 +72,24 @@ def test_restart_from_checkpoint_matches_uninterrupted(spark, tmp_path):
     assert run(str(tmp_path / "a"), None) == run(str(tmp_path / "b"), 1)
 
 
+def test_a_backlog_closes_its_windows_without_empty_batches(spark, tmp_path):
+    folder, serving, topic = (str(tmp_path / n) for n in ("in", "serving", "topic"))
+    stored = []
+
+    def take(rows):
+        spark.createDataFrame(rows, MESSAGES).coalesce(1).write.mode("append").parquet(folder)
+        messages = read_message_stream(spark, folder)
+        query = stream.start_occupancy_stream(messages, str(tmp_path / "ck"), serving, topic, trigger={"availableNow": True})
+        query.awaitTermination()
+        stored.append(stream.read_serving(spark, serving).count())
+
+    with more_to_come(spark):
+        take(BATCHES[0])
+        take(BATCHES[3])
+    take(BATCHES[4])
+    assert stored == [0, 0, 5]  # the windows of the first batch wait for the third
+
+
 def test_serving_loader_ignores_replayed_messages(spark, tmp_path):
     topic, serving = str(tmp_path / "topic"), str(tmp_path / "serving")
     rows = [(None, json.dumps({"window_start": "2026-05-20 10:00:00", "window_end": "2026-05-20 10:05:00",
