@@ -95,26 +95,30 @@ def occupancy(
     visitors: str = EXACT,
     streaming: bool = False,
     lg_k: int = 14,
-    parts: int = 1,
+    by_visitor: bool = False,
 ) -> DataFrame:
     """Per window, exhibition and room: distinct visitors and view, like and started-submission counts.
 
     Only the columns the measures need are kept before the windows are assigned,
     so the five-fold expansion carries five narrow columns.
 
-    With several ``parts``, each window has a row for every part of its visitors,
-    so that no group holds all visitors of a busy room; :func:`add_parts` joins them.
+    With ``by_visitor``, each window has a row for every visitor, so that no group holds
+    a set of visitors: only counters are kept, which sum fast and stay small in a busy
+    room. :func:`add_visitors` joins the rows.
     """
     narrow = events.where(F.col("event_time").isNotNull()).select(
         "event_time", *ROOM_KEYS, "visitor_id", "event_type"
     )
-    part = [F.pmod(F.xxhash64("visitor_id"), F.lit(parts)).alias("part")] if parts > 1 else []
-    agg = narrow.groupBy(F.window("event_time", size, slide).alias("w"), *ROOM_KEYS, *part).agg(
-        distinct_visitors(visitors, streaming, lg_k).alias("active_visitors"),
+    keys = [F.window("event_time", size, slide).alias("w"), *ROOM_KEYS]
+    counts = [
         count_type(VIEW).alias("views"),
         count_type(LIKE).alias("likes"),
         count_type(SUBMISSION_STARTED).alias("submissions_started"),
-    )
+    ]
+    if by_visitor:
+        agg = narrow.groupBy(*keys, "visitor_id").agg(*counts).withColumn("active_visitors", F.col("visitor_id").isNotNull())
+    else:
+        agg = narrow.groupBy(*keys).agg(distinct_visitors(visitors, streaming, lg_k).alias("active_visitors"), *counts)
     return agg.select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
@@ -126,7 +130,7 @@ def occupancy(
     )
 
 
-def add_parts(rows: DataFrame) -> DataFrame:
-    """Windows whose visitors were counted in several parts; a visitor lies in one part only."""
+def add_visitors(rows: DataFrame) -> DataFrame:
+    """Windows from rows that :func:`occupancy` counted by visitor."""
     measures = ["active_visitors", "views", "likes", "submissions_started"]
     return rows.groupBy("window_start", "window_end", *ROOM_KEYS).agg(*[F.sum(m).alias(m) for m in measures])

@@ -24,14 +24,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from atelier.functions.timefmt import utc_literal
-from atelier.operators.windows import add_parts, occupancy
+from atelier.operators.windows import add_visitors, occupancy
 from atelier.plans.occupancy import serving_rows
 from atelier.schemas import SERVING_OCCUPANCY
 from atelier.session import run_together
 from atelier.sources.messages import decode_events, decode_windows, encode_windows, write_messages
 
 WATERMARK = "10 seconds"
-VISITOR_PARTS = 16
 DAY_COLUMN = "window_date"
 SERVING_KEYS = ["window_start", "exhibition_id", "room_id"]
 
@@ -39,12 +38,12 @@ SERVING_STORED = T.StructType(SERVING_OCCUPANCY.fields + [T.StructField(DAY_COLU
 
 
 def windowed_occupancy(messages: DataFrame, watermark: str = WATERMARK) -> DataFrame:
-    """Closed occupancy windows from a message stream, a row for each part of their visitors.
+    """Closed occupancy windows from a message stream, a row for each of their visitors.
 
-    State holds the exact visitors of each part. All parts of a window close in one micro-batch.
+    State holds a few counters per window and visitor. All rows of a window close in one micro-batch.
     """
     events = decode_events(messages).where(F.col("event_time").isNotNull())
-    return occupancy(events.withWatermark("event_time", watermark), streaming=True, parts=VISITOR_PARTS)
+    return occupancy(events.withWatermark("event_time", watermark), streaming=True, by_visitor=True)
 
 
 def store_new_rows(rows: DataFrame, serving_path: str, unique: bool = False, days: Sequence[dt.date] | None = None) -> None:
@@ -124,8 +123,8 @@ def start_occupancy_stream(
     spark = messages.sparkSession
     ensure_serving(spark, serving_path)
 
-    def emit(parts: DataFrame, batch_id: int) -> None:
-        batch = add_parts(parts).persist()
+    def emit(visits: DataFrame, batch_id: int) -> None:
+        batch = add_visitors(visits).persist()
         try:
             days = [r[0] for r in batch.select(F.to_date("window_start")).distinct().collect()]
             if not days:

@@ -65,9 +65,10 @@ def replay(messages: DataFrame, folder: str, cuts: Sequence[dt.datetime]) -> Ite
     """
     spark = messages.sparkSession
     slices, files = fresh_dir(spark, "slices"), spark.sparkContext.defaultParallelism
-    number = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c <= F.col("broker_time"))) if cuts else F.lit(0)
-    by_time = messages.withColumn("slice", number).repartitionByRange(files * (len(cuts) + 1), "slice", "broker_time", *MESSAGE_KEY_COLUMNS)
-    by_time.write.partitionBy("slice").parquet(slices)
+    passed = [F.when(F.col("broker_time") >= F.lit(c), i) for i, c in enumerate(sorted(cuts), 1)]
+    number = F.greatest(F.lit(0), *passed) if passed else F.lit(0)
+    by_time = messages.repartitionByRange(files * (len(cuts) + 1), "broker_time", *MESSAGE_KEY_COLUMNS)
+    by_time.withColumn("slice", number).write.partitionBy("slice").parquet(slices)
     stored = spark.read.schema(T.StructType([*messages.schema, T.StructField("slice", T.IntegerType())])).parquet(slices)
     for i in range(len(cuts) + 1):
         stored.where(F.col("slice") == i).drop("slice").write.mode("append").parquet(folder)

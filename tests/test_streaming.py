@@ -5,6 +5,7 @@ from unittest.mock import MagicMock
 
 from pyspark.sql import functions as F
 
+from atelier.operators.windows import add_visitors
 from atelier.schemas import MESSAGES
 from atelier.sources.messages import write_messages
 from atelier.streaming import archive
@@ -52,6 +53,15 @@ def test_late_event_counts_only_in_open_windows(spark, tmp_path):
     assert len(stream.read_window_messages(spark, topic).collect()) == len(got)
 
 
+def test_state_holds_counters_and_no_sets_of_visitors(spark):
+    # 40 visitors and one event without any, all in the same minute of one room
+    rows = [_message(i, T + dt.timedelta(seconds=i % 50), f"v{i % 40}" if i else None) for i in range(81)]
+    visits = stream.windowed_occupancy(spark.createDataFrame(rows, MESSAGES))
+    assert visits.agg(F.max("active_visitors")).first()[0] == 1
+    got = add_visitors(visits).select("active_visitors", "views").collect()
+    assert [tuple(r) for r in got] == [(40, 81)] * 5
+
+
 def test_restart_from_checkpoint_matches_uninterrupted(spark, tmp_path):
     def run(root, stop_at):
         folder, serving = os.path.join(root, "in"), os.path.join(root, "serving")
